@@ -8,10 +8,15 @@ the tables they need with fixed schemas and call the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import cycles, extract, installments, ledger, quality, reports
+from .plans import pipelines, publish
+from .sinks.store import StatementStore, default_store_root
+from .sources.landing import base_name_collisions as _base_name_collisions
 from .sources.landing import list_statement_files as _list_statement_files
 from .sources.staged import read_table
+from .streaming import jobs as streams
 
 
 def _txns(spark, d):
@@ -286,5 +291,112 @@ def list_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files of one account sharing a base name across folders."""
-    from .sources.landing import base_name_collisions as collisions
-    return collisions(read_table(spark, tables_dir, "landing_files"))
+    return _base_name_collisions(read_table(spark, tables_dir, "landing_files"))
+
+
+# Loading --------------------------------------------------------------------
+#
+# Loading jobs write through a StatementStore whose base is the tables folder
+# (read-only) and whose own folder defaults to a new folder under the
+# session's checkpoint folder; pass `store_root` to keep loading into one.
+
+def _store(spark, tables_dir, job, store_root, base=True) -> StatementStore:
+    return StatementStore(spark, store_root or default_store_root(spark, job), tables_dir if base else None)
+
+
+def _landing(spark, d):
+    return read_table(spark, d, "landing_files"), _sheets(spark, d)
+
+
+def load_statement_directory(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every landing file into the staged tables; one status row per file."""
+    return pipelines.load_statement_directory(_store(spark, tables_dir, "load", store_root), *_landing(spark, tables_dir))
+
+
+def load_single_statement(spark: SparkSession, tables_dir: str, source_path: str | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """Load one landing file (by default the first candidate statement file by path)."""
+    listing, grid = _landing(spark, tables_dir)
+    if source_path is None:
+        source_path = _list_statement_files(listing).agg(F.min("source_path")).first()[0]
+    return pipelines.load_single_statement(_store(spark, tables_dir, "load-one", store_root), listing, grid,
+                                           source_path)
+
+
+def replace_statement_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the staged tables from the landing area alone."""
+    return pipelines.replace_statement_tables(_store(spark, tables_dir, "replace", store_root),
+                                              *_landing(spark, tables_dir))
+
+
+def incremental_statement_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load only landing files that the store has not loaded yet."""
+    return pipelines.incremental_statement_load(_store(spark, tables_dir, "incremental", store_root),
+                                                *_landing(spark, tables_dir))
+
+
+def merge_statement_loads(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Upsert landing statements into the staged tables by statement key."""
+    return pipelines.merge_statement_loads(_store(spark, tables_dir, "merge", store_root),
+                                           *_landing(spark, tables_dir))
+
+
+def quarantine_bad_statements(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Landing files that cannot be loaded, with the reason."""
+    return pipelines.quarantine_bad_statements(_store(spark, tables_dir, "quarantine", store_root),
+                                               *_landing(spark, tables_dir))
+
+
+def statements_to_dated_ledger(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load new landing statements, then the dated ledger over all statements."""
+    return pipelines.statements_to_dated_ledger(_store(spark, tables_dir, "to-ledger", store_root),
+                                                *_landing(spark, tables_dir))
+
+
+def statements_to_monthly_report(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load new landing statements, then the monthly credit report over all statements."""
+    return pipelines.statements_to_monthly_report(_store(spark, tables_dir, "to-report", store_root),
+                                                  *_landing(spark, tables_dir))
+
+
+# Publishing -----------------------------------------------------------------
+
+def register_statement_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the cycle, ledger and installment SQL views over the staged tables."""
+    return publish.register_statement_views(spark, tables_dir)
+
+
+def materialize_report_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the dated ledger, dated installments and monthly report as dashboard tables."""
+    return publish.materialize_report_tables(spark, _txns(spark, tables_dir), _summaries(spark, tables_dir),
+                                             _lines(spark, tables_dir),
+                                             out_root or default_store_root(spark, "reports"))
+
+
+def export_ledger_by_month(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export the dated ledger partitioned by transaction month."""
+    return publish.export_ledger_by_month(spark, _txns(spark, tables_dir), _summaries(spark, tables_dir),
+                                          out_root or default_store_root(spark, "ledger-export"))
+
+
+# Streaming ------------------------------------------------------------------
+
+def stream_landing_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Catalog of candidate statement files maintained from the listing as a stream."""
+    return streams.stream_landing_catalog(spark, tables_dir, root or default_store_root(spark, "catalog-stream"))
+
+
+def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest landing files continuously; one status row per file."""
+    return streams.stream_statement_ingest(spark, tables_dir, root or default_store_root(spark, "ingest-stream"))
+
+
+def stream_monthly_credit_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly credit report maintained while summaries arrive as a stream."""
+    return streams.stream_monthly_credit_summary(spark, tables_dir,
+                                                 root or default_store_root(spark, "credit-stream"))
+
+
+def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Dated ledger maintained while lines and summaries arrive as streams."""
+    return streams.stream_dated_ledger(spark, tables_dir, root or default_store_root(spark, "ledger-stream"))

@@ -59,7 +59,11 @@ def all_installments(lines: DataFrame, summaries: DataFrame, keep_orphans: bool
     rows of a key claimed by two anchors appear twice. `keep_orphans=True`
     keeps unanchored rows once with a NULL date.
     """
-    anchors = installment_anchors(lines, summaries)
+    return dated_installments(lines, installment_anchors(lines, summaries), keep_orphans)
+
+
+def dated_installments(lines: DataFrame, anchors: DataFrame, keep_orphans: bool = False) -> DataFrame:
+    """Installment rows joined to plan anchors on the plan key."""
     how = "left" if keep_orphans else "inner"
     return (_keyed_lines(lines).join(_keyed_anchors(anchors), PLAN_KEY, how)
             .withColumn("enrollment_date", F.col("_anchor_date"))

@@ -469,3 +469,43 @@ SELECT f.source_path, f.file_name, k.card_type, k.payment_due_date,
   {_money('k.total_amount_due')} AS total_amount_due,
   coalesce(o.other_labels, []) AS other_labels
 FROM files f LEFT JOIN known k USING (source_path) LEFT JOIN others o USING (source_path)"""
+
+
+# Loading --------------------------------------------------------------------
+
+_IGNORED = "(starts_with(l.file_name, '~$') OR starts_with(l.file_name, '.') OR starts_with(l.file_name, '_'))"
+
+LOAD_STATEMENT_DIRECTORY = "WITH " + _MARKED + f""",
+facts AS (SELECT source_path, any_value(open_row) AS o, any_value(close_row) AS c FROM marked2 GROUP BY source_path),
+amount_facts AS (
+  SELECT source_path, count(*) AS n_amounts,
+         count(*) FILTER (WHERE NOT regexp_matches(number_part, '{_PLAIN}')) AS n_bad
+  FROM amounts GROUP BY source_path),
+inst AS (SELECT source_path, count(*) AS n FROM ({EXTRACT_INSTALLMENTS}) GROUP BY source_path),
+decided AS (
+  SELECT l.source_path, l.account_id,
+    CASE WHEN {_IGNORED} THEN NULL
+         WHEN f.source_path IS NULL THEN 'undecodable'
+         WHEN f.o IS NULL THEN 'no opening marker'
+         WHEN f.c IS NULL THEN 'no closing marker'
+         WHEN coalesce(a.n_bad, 0) > 0 THEN 'bad amount' END AS reason,
+    {_IGNORED} AS ignored, coalesce(a.n_amounts, 0) AS n_amounts, coalesce(i.n, 0) AS n_inst
+  FROM landing_files l LEFT JOIN facts f USING (source_path) LEFT JOIN amount_facts a USING (source_path)
+  LEFT JOIN inst i USING (source_path))
+SELECT source_path, account_id,
+  CASE WHEN ignored THEN 'ignored' WHEN reason IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS status, reason,
+  CAST(CASE WHEN NOT ignored AND reason IS NULL THEN n_amounts ELSE 0 END AS BIGINT) AS txn_rows,
+  CAST(CASE WHEN NOT ignored AND reason IS NULL THEN 1 ELSE 0 END AS BIGINT) AS summary_rows,
+  CAST(CASE WHEN NOT ignored AND reason IS NULL THEN n_inst ELSE 0 END AS BIGINT) AS installment_rows
+FROM decided"""
+
+REPLACE_STATEMENT_TABLES = LOAD_STATEMENT_DIRECTORY
+INCREMENTAL_STATEMENT_LOAD = LOAD_STATEMENT_DIRECTORY
+STREAM_STATEMENT_INGEST = LOAD_STATEMENT_DIRECTORY
+
+QUARANTINE_BAD_STATEMENTS = f"""
+SELECT source_path, account_id, reason FROM ({LOAD_STATEMENT_DIRECTORY}) WHERE status = 'rejected'"""
+
+STREAM_LANDING_CATALOG = LIST_STATEMENT_FILES
+STREAM_MONTHLY_CREDIT_SUMMARY = MONTHLY_CREDIT_SUMMARY
+STREAM_DATED_LEDGER = ALL_TRANSACTIONS

@@ -23,6 +23,8 @@ CHECKED = [
     "unresolved_transaction_dates", "year_resolution_disagreements", "list_statement_files", "base_name_collisions",
     "extract_transactions", "extract_summaries", "extract_installments", "statement_section_bounds",
     "amount_sign_anomalies",
+    "load_statement_directory", "replace_statement_tables", "incremental_statement_load", "quarantine_bad_statements",
+    "stream_landing_catalog", "stream_statement_ingest", "stream_monthly_credit_summary", "stream_dated_ledger",
 ]
 
 
