@@ -20,13 +20,6 @@ ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 TWO_DIGIT_YEAR_PIVOT = 70
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """A real date from its parts, NULL if any part is NULL or the date does not exist."""
-    text = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month.cast("string"), F.lit("-"),
-                    day.cast("string"))
-    return F.try_to_date(text, "yyyy-M-d")
-
-
 def parse_due_date(c: Column) -> Column:
     """Payment due date text to DATE.
 
@@ -40,26 +33,42 @@ def parse_due_date(c: Column) -> Column:
     s_year_full = (F.when(F.length(s_year) == 4, s_year.cast("int"))
                    .when(s_year.cast("int") < TWO_DIGIT_YEAR_PIVOT, s_year.cast("int") + 2000)
                    .otherwise(s_year.cast("int") + 1900))
-    from_slash = F.when(slash, _ymd(s_year_full, F.regexp_extract(c, SLASH_DATE, 2),
-                                    F.regexp_extract(c, SLASH_DATE, 1)))
+    from_slash = F.when(slash, date_from_parts(s_year_full, F.regexp_extract(c, SLASH_DATE, 2).cast("int"),
+                                               F.regexp_extract(c, SLASH_DATE, 1).cast("int")))
     iso = F.regexp_extract(c, ISO_DATE_PREFIX, 0) != ""
-    from_iso = F.when(iso, _ymd(F.regexp_extract(c, ISO_DATE_PREFIX, 1), F.regexp_extract(c, ISO_DATE_PREFIX, 2),
-                                F.regexp_extract(c, ISO_DATE_PREFIX, 3)))
+    from_iso = F.when(iso, date_from_parts(*[F.regexp_extract(c, ISO_DATE_PREFIX, i).cast("int") for i in (1, 2, 3)]))
     return (F.when(c.like("%/%/%"), from_slash)
             .when(c.like("%-%-%"), from_iso))
 
 
 def day_month_parts(c: Column) -> tuple[Column, Column]:
-    """(day, month) strings of 'd-M' text, NULL for any other form."""
+    """(day, month) integers of 'd-M' text, NULL for any other form."""
     ok = c.rlike(DAY_MONTH)
-    return (F.when(ok, F.regexp_extract(c, DAY_MONTH, 1)),
-            F.when(ok, F.regexp_extract(c, DAY_MONTH, 2)))
+    return (F.when(ok, F.regexp_extract(c, DAY_MONTH, 1).cast("int")),
+            F.when(ok, F.regexp_extract(c, DAY_MONTH, 2).cast("int")))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (F.when(month == 2, F.when(leap, 29).otherwise(28))
+            .when(month.isin(4, 6, 9, 11), 30)
+            .otherwise(31))
+
+
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """DATE from integer parts, NULL when a part is NULL or the date does not exist.
+
+    Validity is checked arithmetically before `make_date` runs, so nothing is
+    parsed and nothing raises under ANSI mode.
+    """
+    ok = (month >= 1) & (month <= 12) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.when(ok, F.make_date(year, month, day))
 
 
 def day_month_in_year(c: Column, year: Column) -> Column:
     """Day-month text ('d-M', one or two digits each) placed in a year; NULL if not a real date."""
     day, month = day_month_parts(c)
-    return _ymd(year, month, day)
+    return date_from_parts(year, month, day)
 
 
 def in_range(d: Column, lo: Column, hi: Column) -> Column:
@@ -73,10 +82,17 @@ def resolve_year_by_cycle(c: Column, start: Column, due: Column, prev_start: Col
     years of `prev_start` and then `prev_due` inside [prev_start, prev_due].
     The first candidate that is a real date within its range wins; NULL if none.
     """
+    day, month = day_month_parts(c)
+    return resolve_parts_by_cycle(day, month, start, due, prev_start, prev_due)
+
+
+def resolve_parts_by_cycle(day: Column, month: Column, start: Column, due: Column, prev_start: Column,
+                           prev_due: Column) -> Column:
+    """`resolve_year_by_cycle` for an already parsed (day, month)."""
     tries = []
     for year_of, lo, hi in ((start, start, due), (due, start, due),
                             (prev_start, prev_start, prev_due), (prev_due, prev_start, prev_due)):
-        candidate = day_month_in_year(c, F.year(year_of))
+        candidate = date_from_parts(F.year(year_of), month, day)
         tries.append(F.when(in_range(candidate, lo, hi), candidate))
     return F.coalesce(*tries)
 

@@ -59,7 +59,7 @@ def billing_cycles_distinct_statements(spark: SparkSession, tables_dir: str) ->
 
 def cycles_with_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing cycles with each card's previous cycle start and due date."""
-    return cycles.cycles_with_previous(cycles.billing_cycles(_summaries(spark, tables_dir)))
+    return cycles.cycles_with_previous(cycles.billing_cycles(_summaries(spark, tables_dir)), materialize=True)
 
 
 def modal_cycle_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import candidate_cycle_start, parse_due_date, snap_to_cycle_day
+from ..session import materialize as checkpointed
 
 CARD_KEY = ("account_id", "card_key")
 CYCLE_COLUMNS = ("account_id", "file_name", "card_type", "cycle_start", "payment_due_date")
@@ -148,22 +149,29 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
         "_first", "_group_prev")
 
 
-def cycles_with_previous(cycles: DataFrame) -> DataFrame:
+def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFrame:
     """Attach each card's previous cycle start and previous due date.
 
     The two orders are independent: by cycle_start (ties by file_name, due date,
     card type) and by payment_due_date (ties by file_name, cycle start, card
     type), both ascending with NULL first. The first row of a card takes its own
     values; a NULL predecessor stays NULL.
+
+    Each order joins its input with an aggregate of itself. With
+    `materialize=True` the input of each order and the result are written to
+    the shared checkpoint folder, so the cycle inference runs once instead of
+    once per join side and later joins know the result's exact size.
     """
-    keyed = cycles.withColumn("card_key", F.lower("card_type"))
+    cut = checkpointed if materialize else (lambda df: df)
+    keyed = cut(cycles.withColumn("card_key", F.lower("card_type")))
     # Exact copies of a cycle row (a statement loaded twice) are interchangeable;
     # the same copy is taken as first in both orders, as one row order would.
     copies = Window.partitionBy(*CARD_KEY, *CYCLE_COLUMNS[1:]).orderBy("file_name")
     keyed = keyed.withColumn("_copy", F.row_number().over(copies))
     keyed = previous_in_order(keyed, CARD_KEY, "cycle_start", ["file_name", "payment_due_date", "card_type"],
                               "prev_cycle_start", copy_rank="_copy")
+    keyed = cut(keyed)
     keyed = previous_in_order(keyed, CARD_KEY, "payment_due_date", ["file_name", "cycle_start", "card_type"],
                               "prev_payment_due_date", copy_rank="_copy")
-    return keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date")
+    return cut(keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date"))
 

@@ -37,7 +37,7 @@ def installment_anchors_from_cycles(lines: DataFrame, cycles_prev: DataFrame) ->
 
 def installment_anchors(lines: DataFrame, summaries: DataFrame) -> DataFrame:
     """Date each plan from the statement that carries its first installment."""
-    return installment_anchors_from_cycles(lines, cycles_with_previous(billing_cycles(summaries)))
+    return installment_anchors_from_cycles(lines, cycles_with_previous(billing_cycles(summaries), materialize=True))
 
 
 def _keyed_lines(lines: DataFrame) -> DataFrame:

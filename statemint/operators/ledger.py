@@ -23,11 +23,12 @@ from ..functions import (
     month_name_to_number,
     normalize_separator,
     parse_due_date,
-    resolve_year_by_cycle,
     resolve_year_by_due_date,
     resolve_year_by_file,
     statement_month,
 )
+from ..functions.dates import day_month_parts, resolve_parts_by_cycle
+from ..session import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from .cycles import billing_cycles, cycles_with_previous
 
 STATEMENT_KEY = ["account_id", "file_name"]
@@ -39,19 +40,32 @@ def normalize_day_month(c):
     return month_name_to_number(normalize_separator(c))
 
 
-def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False) -> DataFrame:
-    """Join lines to their statement's cycle rows and resolve both dates."""
+def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False,
+               broadcast_limit: int | None = None) -> DataFrame:
+    """Join lines to their statement's cycle rows and resolve both dates.
+
+    Day and month are parsed once per line, before the join; each of the four
+    candidate years is then plain integer arithmetic. When `cycles_prev` is a
+    materialized table, `broadcast_limit` lets the join broadcast it if its
+    written size is at most that many bytes.
+    """
     t_text, v_text = F.col("transaction_date"), F.col("value_date")
     if normalize_dates:
         t_text, v_text = normalize_day_month(t_text), normalize_day_month(v_text)
+    (t_day, t_month), (v_day, v_month) = day_month_parts(t_text), day_month_parts(v_text)
+    parsed = txns.select("account_id", "file_name", "description", "signed_amount",
+                         t_day.alias("_t_day"), t_month.alias("_t_month"),
+                         v_day.alias("_v_day"), v_month.alias("_v_month"))
     bounds = [F.col("cycle_start"), F.col("payment_due_date"), F.col("prev_cycle_start"),
               F.col("prev_payment_due_date")]
     cyc = cycles_prev.select(*STATEMENT_KEY, "cycle_start", "payment_due_date", "prev_cycle_start",
                              "prev_payment_due_date")
-    return txns.join(cyc, STATEMENT_KEY).select(
+    if broadcast_limit is not None:
+        cyc = broadcast_if_small(cyc, broadcast_limit)
+    return parsed.join(cyc, STATEMENT_KEY).select(
         "account_id", "file_name",
-        resolve_year_by_cycle(t_text, *bounds).alias("transaction_date"),
-        resolve_year_by_cycle(v_text, *bounds).alias("value_date"),
+        resolve_parts_by_cycle(F.col("_t_day"), F.col("_t_month"), *bounds).alias("transaction_date"),
+        resolve_parts_by_cycle(F.col("_v_day"), F.col("_v_month"), *bounds).alias("value_date"),
         "description", "signed_amount",
     )
 
@@ -64,8 +78,8 @@ def all_transactions(txns: DataFrame, summaries: DataFrame, normalize_dates: boo
     fits neither cycle is NULL and its line stays. `normalize_dates=True`
     also reads 'dd/MM' and 'dd-Mon' texts.
     """
-    cycles_prev = cycles_with_previous(billing_cycles(summaries, **cycle_options))
-    return date_lines(txns, cycles_prev, normalize_dates)
+    cycles_prev = cycles_with_previous(billing_cycles(summaries, **cycle_options), materialize=True)
+    return date_lines(txns, cycles_prev, normalize_dates, broadcast_limit=BROADCAST_LIMIT_BYTES)
 
 
 def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transaction_date: bool = False) -> DataFrame:

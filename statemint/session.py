@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,41 @@ def shared_scratch_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="statemint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write a DataFrame as Parquet under the shared checkpoint folder and read it back.
+
+    Used for intermediates that a plan reads several times (a self-join's two
+    sides), so they are computed once and survive the loss of executors. A
+    written table is computed in one pass (an RDD checkpoint computes its input
+    twice unless cached) and is read back column-pruned.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_scratch_dir(spark), "statemint-intermediate", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+# Largest written size of an intermediate that a join may broadcast.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def written_bytes(df) -> int:
+    """Total size of the files a DataFrame reads; exact for a materialized table."""
+    sc = df.sparkSession.sparkContext
+    total = 0
+    for f in df.inputFiles():
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+    return total
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
+    """Mark a materialized table for broadcast when its written size is at most `limit`.
+
+    Beyond the limit the DataFrame is returned unchanged and the join shuffles
+    both sides (with AQE splitting skewed partitions).
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if written_bytes(df) <= limit else df

@@ -18,11 +18,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one statement table with its fixed schema (columns in schema order)."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one statement table with its fixed schema (columns in schema order).
+
+    A table stored as one small Parquet row group scans as a single task, so
+    every per-row step before the first shuffle would run on one core. With
+    `spread` such an input is spread over the session's default parallelism
+    by round-robin repartitioning; inputs that already scan as enough
+    partitions (any large table) are left as they are.
+    """
     schema = TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
-    return df.select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Repartition a DataFrame that scans as fewer partitions than the default parallelism."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=None) -> None:
