@@ -113,7 +113,7 @@ def modal_cycle_days(summaries: DataFrame, days_before_due: int = 55) -> DataFra
 
 
 def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str],
-                      out: str, copy_rank: str | None = None) -> DataFrame:
+                      out: str, copy_rank: str | None = None, unique_order: bool = False) -> DataFrame:
     """Add `out`: the `value` of the preceding row within `keys`.
 
     Rows are ordered by `value` (NULL first) and then by `tiebreak` (NULL
@@ -126,9 +126,11 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
     * the first row of a group takes the previous distinct value of the key.
 
     Distinct values per key are few (dates), so the ordered window runs over a
-    small table. The only per-row window is over exact copies of the ordering
-    columns, which picks one copy as the group's first row; pass `copy_rank`
-    (1 for the chosen copy) to share that choice between several orders.
+    small table. When `unique_order` says the tiebreak columns identify a row
+    (they end in a stored row id), the grouped minimum already names exactly
+    one first row and no per-row window is needed. Otherwise a window over
+    exact copies of the ordering columns picks one copy; pass `copy_rank` (1
+    for the chosen copy) to share that choice between several orders.
     """
     keys = list(keys)
     order = F.struct(*[F.col(c) for c in tiebreak])
@@ -139,7 +141,9 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
         F.when(F.row_number().over(by_value) == 1, F.col(value))
         .otherwise(F.lag(value).over(by_value)).alias("_group_prev"))
     joined = _null_safe_join(df, groups, keys + [value])
-    if copy_rank is None:
+    if unique_order:
+        chosen = F.lit(True)
+    elif copy_rank is None:
         copies = Window.partitionBy(*keys, value, *tiebreak).orderBy(*[F.col(c) for c in tiebreak])
         chosen = F.row_number().over(copies) == 1
     else:
@@ -160,18 +164,29 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
     Each order joins its input with an aggregate of itself. With
     `materialize=True` the input of each order and the result are written to
     the shared checkpoint folder, so the cycle inference runs once instead of
-    once per join side and later joins know the result's exact size.
+    once per join side, copies are told apart by a stored row id, and later
+    joins know the result's exact size. Without it (lazy SQL views) a window
+    over exact copies picks the first copy.
     """
-    cut = checkpointed if materialize else (lambda df: df)
-    keyed = cut(cycles.withColumn("card_key", F.lower("card_type")))
     # Exact copies of a cycle row (a statement loaded twice) are interchangeable;
     # the same copy is taken as first in both orders, as one row order would.
+    keyed = cycles.withColumn("card_key", F.lower("card_type"))
+    if materialize:
+        # Row ids written once with the table are stable, so they can break
+        # ties between copies inside the grouped minimum: no window over a
+        # group of copies, however many copies a statement has.
+        keyed = checkpointed(keyed.withColumn("_rid", F.monotonically_increasing_id()))
+        by_start, by_due = ["file_name", "payment_due_date", "card_type", "_rid"], \
+            ["file_name", "cycle_start", "card_type", "_rid"]
+        keyed = previous_in_order(keyed, CARD_KEY, "cycle_start", by_start, "prev_cycle_start", unique_order=True)
+        keyed = previous_in_order(checkpointed(keyed), CARD_KEY, "payment_due_date", by_due,
+                                  "prev_payment_due_date", unique_order=True)
+        return checkpointed(keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date"))
     copies = Window.partitionBy(*CARD_KEY, *CYCLE_COLUMNS[1:]).orderBy("file_name")
     keyed = keyed.withColumn("_copy", F.row_number().over(copies))
     keyed = previous_in_order(keyed, CARD_KEY, "cycle_start", ["file_name", "payment_due_date", "card_type"],
                               "prev_cycle_start", copy_rank="_copy")
-    keyed = cut(keyed)
     keyed = previous_in_order(keyed, CARD_KEY, "payment_due_date", ["file_name", "cycle_start", "card_type"],
                               "prev_payment_due_date", copy_rank="_copy")
-    return cut(keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date"))
+    return keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date")
 

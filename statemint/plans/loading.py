@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..layout import DEFAULT_LAYOUT, SheetLayout
@@ -113,11 +113,13 @@ def already_loaded_status(listing: DataFrame, loaded_paths: DataFrame) -> DataFr
 def merge_winners(status: DataFrame, listing: DataFrame) -> DataFrame:
     """Per statement key (account_id, file_name), the loadable file that wins a merge.
 
-    Latest modified_at wins, ties by greatest source_path. The window runs
-    over the loadable copies of one statement name, a handful of files.
+    Latest modified_at wins (a missing time loses), ties by greatest
+    source_path. A grouped `max_by` with map-side partial aggregation, so a
+    statement name with very many copies never lands in one task whole.
     """
     loadable = (status.where(F.col("status") == "loaded").select("source_path")
                 .join(listing.select("source_path", "account_id", "file_name", "modified_at"), "source_path"))
-    w = Window.partitionBy("account_id", "file_name").orderBy(F.col("modified_at").desc_nulls_last(),
-                                                              F.col("source_path").desc())
-    return loadable.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "modified_at")
+    rank = F.struct(F.col("modified_at").isNotNull(), F.col("modified_at"), F.col("source_path"))
+    return (loadable.groupBy("account_id", "file_name")
+            .agg(F.max_by("source_path", rank).alias("source_path"))
+            .select("source_path", "account_id", "file_name"))
