@@ -4,10 +4,21 @@ Input is the decoded sheet grid: one row per sheet row with
 (source_path, file_name, row_idx, cells). Row order is data: a transaction
 block lies between marker rows and multi-line descriptions are filled down.
 
-Every per-file step (marker search, fill-down, the all-or-nothing amount
-check) is a window partitioned by source_path, so a file is processed by one
-task and all these windows share a single shuffle. A file is one sheet and is
-bounded in size, however many files an account has.
+Nothing here assumes a file is small. Each file is cut into chunks of
+`CHUNK_ROWS` consecutive rows:
+
+* marker rows are found with grouped minimums (aggregated map-side);
+* block rows are joined to their file's chunk range, so the one shuffle of
+  the full grid is keyed by (source_path, chunk) and a huge file spreads
+  over many tasks;
+* the fill-down runs inside each chunk, and a small per-chunk table carries
+  the last value of earlier chunks into later ones and holds each file's
+  count of bad amounts;
+* summaries aggregate per (file, label) first, so a file's second
+  aggregation sees one row per distinct label.
+
+For ordinary sheets every file is a single chunk and the plan is one shuffle
+of the grid plus small per-file tables.
 """
 
 from __future__ import annotations
@@ -19,14 +30,9 @@ from ..functions import is_bad_amount, normalize_label, parse_count, parse_money
 from ..functions.numbers import amount_number_part, amount_suffix
 from ..layout import DEFAULT_LAYOUT, SheetLayout
 
-
-
-def _file():
-    return Window.partitionBy("source_path")
-
-
-def _file_ordered():
-    return _file().orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+# Consecutive sheet rows per chunk: the largest window partition of the fill-down.
+CHUNK_ROWS = 1 << 16
+CHUNK_KEY = ["source_path", "_chunk"]
 
 
 def cell(pos: int) -> Column:
@@ -40,37 +46,86 @@ def cell_value(pos: int, layout: SheetLayout = DEFAULT_LAYOUT) -> Column:
     return F.when(~c.isin(*layout.blank_tokens), c)
 
 
-def mark_blocks(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Add `_open` and `_close`: the row numbers of a file's opening and following closing marker."""
+def _chunk_of(row: Column, chunk_rows: int) -> Column:
+    return F.floor(row / F.lit(chunk_rows)).cast("int")
+
+
+def markers(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """(source_path, _open, _close) per file with an opening marker.
+
+    `_open` is the first data row whose marker cell is the opening text,
+    `_close` the first closing row after it (NULL if none). Only marker rows
+    are shuffled.
+    """
     marker = cell(layout.marker_pos)
     data_row = F.col("row_idx") >= 1
-    opened = grid.withColumn("_open", F.min(F.when(data_row & (marker == layout.opening_marker), F.col("row_idx")))
-                             .over(_file()))
-    return opened.withColumn("_close", F.min(F.when(data_row & (marker == layout.closing_marker)
-                                                    & (F.col("row_idx") > F.col("_open")), F.col("row_idx")))
-                             .over(_file()))
-
+    opens = (grid.where(data_row & (marker == layout.opening_marker))
+             .groupBy("source_path").agg(F.min("row_idx").alias("_open")))
+    closes = (grid.where(data_row & (marker == layout.closing_marker))
+              .select("source_path", F.col("row_idx").alias("_row")))
+    return (opens.join(closes, "source_path", "left")
+            .groupBy("source_path", "_open")
+            .agg(F.min(F.when(F.col("_row") > F.col("_open"), F.col("_row"))).alias("_close")))
+
+
+def block_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Grid rows strictly between each file's markers, with their chunk number."""
+    spans = (markers(grid, layout).where(F.col("_close").isNotNull())
+             .select("source_path", "_open", "_close",
+                     F.explode(F.sequence(_chunk_of(F.col("_open"), chunk_rows),
+                                          _chunk_of(F.col("_close"), chunk_rows))).alias("_chunk")))
+    keyed = grid.withColumn("_chunk", _chunk_of(F.col("row_idx"), chunk_rows))
+    return (keyed.join(spans, CHUNK_KEY)
+            .where((F.col("row_idx") > F.col("_open")) & (F.col("row_idx") < F.col("_close"))))
+
+
+def _fill_names(layout: SheetLayout):
+    t = layout.transaction
+    return (("transaction_date", t.transaction_date), ("value_date", t.value_date), ("description", t.description))
 
-def _in_block() -> Column:
-    return (F.col("row_idx") > F.col("_open")) & (F.col("row_idx") < F.col("_close"))
 
+def _chunk_fill(grid: DataFrame, layout: SheetLayout, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Block rows filled down within their chunk, and one row per chunk with what later chunks need.
 
-def transaction_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+    The per-chunk table is aggregated straight from the block rows (map-side
+    partial aggregation), so only the fill-down shuffles the full rows.
+    """
+    names = _fill_names(layout)
+    block = block_rows(grid, layout, chunk_rows)
+    in_chunk = Window.partitionBy(*CHUNK_KEY).orderBy("row_idx").rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)
+    local = block.select(
+        "source_path", "file_name", "row_idx", "_chunk",
+        *[F.last(cell_value(pos, layout), ignorenulls=True).over(in_chunk).alias(f"_l_{n}") for n, pos in names],
+        cell_value(layout.transaction.amount, layout).alias("amount_text"))
+    amount = cell_value(layout.transaction.amount, layout)
+    per_chunk = block.groupBy(*CHUNK_KEY).agg(
+        *[F.max_by(cell_value(pos, layout), F.when(cell_value(pos, layout).isNotNull(), F.col("row_idx")))
+          .alias(f"_e_{n}") for n, pos in names],
+        F.count_if(amount.isNotNull()).alias("_amounts"),
+        F.count_if(amount.isNotNull() & is_bad_amount(amount)).alias("_bad"))
+    return local, per_chunk
+
+
+def transaction_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Amount rows of each file's transaction block with dates and description filled down.
 
     Adds `_file_bad`, 1 when any amount of the file is not a plain number.
     """
-    t = layout.transaction
-    block = mark_blocks(grid, layout).where(_in_block())
-    filled = block.select(
+    names = _fill_names(layout)
+    local, per_chunk = _chunk_fill(grid, layout, chunk_rows)
+    earlier = Window.partitionBy("source_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("source_path")
+    carry = per_chunk.select(
+        *CHUNK_KEY,
+        *[F.last(f"_e_{n}", ignorenulls=True).over(earlier).alias(f"_c_{n}") for n, _ in names],
+        F.sum("_bad").over(whole).alias("_bad_in_file"))
+    rows = local.where(F.col("amount_text").isNotNull()).join(carry, CHUNK_KEY)
+    return rows.select(
         "source_path", "file_name", "row_idx",
-        *[F.last(cell_value(pos, layout), ignorenulls=True).over(_file_ordered()).alias(name)
-          for name, pos in (("transaction_date", t.transaction_date), ("value_date", t.value_date),
-                            ("description", t.description))],
-        cell_value(t.amount, layout).alias("amount_text"),
-    )
-    amounts = filled.where(F.col("amount_text").isNotNull())
-    return amounts.withColumn("_file_bad", F.max(is_bad_amount(F.col("amount_text")).cast("int")).over(_file()))
+        *[F.coalesce(f"_l_{n}", f"_c_{n}").alias(n) for n, _ in names],
+        "amount_text",
+        F.when(F.col("_bad_in_file") > 0, 1).otherwise(0).alias("_file_bad"))
 
 
 def extract_transactions(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -90,36 +145,42 @@ def amount_sign_anomalies(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT)
                                   signed_amount(text).alias("signed_amount"))
 
 
+def _per_file_counts(grid: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Per file in the grid: marker rows and installment rows (a map-side combined aggregation)."""
+    i = layout.installment
+    data_row = F.col("row_idx") >= 1
+    is_marker = data_row & cell(layout.marker_pos).isin(layout.opening_marker, layout.closing_marker)
+    inst = data_row & cell_value(i.merchant_name, layout).isNotNull() \
+        & cell_value(i.enrollment_date, layout).isNotNull()
+    return grid.groupBy("source_path").agg(F.count_if(is_marker).alias("marker_rows"),
+                                           F.count_if(inst).alias("installment_rows"))
+
+
 def statement_section_bounds(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per file: opening and closing marker rows, rows between them and the number of marker rows."""
-    marker = cell(layout.marker_pos)
-    is_marker = (F.col("row_idx") >= 1) & marker.isin(layout.opening_marker, layout.closing_marker)
-    return (mark_blocks(grid, layout).groupBy("source_path")
-            .agg(F.first("_open").alias("opening_row"), F.first("_close").alias("closing_row"),
-                 F.count_if(is_marker).alias("marker_rows"))
-            .select("source_path", F.col("opening_row").cast("int"), F.col("closing_row").cast("int"),
-                    (F.col("closing_row") - F.col("opening_row") - 1).cast("int").alias("block_rows"),
+    return (_per_file_counts(grid, layout).join(markers(grid, layout), "source_path", "left")
+            .select("source_path", F.col("_open").cast("int").alias("opening_row"),
+                    F.col("_close").cast("int").alias("closing_row"),
+                    (F.col("_close") - F.col("_open") - 1).cast("int").alias("block_rows"),
                     "marker_rows"))
 
 
-def file_checks(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+def file_checks(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per decoded file: marker rows and row counts each extractor would give.
 
     Returns (source_path, opening_row, closing_row, amount_rows, bad_amounts,
-    installment_rows). One shuffle by source_path, shared with the marker
-    windows.
+    installment_rows); all parts are per-file or per-chunk aggregates.
     """
-    t, i = layout.transaction, layout.installment
-    marked = mark_blocks(grid, layout)
-    amount = cell_value(t.amount, layout)
-    kept = _in_block() & amount.isNotNull()
-    inst = (F.col("row_idx") >= 1) & cell_value(i.merchant_name, layout).isNotNull() \
-        & cell_value(i.enrollment_date, layout).isNotNull()
-    return marked.groupBy("source_path").agg(
-        F.first("_open").alias("opening_row"), F.first("_close").alias("closing_row"),
-        F.count_if(kept).alias("amount_rows"),
-        F.count_if(kept & is_bad_amount(amount)).alias("bad_amounts"),
-        F.count_if(inst).alias("installment_rows"))
+    _, per_chunk = _chunk_fill(grid, layout, chunk_rows)
+    amounts = per_chunk.groupBy("source_path").agg(F.sum("_amounts").alias("amount_rows"),
+                                                   F.sum("_bad").alias("bad_amounts"))
+    return (_per_file_counts(grid, layout)
+            .join(markers(grid, layout), "source_path", "left")
+            .join(amounts, "source_path", "left")
+            .select("source_path", F.col("_open").alias("opening_row"), F.col("_close").alias("closing_row"),
+                    F.coalesce("amount_rows", F.lit(0)).cast("bigint").alias("amount_rows"),
+                    F.coalesce("bad_amounts", F.lit(0)).cast("bigint").alias("bad_amounts"),
+                    "installment_rows"))
 
 
 def extract_summaries(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -129,31 +190,37 @@ def extract_summaries(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) ->
     a repeated label; the money fields are plain numbers or NULL. All other
     pairs go to `other_labels` in row order, first occurrence per exact label.
     Files without any pair still give a row.
+
+    The first aggregation is per (file, exact label); rows that are not pairs
+    fall into a NULL label group so that every file keeps a row. The second
+    aggregation per file then sees one row per distinct label.
     """
     s = layout.summary
     label = normalize_label(cell_value(s.label, layout))
     value = cell_value(s.value, layout)
     pair = (F.col("row_idx") >= 1) & label.isNotNull() & value.isNotNull()
-    lowered = F.lower(label)
+    firsts = (grid.select("source_path", "file_name", "row_idx",
+                          F.when(pair, label).alias("_label"), F.when(pair, value).alias("_value"))
+              .groupBy("source_path", "_label")
+              .agg(F.first("file_name").alias("file_name"),
+                   F.min_by("_value", "row_idx").alias("_value"), F.min("row_idx").alias("_row")))
+    lowered = F.lower("_label")
+    known_lower = [k.lower() for k in s.known_labels.values()]
 
     def first_value(known: str) -> Column:
-        return F.min_by(value, F.when(pair & (lowered == known.lower()), F.col("row_idx")))
+        return F.min_by("_value", F.when(lowered == known.lower(), F.col("_row")))
 
-    known_lower = [k.lower() for k in s.known_labels.values()]
-    other = F.when(pair & ~lowered.isin(*known_lower),
-                   F.struct(F.col("row_idx").alias("row_idx"), label.alias("label"), value.alias("value")))
-    agg = grid.groupBy("source_path").agg(
+    other = F.when(F.col("_label").isNotNull() & ~lowered.isin(*known_lower),
+                   F.struct(F.col("_row").alias("row_idx"), F.col("_label").alias("label"),
+                            F.col("_value").alias("value")))
+    agg = firsts.groupBy("source_path").agg(
         F.first("file_name").alias("file_name"),
         *[first_value(lbl).alias(col) for col, lbl in s.known_labels.items()],
-        F.array_sort(F.collect_list(other)).alias("_others"),
-    )
-    others = F.col("_others")
-    first_only = F.filter(others, lambda x, idx: ~F.exists(F.slice(others, F.lit(1), idx),
-                                                           lambda y: y["label"] == x["label"]))
+        F.array_sort(F.collect_list(other)).alias("_others"))
     return agg.select(
         "source_path", "file_name", "card_type", "payment_due_date",
         *[parse_money(F.col(c)).alias(c) for c in ("card_limit", "available_credit_limit", "total_amount_due")],
-        F.transform(first_only, lambda x: F.struct(x["label"].alias("label"), x["value"].alias("value")))
+        F.transform("_others", lambda x: F.struct(x["label"].alias("label"), x["value"].alias("value")))
         .alias("other_labels"),
     )
 
@@ -177,14 +244,16 @@ def extract_installments(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT)
 
 
 __all__ = [
+    "CHUNK_ROWS",
     "amount_sign_anomalies",
+    "block_rows",
     "cell",
     "cell_value",
     "extract_installments",
     "extract_summaries",
     "extract_transactions",
     "file_checks",
-    "mark_blocks",
+    "markers",
     "statement_section_bounds",
     "transaction_rows",
 ]

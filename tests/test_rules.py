@@ -221,3 +221,17 @@ def test_fill_down_never_crosses_files(spark):
               "/l/1/B_202401.xls")
     row = extract.extract_transactions(a.unionByName(b)).where("source_path like '%B_%'").first()
     assert (row.transaction_date, row.description, row.signed_amount) == (None, None, Decimal("-5.00"))
+
+
+def test_chunked_fill_down_matches_whole_file_fill(spark, sf_tiny):
+    from compare import norm, sort_key
+    from statemint.sources.staged import read_table
+    grid = read_table(spark, sf_tiny, "sheet_rows")
+
+    def rows(df):
+        return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=sort_key)
+
+    assert rows(extract.transaction_rows(grid, chunk_rows=3)) == rows(extract.transaction_rows(grid))
+    assert rows(extract.file_checks(grid, chunk_rows=2)) == rows(extract.file_checks(grid))
+    small = sheet(spark, FIXTURE_SHEET)
+    assert rows(extract.transaction_rows(small, chunk_rows=1)) == rows(extract.transaction_rows(small))
