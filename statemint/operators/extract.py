@@ -68,9 +68,15 @@ def markers(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
             .agg(F.min(F.when(F.col("_row") > F.col("_open"), F.col("_row"))).alias("_close")))
 
 
-def block_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Grid rows strictly between each file's markers, with their chunk number."""
-    spans = (markers(grid, layout).where(F.col("_close").isNotNull())
+def block_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS,
+               marks: DataFrame | None = None) -> DataFrame:
+    """Grid rows strictly between each file's markers, with their chunk number.
+
+    `marks` may pass a precomputed `markers(grid)` table to share it between
+    several extractions of one grid.
+    """
+    marks = markers(grid, layout) if marks is None else marks
+    spans = (marks.where(F.col("_close").isNotNull())
              .select("source_path", "_open", "_close",
                      F.explode(F.sequence(_chunk_of(F.col("_open"), chunk_rows),
                                           _chunk_of(F.col("_close"), chunk_rows))).alias("_chunk")))
@@ -84,14 +90,15 @@ def _fill_names(layout: SheetLayout):
     return (("transaction_date", t.transaction_date), ("value_date", t.value_date), ("description", t.description))
 
 
-def _chunk_fill(grid: DataFrame, layout: SheetLayout, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+def _chunk_fill(grid: DataFrame, layout: SheetLayout, chunk_rows: int,
+                marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Block rows filled down within their chunk, and one row per chunk with what later chunks need.
 
     The per-chunk table is aggregated straight from the block rows (map-side
     partial aggregation), so only the fill-down shuffles the full rows.
     """
     names = _fill_names(layout)
-    block = block_rows(grid, layout, chunk_rows)
+    block = block_rows(grid, layout, chunk_rows, marks)
     in_chunk = Window.partitionBy(*CHUNK_KEY).orderBy("row_idx").rowsBetween(Window.unboundedPreceding,
                                                                               Window.currentRow)
     local = block.select(
@@ -107,13 +114,14 @@ def _chunk_fill(grid: DataFrame, layout: SheetLayout, chunk_rows: int) -> tuple[
     return local, per_chunk
 
 
-def transaction_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def transaction_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS,
+                     marks: DataFrame | None = None) -> DataFrame:
     """Amount rows of each file's transaction block with dates and description filled down.
 
     Adds `_file_bad`, 1 when any amount of the file is not a plain number.
     """
     names = _fill_names(layout)
-    local, per_chunk = _chunk_fill(grid, layout, chunk_rows)
+    local, per_chunk = _chunk_fill(grid, layout, chunk_rows, marks)
     earlier = Window.partitionBy("source_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("source_path")
     carry = per_chunk.select(
@@ -128,9 +136,10 @@ def transaction_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chun
         F.when(F.col("_bad_in_file") > 0, 1).otherwise(0).alias("_file_bad"))
 
 
-def extract_transactions(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+def extract_transactions(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT,
+                         marks: DataFrame | None = None) -> DataFrame:
     """Signed transaction lines of every file that has both markers and only plain-number amounts."""
-    rows = transaction_rows(grid, layout).where(F.col("_file_bad") == 0)
+    rows = transaction_rows(grid, layout, marks=marks).where(F.col("_file_bad") == 0)
     return rows.select("source_path", "file_name", "row_idx", "transaction_date", "value_date", "description",
                        signed_amount(F.col("amount_text")).alias("signed_amount"))
 
@@ -146,10 +155,10 @@ def amount_sign_anomalies(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT)
 
 
 def _per_file_counts(grid: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Per file in the grid: marker rows and installment rows (a map-side combined aggregation)."""
+    """Per file in the grid: rows with a marker text and installment rows (a map-side combined aggregation)."""
     i = layout.installment
     data_row = F.col("row_idx") >= 1
-    is_marker = data_row & cell(layout.marker_pos).isin(layout.opening_marker, layout.closing_marker)
+    is_marker = cell(layout.marker_pos).isin(layout.opening_marker, layout.closing_marker)
     inst = data_row & cell_value(i.merchant_name, layout).isNotNull() \
         & cell_value(i.enrollment_date, layout).isNotNull()
     return grid.groupBy("source_path").agg(F.count_if(is_marker).alias("marker_rows"),
@@ -165,17 +174,19 @@ def statement_section_bounds(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYO
                     "marker_rows"))
 
 
-def file_checks(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def file_checks(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS,
+                marks: DataFrame | None = None) -> DataFrame:
     """Per decoded file: marker rows and row counts each extractor would give.
 
     Returns (source_path, opening_row, closing_row, amount_rows, bad_amounts,
     installment_rows); all parts are per-file or per-chunk aggregates.
     """
-    _, per_chunk = _chunk_fill(grid, layout, chunk_rows)
+    marks = markers(grid, layout) if marks is None else marks
+    _, per_chunk = _chunk_fill(grid, layout, chunk_rows, marks)
     amounts = per_chunk.groupBy("source_path").agg(F.sum("_amounts").alias("amount_rows"),
                                                    F.sum("_bad").alias("bad_amounts"))
     return (_per_file_counts(grid, layout)
-            .join(markers(grid, layout), "source_path", "left")
+            .join(marks, "source_path", "left")
             .join(amounts, "source_path", "left")
             .select("source_path", F.col("_open").alias("opening_row"), F.col("_close").alias("closing_row"),
                     F.coalesce("amount_rows", F.lit(0)).cast("bigint").alias("amount_rows"),

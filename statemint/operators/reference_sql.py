@@ -432,7 +432,7 @@ WHERE (contains(stripped, ' ') AND substr(stripped, strpos(stripped, ' ') + 1) <
 STATEMENT_SECTION_BOUNDS = "WITH " + _MARKED + """
 SELECT source_path, CAST(any_value(open_row) AS INTEGER) AS opening_row, CAST(any_value(close_row) AS INTEGER) AS closing_row,
   CAST(any_value(close_row) - any_value(open_row) - 1 AS INTEGER) AS block_rows,
-  count(*) FILTER (WHERE row_idx >= 1 AND cells[16] IN ('OPENING BALANCE', 'CLOSING BALANCE')) AS marker_rows
+  count(*) FILTER (WHERE cells[16] IN ('OPENING BALANCE', 'CLOSING BALANCE')) AS marker_rows
 FROM marked2 GROUP BY source_path"""
 
 EXTRACT_INSTALLMENTS = f"""

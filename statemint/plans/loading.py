@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..layout import DEFAULT_LAYOUT, SheetLayout
 from ..operators import extract
 from ..schemas import INSTALLMENT_LINES, LOAD_STATUS, STATEMENT_SUMMARIES, STATEMENT_TXNS
+from ..session import materialize
 from ..sinks.store import StatementStore
 from ..sources.landing import is_ignored_name
 
@@ -48,9 +49,10 @@ class LoadPlan:
         return self.status.where(F.col("status") == "loaded")
 
 
-def decide_files(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+def decide_files(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT,
+                 marks: DataFrame | None = None) -> DataFrame:
     """Status, reason and per-table row counts of every landing file (LOAD_STATUS schema)."""
-    checks = extract.file_checks(grid, layout).withColumn("_decoded", F.lit(True))
+    checks = extract.file_checks(grid, layout, marks=marks).withColumn("_decoded", F.lit(True))
     files = listing.select("source_path", "account_id", "file_name").join(checks, "source_path", "left")
     reason = (F.when(~F.coalesce(F.col("_decoded"), F.lit(False)), "undecodable")
               .when(F.col("opening_row").isNull(), "no opening marker")
@@ -74,18 +76,20 @@ def plan_load(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT
               tables=STAGED_TABLES) -> LoadPlan:
     """Decide every listed file and derive the staged rows of the loaded ones.
 
-    The per-file decisions are small (one row per file) and feed the status
-    log and the three table writes, so they are persisted once; a lost block
-    is recomputed from its lineage.
+    The per-file marker rows and decisions are small (one row per file) and
+    feed the checks, the status log and the three table writes: the markers
+    are written once to the checkpoint folder and the decisions persisted (a
+    lost block is recomputed from its lineage).
     """
-    decided = decide_files(listing, grid, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    marks = materialize(extract.markers(grid, layout))
+    decided = decide_files(listing, grid, layout, marks).persist(StorageLevel.MEMORY_AND_DISK)
     tags = decided.where(F.col("status") == "loaded").select("source_path", "account_id", "file_name")
 
     def tagged(df: DataFrame, schema) -> DataFrame:
         return df.drop("file_name").join(tags, "source_path").select(*schema.fieldNames())
 
     builders = {
-        "statement_txns": lambda: tagged(extract.extract_transactions(grid, layout), STATEMENT_TXNS),
+        "statement_txns": lambda: tagged(extract.extract_transactions(grid, layout, marks), STATEMENT_TXNS),
         "statement_summaries": lambda: tagged(extract.extract_summaries(grid, layout), STATEMENT_SUMMARIES),
         "installment_lines": lambda: tagged(extract.extract_installments(grid, layout), INSTALLMENT_LINES),
     }
