@@ -183,6 +183,12 @@ def monthly_spend_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
         ledger.all_transactions(_txns(spark, tables_dir), _summaries(spark, tables_dir)))
 
 
+def monthly_spend_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges, credits and lines per card product and calendar month of the dated ledger."""
+    return reports.monthly_spend_by_product(
+        ledger.all_transactions(_txns(spark, tables_dir), _summaries(spark, tables_dir)))
+
+
 def top_merchants_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten merchants with the highest spend per month."""
     return reports.top_merchants_by_month(

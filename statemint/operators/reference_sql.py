@@ -285,6 +285,13 @@ SELECT account_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
   count(*) AS line_count
 FROM ({ALL_TRANSACTIONS}) GROUP BY ALL"""
 
+MONTHLY_SPEND_BY_PRODUCT = f"""
+SELECT lower({_product('file_name')}) AS product, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+  CAST(coalesce(sum(CASE WHEN signed_amount < 0 THEN -signed_amount END), 0) AS DECIMAL(38,2)) AS debit_total,
+  CAST(coalesce(sum(CASE WHEN signed_amount > 0 THEN signed_amount END), 0) AS DECIMAL(38,2)) AS credit_total,
+  count(*) AS line_count
+FROM ({ALL_TRANSACTIONS}) GROUP BY ALL"""
+
 TOP_MERCHANTS_BY_MONTH = f"""
 WITH spend AS (
   SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_merchant('description')} AS merchant_key,

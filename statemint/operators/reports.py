@@ -99,6 +99,18 @@ def monthly_spend_by_account(ledger: DataFrame) -> DataFrame:
             .agg(*_debits_credits(amount), F.count(F.lit(1)).alias("line_count")))
 
 
+def monthly_spend_by_product(ledger: DataFrame) -> DataFrame:
+    """Per card product and calendar month of the dated ledger: charges, credits and line count.
+
+    The product is the lowercased first run of letters of the file name; both
+    it and the month may be NULL, each a group of its own.
+    """
+    amount = F.col("signed_amount")
+    return (ledger.groupBy(product_from_name(F.col("file_name")).alias("product"),
+                           F.trunc("transaction_date", "month").alias("month"))
+            .agg(*_debits_credits(amount), F.count(F.lit(1)).alias("line_count")))
+
+
 def statement_level_totals(txns: DataFrame) -> DataFrame:
     """Per staged statement: line count, charges, credits and net amount."""
     amount = F.col("signed_amount")

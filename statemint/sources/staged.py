@@ -34,10 +34,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Repartition a DataFrame that scans as fewer partitions than the default parallelism."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=None) -> None:

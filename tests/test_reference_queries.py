@@ -17,7 +17,7 @@ CHECKED = [
     "transactions_by_due_date", "transactions_by_due_date_fixed", "transactions_by_file_year",
     "statement_months", "value_date_spellings",
     "monthly_credit_summary", "monthly_credit_summary_plain_sums", "portfolio_credit_summary",
-    "credit_utilization_by_month", "monthly_spend_by_account", "top_merchants_by_month",
+    "credit_utilization_by_month", "monthly_spend_by_account", "monthly_spend_by_product", "top_merchants_by_month",
     "statement_level_totals", "payment_due_schedule", "duplicate_statement_loads", "transactions_without_summary",
     "unparsed_due_dates", "unknown_summary_labels", "statement_catalog", "statement_coverage_gaps",
     "unresolved_transaction_dates", "year_resolution_disagreements", "list_statement_files", "base_name_collisions",
