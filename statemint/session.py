@@ -66,3 +66,17 @@ def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
     """
     from pyspark.sql import functions as F
     return F.broadcast(df) if written_bytes(df) <= limit else df
+
+
+# Settings suggested for large clusters; the library never changes a caller's
+# session, so apply them when building the session.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+}
