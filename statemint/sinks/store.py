@@ -178,6 +178,15 @@ class StatementStore:
         return load_id
 
 
+def compact_store(store: StatementStore) -> str:
+    """Write the store's visible rows as one snapshot load and return its id.
+
+    Afterwards reads no longer join against merge keys or union many load
+    folders; the load logs (and so the record of loaded files) are kept.
+    """
+    return store.write_load({t: store.read(t) for t in STAGED_SCHEMAS}, {}, kind="snapshot")
+
+
 def export_staged(store: StatementStore, out_dir: str) -> None:
     """Write the store's visible tables as a plain tables folder (`<out>/<table>.parquet`)."""
     for table in STAGED_SCHEMAS:

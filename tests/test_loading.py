@@ -177,3 +177,19 @@ def test_streams_survive_a_restart(spark, sf_tiny, scratch_dir):
     ingest_root = os.path.join(scratch_dir, "ingest")
     once = rows(streams.stream_statement_ingest(spark, sf_tiny, ingest_root))
     assert rows(streams.stream_statement_ingest(spark, sf_tiny, ingest_root)) == once
+
+
+def test_compaction_keeps_the_visible_rows(spark, sf_small, scratch_dir):
+    from statemint.sinks.store import compact_store
+    root = os.path.join(scratch_dir, "store")
+    listing, grid = landing(spark, sf_small)
+    pipelines.load_statement_directory(StatementStore(spark, root, sf_small), listing, grid)
+    pipelines.merge_statement_loads(StatementStore(spark, root, sf_small), listing, grid)
+    before = {t: rows(StatementStore(spark, root, sf_small).read(t)) for t in TABLES}
+    compact_store(StatementStore(spark, root, sf_small))
+    after_store = StatementStore(spark, root, sf_small)
+    assert {t: rows(after_store.read(t)) for t in TABLES} == before
+    visible, include_base = after_store._visible()
+    assert [c.kind for c in visible] == ["snapshot"] and not include_base
+    again = pipelines.incremental_statement_load(after_store, listing, grid)
+    assert again.where("status = 'loaded'").count() == 0
