@@ -73,17 +73,21 @@ def decide_files(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFA
 
 
 def plan_load(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT,
-              tables=STAGED_TABLES) -> LoadPlan:
+              tables=STAGED_TABLES, choose=None) -> LoadPlan:
     """Decide every listed file and derive the staged rows of the loaded ones.
 
     The per-file marker rows and decisions are small (one row per file) and
     feed the checks, the status log and the three table writes: the markers
     are written once to the checkpoint folder and the decisions persisted (a
     lost block is recomputed from its lineage).
+
+    `choose`, given the decisions, may return the (source_path, account_id,
+    file_name) of the files whose rows to take; by default all loaded files.
     """
     marks = materialize(extract.markers(grid, layout))
     decided = decide_files(listing, grid, layout, marks).persist(StorageLevel.MEMORY_AND_DISK)
-    tags = decided.where(F.col("status") == "loaded").select("source_path", "account_id", "file_name")
+    tags = (decided.where(F.col("status") == "loaded").select("source_path", "account_id", "file_name")
+            if choose is None else choose(decided))
 
     def tagged(df: DataFrame, schema) -> DataFrame:
         return df.drop("file_name").join(tags, "source_path").select(*schema.fieldNames())

@@ -14,7 +14,7 @@ from ..operators.ledger import all_transactions
 from ..operators.reports import monthly_credit_summary
 from ..schemas import LOAD_STATUS
 from ..sinks.store import STATEMENT_KEY, StatementStore
-from .loading import STAGED_TABLES, already_loaded_status, decide_files, load_into, merge_winners, plan_load
+from .loading import STAGED_TABLES, already_loaded_status, load_into, merge_winners, plan_load
 
 
 def _status_of(store: StatementStore, load_id: str) -> DataFrame:
@@ -76,11 +76,8 @@ def merge_statement_loads(store: StatementStore, listing: DataFrame, grid: DataF
     rows. Running it again replaces the keys with the same rows, so the tables
     end as after one run.
     """
-    decided = decide_files(listing, grid, layout)
-    winners = merge_winners(decided, listing)
-    paths = winners.select("source_path")
-    plan = plan_load(listing.join(paths, "source_path", "left_semi"),
-                     grid.join(paths, "source_path", "left_semi"), layout)
+    plan = plan_load(listing, grid, layout, choose=lambda decided: merge_winners(decided, listing))
+    winners = merge_winners(plan.status, listing)
     held = None
     for table in STAGED_TABLES:
         keys = store.read(table).select(*STATEMENT_KEY)
@@ -91,9 +88,8 @@ def merge_statement_loads(store: StatementStore, listing: DataFrame, grid: DataF
     actions = winners.join(held, same_key, "left").select(
         winners["account_id"], winners["file_name"], "source_path",
         F.when(F.col("_held"), "replaced").otherwise("inserted").alias("action"))
-    quarantine = decided.where(F.col("status") == "rejected").select("source_path", "account_id", "reason")
     load_id = store.write_load(plan.tables, {
-        "load_status": decided.select(*LOAD_STATUS.fieldNames()), "quarantine": quarantine,
+        "load_status": plan.status, "quarantine": plan.quarantine,
         "merge_keys": winners.select(*STATEMENT_KEY), "merge_actions": actions}, kind="merge")
     return store.read_log("merge_actions", [load_id]).select("account_id", "file_name", "source_path", "action")
 
