@@ -12,13 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.ledger import all_transactions
 from ..operators.reports import monthly_credit_summary
 from ..plans.loading import load_into, plan_load
 from ..schemas import LANDING_FILES, LOAD_STATUS, STATEMENT_SUMMARIES, STATEMENT_TXNS, TABLE_SCHEMAS
 from ..sinks.store import StatementStore
-from ..sources.landing import list_statement_files
+from ..sources.decoders import decode_csv_sheet, read_sheet_rows
+from ..sources.landing import account_from_path, list_statement_files
 from ..sources.staged import table_path
 from .state import BucketedState
 
@@ -139,3 +141,42 @@ def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str, n_bucke
 
 def _schema_of(df: DataFrame):
     return df.schema
+
+
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def stream_landing_folder(spark: SparkSession, landing_root: str, root: str, base_dir: str | None = None,
+                          decoder=decode_csv_sheet, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Load statement files as they appear in a landing folder tree, each file once.
+
+    Files are read as a binaryFile stream; each micro-batch is listed,
+    decoded inside its tasks and loaded through a `StatementStore` commit
+    tagged with the batch id, so a restart neither loses nor repeats files.
+    Returns the per-file status rows of every committed batch.
+    """
+    store = StatementStore(spark, f"{root}/store", base_dir=base_dir)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in store.committed_batches():
+            return
+        path = F.regexp_replace("path", "^file:", "")
+        files = batch.select(path.alias("source_path"), F.substring_index(path, "/", -1).alias("file_name"),
+                             account_from_path(path, landing_root).alias("account_id"),
+                             F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
+                             "content").persist()
+        listing = files.select(*LANDING_FILES.fieldNames())
+        grid = read_sheet_rows(files.where(F.col("size_bytes") > 0), decoder)
+        load_into(store, plan_load(listing, grid), batch_id=batch_id)
+        files.unpersist()
+
+    stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_root))
+    _run(stream.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{root}/_checkpoints/landing")
+         .trigger(availableNow=True).start())
+    return store.read_log("load_status").select(*LOAD_STATUS.fieldNames())

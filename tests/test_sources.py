@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import norm, sort_key
 from statemint.operators import extract
+from statemint.sinks.store import StatementStore
 from statemint.sources.decoders import decode_csv_sheet, read_statement_files
 from statemint.sources.landing import scan_statement_files
 from statemint.sources.staged import read_table
@@ -78,3 +79,21 @@ def test_undecodable_bytes_give_no_rows(spark, scratch_dir):
 def test_csv_decoder_keeps_row_order_and_blanks():
     rows = decode_csv_sheet(b"a,,c\n,\n\"x,y\",z\n")
     assert rows == [["a", None, "c"], [None, None], ["x,y", "z"]]
+
+
+def test_landing_folder_stream_loads_new_files_once(spark, sf_tiny, scratch_dir):
+    from statemint.streaming.jobs import stream_landing_folder
+    sheets = read_table(spark, sf_tiny, "sheet_rows")
+    paths = sorted({r.source_path for r in sheets.select("source_path").distinct().collect()})
+    first, later = paths[: len(paths) // 2], paths[len(paths) // 2:]
+    landing_root = os.path.join(scratch_dir, "drop")
+    render_csv_tree(sheets.where(F.col("source_path").isin(first)), landing_root)
+    root = os.path.join(scratch_dir, "state")
+    once = stream_landing_folder(spark, landing_root + "/landing/statements", root)
+    assert once.count() == len(first)
+    render_csv_tree(sheets.where(F.col("source_path").isin(later)), landing_root)
+    both = stream_landing_folder(spark, landing_root + "/landing/statements", root)
+    assert both.count() == len(paths)
+    assert both.select("source_path").distinct().count() == len(paths)
+    loaded = both.where("status = 'loaded'").agg(F.sum("txn_rows")).first()[0]
+    assert StatementStore(spark, root + "/store").read("statement_txns").count() == loaded
