@@ -126,14 +126,14 @@ cyc_prev AS (
                          card_type NULLS FIRST, rid))"""
 
 
-def _ledger(normalize: bool = False) -> str:
+def _ledger(normalize: bool = False, txns: str = "statement_txns", summaries: str = "statement_summaries") -> str:
     t, v = "x.transaction_date", "x.value_date"
     if normalize:
         t, v = _month_fix(f"replace({t}, '/', '-')"), _month_fix(f"replace({v}, '/', '-')")
-    return "WITH " + _cycles_prev() + f"""
+    return "WITH " + _cycles_prev(source=summaries) + f"""
 SELECT x.account_id, x.file_name, {_by_cycle(t)} AS transaction_date, {_by_cycle(v)} AS value_date,
        x.description, x.signed_amount
-FROM statement_txns x JOIN cyc_prev c ON x.account_id = c.account_id AND x.file_name = c.file_name"""
+FROM {txns} x JOIN cyc_prev c ON x.account_id = c.account_id AND x.file_name = c.file_name"""
 
 
 def _cycles_select(**kw) -> str:
@@ -244,7 +244,7 @@ VALUE_DATE_SPELLINGS = f"""
 SELECT value_date, {_month_fix('value_date')} AS updated_value_date FROM (SELECT DISTINCT value_date FROM statement_txns)"""
 
 
-def _credit(by_account: bool, distinct: bool) -> str:
+def _credit(by_account: bool, distinct: bool, summaries: str = "statement_summaries") -> str:
     acct = "account_id, " if by_account else ""
     part = "PARTITION BY account_id " if by_account else ""
     dist = "DISTINCT " if distinct else ""
@@ -254,7 +254,7 @@ WITH m AS (
     CAST(sum({dist}card_limit) AS DECIMAL(38,2)) AS total_credit_limit,
     CAST(sum({dist}available_credit_limit) AS DECIMAL(38,2)) AS available_credit_limit,
     CAST(sum(total_amount_due) AS DECIMAL(38,2)) AS total_amount_due
-  FROM statement_summaries GROUP BY ALL)
+  FROM {summaries} GROUP BY ALL)
 SELECT {acct}statement_date,
   total_credit_limit,
   CAST(CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(total_credit_limit) OVER w END AS DECIMAL(38,2))
@@ -516,3 +516,58 @@ SELECT source_path, account_id, reason FROM ({LOAD_STATEMENT_DIRECTORY}) WHERE s
 STREAM_LANDING_CATALOG = LIST_STATEMENT_FILES
 STREAM_MONTHLY_CREDIT_SUMMARY = MONTHLY_CREDIT_SUMMARY
 STREAM_DATED_LEDGER = ALL_TRANSACTIONS
+
+
+# Loads that change the staged tables ---------------------------------------
+
+_LOADED = f"""(SELECT l.source_path, l.account_id, l.file_name FROM ({LOAD_STATEMENT_DIRECTORY}) d
+  JOIN landing_files l USING (source_path) WHERE d.status = 'loaded')"""
+
+_COMBINED_TXNS = f"""(
+  SELECT account_id, file_name, transaction_date, value_date, description, signed_amount FROM statement_txns
+  UNION ALL
+  SELECT k.account_id, k.file_name, e.transaction_date, e.value_date, e.description, e.signed_amount
+  FROM ({EXTRACT_TRANSACTIONS}) e JOIN {_LOADED} k USING (source_path))"""
+
+_COMBINED_SUMMARIES = f"""(
+  SELECT account_id, file_name, card_type, payment_due_date, card_limit, available_credit_limit, total_amount_due,
+         other_labels FROM statement_summaries
+  UNION ALL
+  SELECT k.account_id, k.file_name, e.card_type, e.payment_due_date, e.card_limit, e.available_credit_limit,
+         e.total_amount_due, e.other_labels
+  FROM ({EXTRACT_SUMMARIES}) e JOIN {_LOADED} k USING (source_path))"""
+
+STATEMENTS_TO_DATED_LEDGER = _ledger(txns=_COMBINED_TXNS, summaries=_COMBINED_SUMMARIES)
+STATEMENTS_TO_MONTHLY_REPORT = _credit(True, True, summaries=_COMBINED_SUMMARIES)
+
+LOAD_SINGLE_STATEMENT = f"""
+SELECT * FROM ({LOAD_STATEMENT_DIRECTORY})
+WHERE source_path = (SELECT min(source_path) FROM ({LIST_STATEMENT_FILES}))"""
+
+MERGE_STATEMENT_LOADS = f"""
+WITH loadable AS (
+  SELECT l.source_path, l.account_id, l.file_name, l.modified_at
+  FROM ({LOAD_STATEMENT_DIRECTORY}) d JOIN landing_files l USING (source_path) WHERE d.status = 'loaded'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, file_name
+                               ORDER BY modified_at DESC NULLS LAST, source_path DESC) AS rn
+  FROM loadable),
+held AS (
+  SELECT account_id, file_name FROM statement_txns UNION SELECT account_id, file_name FROM statement_summaries
+  UNION SELECT account_id, file_name FROM installment_lines)
+SELECT w.account_id, w.file_name, w.source_path,
+  CASE WHEN EXISTS (SELECT 1 FROM held h WHERE h.account_id IS NOT DISTINCT FROM w.account_id
+                    AND h.file_name IS NOT DISTINCT FROM w.file_name) THEN 'replaced' ELSE 'inserted' END AS action
+FROM ranked w WHERE rn = 1"""
+
+MATERIALIZE_REPORT_TABLES = f"""
+SELECT 'all_transactions' AS table_name, count(*) AS row_count FROM ({ALL_TRANSACTIONS})
+UNION ALL SELECT 'all_installments', count(*) FROM ({ALL_INSTALLMENTS})
+UNION ALL SELECT 'monthly_credit_summary', count(*) FROM ({MONTHLY_CREDIT_SUMMARY})"""
+
+EXPORT_LEDGER_BY_MONTH = f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS row_count
+FROM ({ALL_TRANSACTIONS}) GROUP BY 1"""
+
+REGISTER_STATEMENT_VIEWS = """
+SELECT view_name FROM (VALUES ('billing_cycles'), ('all_transactions'), ('all_installments')) AS t(view_name)"""

@@ -25,6 +25,7 @@ CHECKED = [
     "amount_sign_anomalies",
     "load_statement_directory", "replace_statement_tables", "incremental_statement_load", "quarantine_bad_statements",
     "stream_landing_catalog", "stream_statement_ingest", "stream_monthly_credit_summary", "stream_dated_ledger",
+    "statements_to_dated_ledger", "statements_to_monthly_report", "load_single_statement", "merge_statement_loads", "materialize_report_tables", "export_ledger_by_month", "register_statement_views",
 ]
 
 
