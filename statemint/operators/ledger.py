@@ -86,9 +86,9 @@ def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transact
     """Lines dated from their statement's due date alone; lines without a summary keep NULL dates.
 
     By default the transaction date column returns the *value* date's day and
-    month whenever the transaction date falls in the due-date window, as the
-    original report did; `fix_transaction_date=True` returns the transaction's
-    own date there.
+    month whenever the transaction date falls in the due-date window, which
+    keeps long-standing due-date reports comparable; `fix_transaction_date=True`
+    returns the transaction's own date there.
     """
     s = summaries.select(*STATEMENT_KEY, "card_type", parse_due_date(F.col("payment_due_date")).alias("_due"))
     t, v, due = F.col("transaction_date"), F.col("value_date"), F.col("_due")

@@ -34,7 +34,7 @@ def monthly_credit_totals(summaries: DataFrame, by_account: bool = True, distinc
     """Sum limits, available credit and amount due per statement month (the month's last day).
 
     With `distinct_limits` equal limits (and equal available credit) within a
-    group count once, as in the original report; amount due always sums every
+    group count once (cards sharing one limit); amount due always sums every
     value. A group without any value sums to NULL.
     """
     keys = (["account_id"] if by_account else []) + [statement_month_end(F.col("file_name")).alias("statement_date")]
