@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions import candidate_cycle_start, parse_due_date, snap_to_cycle_day
 from ..session import materialize as checkpointed
+from ..session import written_bytes
 
 CARD_KEY = ("account_id", "card_key")
 CYCLE_COLUMNS = ("account_id", "file_name", "card_type", "cycle_start", "payment_due_date")
@@ -162,26 +163,16 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
     values; a NULL predecessor stays NULL.
 
     Each order joins its input with an aggregate of itself. With
-    `materialize=True` the input of each order and the result are written to
-    the shared checkpoint folder, so the cycle inference runs once instead of
-    once per join side, copies are told apart by a stored row id, and later
-    joins know the result's exact size. Without it (lazy SQL views) a window
-    over exact copies picks the first copy.
+    `materialize=True` the input of each order is written to the shared
+    checkpoint folder (see `sized_cycles_with_previous`), so the cycle
+    inference runs once instead of once per join side. Without it (lazy SQL
+    views) a window over exact copies picks the first copy.
     """
     # Exact copies of a cycle row (a statement loaded twice) are interchangeable;
     # the same copy is taken as first in both orders, as one row order would.
-    keyed = cycles.withColumn("card_key", F.lower("card_type"))
     if materialize:
-        # Row ids written once with the table are stable, so they can break
-        # ties between copies inside the grouped minimum: no window over a
-        # group of copies, however many copies a statement has.
-        keyed = checkpointed(keyed.withColumn("_rid", F.monotonically_increasing_id()))
-        by_start, by_due = ["file_name", "payment_due_date", "card_type", "_rid"], \
-            ["file_name", "cycle_start", "card_type", "_rid"]
-        keyed = previous_in_order(keyed, CARD_KEY, "cycle_start", by_start, "prev_cycle_start", unique_order=True)
-        keyed = previous_in_order(checkpointed(keyed), CARD_KEY, "payment_due_date", by_due,
-                                  "prev_payment_due_date", unique_order=True)
-        return checkpointed(keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date"))
+        return sized_cycles_with_previous(cycles)[0]
+    keyed = cycles.withColumn("card_key", F.lower("card_type"))
     copies = Window.partitionBy(*CARD_KEY, *CYCLE_COLUMNS[1:]).orderBy("file_name")
     keyed = keyed.withColumn("_copy", F.row_number().over(copies))
     keyed = previous_in_order(keyed, CARD_KEY, "cycle_start", ["file_name", "payment_due_date", "card_type"],
@@ -190,3 +181,23 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
                               "prev_payment_due_date", copy_rank="_copy")
     return keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date")
 
+
+
+def sized_cycles_with_previous(cycles: DataFrame) -> tuple[DataFrame, int]:
+    """`cycles_with_previous` on written intermediates, with a bound on the result's size in bytes.
+
+    Row ids written once with the first intermediate are stable, so they break
+    ties between copies inside the grouped minimum: no window runs over a
+    group of copies, however many copies a statement has. The last step joins
+    each row of the second intermediate to exactly one group row and adds one
+    date column, so twice that intermediate's written size bounds the result.
+    """
+    keyed = checkpointed(cycles.withColumn("card_key", F.lower("card_type"))
+                         .withColumn("_rid", F.monotonically_increasing_id()))
+    by_start = ["file_name", "payment_due_date", "card_type", "_rid"]
+    by_due = ["file_name", "cycle_start", "card_type", "_rid"]
+    middle = checkpointed(previous_in_order(keyed, CARD_KEY, "cycle_start", by_start, "prev_cycle_start",
+                                            unique_order=True))
+    result = previous_in_order(middle, CARD_KEY, "payment_due_date", by_due, "prev_payment_due_date",
+                               unique_order=True)
+    return result.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date"), 2 * written_bytes(middle)

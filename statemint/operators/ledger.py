@@ -28,8 +28,8 @@ from ..functions import (
     statement_month,
 )
 from ..functions.dates import day_month_parts, resolve_parts_by_cycle
-from ..session import BROADCAST_LIMIT_BYTES, broadcast_if_small
-from .cycles import billing_cycles, cycles_with_previous
+from ..session import BROADCAST_LIMIT_BYTES
+from .cycles import billing_cycles, sized_cycles_with_previous
 
 STATEMENT_KEY = ["account_id", "file_name"]
 LEDGER_COLUMNS = ["account_id", "file_name", "transaction_date", "value_date", "description", "signed_amount"]
@@ -41,13 +41,14 @@ def normalize_day_month(c):
 
 
 def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False,
-               broadcast_limit: int | None = None) -> DataFrame:
+               size_bound: int | None = None) -> DataFrame:
     """Join lines to their statement's cycle rows and resolve both dates.
 
     Day and month are parsed once per line, before the join; each of the four
-    candidate years is then plain integer arithmetic. When `cycles_prev` is a
-    materialized table, `broadcast_limit` lets the join broadcast it if its
-    written size is at most that many bytes.
+    candidate years is then plain integer arithmetic. `size_bound`, a proven
+    upper bound on the cycle table's size in bytes, lets the join broadcast
+    it when the bound is within the broadcast limit; otherwise both sides
+    shuffle on the statement key.
     """
     t_text, v_text = F.col("transaction_date"), F.col("value_date")
     if normalize_dates:
@@ -60,8 +61,8 @@ def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool =
               F.col("prev_payment_due_date")]
     cyc = cycles_prev.select(*STATEMENT_KEY, "cycle_start", "payment_due_date", "prev_cycle_start",
                              "prev_payment_due_date")
-    if broadcast_limit is not None:
-        cyc = broadcast_if_small(cyc, broadcast_limit)
+    if size_bound is not None and size_bound <= BROADCAST_LIMIT_BYTES:
+        cyc = F.broadcast(cyc)
     return parsed.join(cyc, STATEMENT_KEY).select(
         "account_id", "file_name",
         resolve_parts_by_cycle(F.col("_t_day"), F.col("_t_month"), *bounds).alias("transaction_date"),
@@ -78,8 +79,8 @@ def all_transactions(txns: DataFrame, summaries: DataFrame, normalize_dates: boo
     fits neither cycle is NULL and its line stays. `normalize_dates=True`
     also reads 'dd/MM' and 'dd-Mon' texts.
     """
-    cycles_prev = cycles_with_previous(billing_cycles(summaries, **cycle_options), materialize=True)
-    return date_lines(txns, cycles_prev, normalize_dates, broadcast_limit=BROADCAST_LIMIT_BYTES)
+    cycles_prev, bound = sized_cycles_with_previous(billing_cycles(summaries, **cycle_options))
+    return date_lines(txns, cycles_prev, normalize_dates, size_bound=bound)
 
 
 def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transaction_date: bool = False) -> DataFrame:

@@ -58,16 +58,6 @@ def written_bytes(df) -> int:
     return total
 
 
-def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
-    """Mark a materialized table for broadcast when its written size is at most `limit`.
-
-    Beyond the limit the DataFrame is returned unchanged and the join shuffles
-    both sides (with AQE splitting skewed partitions).
-    """
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if written_bytes(df) <= limit else df
-
-
 # Settings suggested for large clusters; the library never changes a caller's
 # session, so apply them when building the session.
 CLUSTER_SETTINGS = {
