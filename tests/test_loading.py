@@ -193,3 +193,17 @@ def test_compaction_keeps_the_visible_rows(spark, sf_small, scratch_dir):
     assert [c.kind for c in visible] == ["snapshot"] and not include_base
     again = pipelines.incremental_statement_load(after_store, listing, grid)
     assert again.where("status = 'loaded'").count() == 0
+
+
+def test_store_exports_a_tables_folder_that_jobs_read(spark, sf_small, scratch_dir):
+    from statemint.sinks.store import export_staged
+    from statemint.sources.staged import register_tables
+    listing, grid = landing(spark, sf_small)
+    store = StatementStore(spark, os.path.join(scratch_dir, "store"), sf_small)
+    pipelines.load_statement_directory(store, listing, grid)
+    out = os.path.join(scratch_dir, "tables")
+    export_staged(StatementStore(spark, os.path.join(scratch_dir, "store"), sf_small), out)
+    expected = ledger.all_transactions(store.read("statement_txns"), store.read("statement_summaries"))
+    assert rows(jobs.all_transactions(spark, out)) == rows(expected)
+    register_tables(spark, out, ["statement_summaries"])
+    assert spark.sql("SELECT count(*) FROM statement_summaries").first()[0] == store.read("statement_summaries").count()
