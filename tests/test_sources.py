@@ -97,3 +97,13 @@ def test_landing_folder_stream_loads_new_files_once(spark, sf_tiny, scratch_dir)
     assert both.select("source_path").distinct().count() == len(paths)
     loaded = both.where("status = 'loaded'").agg(F.sum("txn_rows")).first()[0]
     assert StatementStore(spark, root + "/store").read("statement_txns").count() == loaded
+
+
+def test_command_line_runs_a_job(spark, sf_tiny, scratch_dir):
+    from statemint.__main__ import job_names, main
+    assert "all_transactions" in job_names() and "stream_dated_ledger" in job_names()
+    out = os.path.join(scratch_dir, "out")
+    assert main(["monthly_credit_summary", sf_tiny, out, "--master", "local[2]"]) == 0
+    from statemint import jobs
+    assert spark.read.parquet(out).count() == jobs.monthly_credit_summary(spark, sf_tiny).count()
+    assert main(["no_such_job", sf_tiny, out]) == 2
