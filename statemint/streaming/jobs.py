@@ -84,7 +84,8 @@ def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str) ->
     return store.read_log("load_status").select(*LOAD_STATUS.fieldNames())
 
 
-def stream_monthly_credit_summary(spark: SparkSession, tables_dir: str, root: str, n_buckets: int = 64) -> DataFrame:
+def stream_monthly_credit_summary(spark: SparkSession, tables_dir: str, root: str, n_buckets: int = 64,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the per-account monthly credit report current as summaries arrive.
 
     Late months change later months' previous-row columns, so each batch
@@ -98,13 +99,14 @@ def stream_monthly_credit_summary(spark: SparkSession, tables_dir: str, root: st
         state.process_batch(batch_id, {"statement_summaries": batch},
                             lambda t: monthly_credit_summary(t["statement_summaries"]), schemas)
 
-    summaries = read_stream(spark, tables_dir, "statement_summaries")
+    summaries = read_stream(spark, tables_dir, "statement_summaries", max_files_per_trigger)
     _run(summaries.writeStream.foreachBatch(update).option("checkpointLocation", f"{root}/_checkpoints/report")
          .trigger(availableNow=True).start())
     return state.read_result(_schema_of(monthly_credit_summary(spark.createDataFrame([], STATEMENT_SUMMARIES))))
 
 
-def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str, n_buckets: int = 64) -> DataFrame:
+def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str, n_buckets: int = 64,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the dated ledger current as staged lines and summaries arrive, in any interleaving.
 
     Both tables are read as one stream (a union tagged by table). A new
@@ -131,8 +133,8 @@ def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str, n_bucke
                             lambda t: all_transactions(t["statement_txns"], t["statement_summaries"]), schemas)
         rows.unpersist()
 
-    both = envelope(read_stream(spark, tables_dir, "statement_txns"), "statement_txns").unionByName(
-        envelope(read_stream(spark, tables_dir, "statement_summaries"), "statement_summaries"))
+    both = envelope(read_stream(spark, tables_dir, "statement_txns", max_files_per_trigger), "statement_txns").unionByName(
+        envelope(read_stream(spark, tables_dir, "statement_summaries", max_files_per_trigger), "statement_summaries"))
     _run(both.writeStream.foreachBatch(update).option("checkpointLocation", f"{root}/_checkpoints/ledger")
          .trigger(availableNow=True).start())
     empty = all_transactions(spark.createDataFrame([], STATEMENT_TXNS), spark.createDataFrame([], STATEMENT_SUMMARIES))

@@ -207,3 +207,21 @@ def test_store_exports_a_tables_folder_that_jobs_read(spark, sf_small, scratch_d
     assert rows(jobs.all_transactions(spark, out)) == rows(expected)
     register_tables(spark, out, ["statement_summaries"])
     assert spark.sql("SELECT count(*) FROM statement_summaries").first()[0] == store.read("statement_summaries").count()
+
+
+def test_streams_over_many_batches_end_as_the_batch_results(spark, sf_tiny, scratch_dir):
+    # Each table is split into several files so that rows arrive over many
+    # micro-batches, summaries of a card after some of its lines.
+    tables = os.path.join(scratch_dir, "tables")
+    for name in ("statement_txns", "statement_summaries"):
+        (read_table(spark, sf_tiny, name).orderBy(F.rand(3)).repartition(4)
+         .write.parquet(os.path.join(tables, f"{name}.parquet")))
+    report = streams.stream_monthly_credit_summary(spark, tables, os.path.join(scratch_dir, "r"), n_buckets=4,
+                                                   max_files_per_trigger=1)
+    assert rows(report) == rows(jobs.monthly_credit_summary(spark, sf_tiny))
+    dated = streams.stream_dated_ledger(spark, tables, os.path.join(scratch_dir, "l"), n_buckets=4,
+                                        max_files_per_trigger=1)
+    assert rows(dated) == rows(jobs.all_transactions(spark, sf_tiny))
+    from statemint.streaming.state import BucketedState
+    assert len(BucketedState(spark, os.path.join(scratch_dir, "r", "state"), 4).commits()) >= 4
+    assert len(BucketedState(spark, os.path.join(scratch_dir, "l", "state"), 4).commits()) >= 4
