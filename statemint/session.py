@@ -30,6 +30,10 @@ def shared_scratch_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Removes a query's shuffle files once it has ended; its written table is all that later steps read.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df):
     """Write a DataFrame as Parquet under the shared checkpoint folder and read it back.
 
@@ -40,7 +44,15 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = os.path.join(shared_scratch_dir(spark), "statemint-intermediate", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
