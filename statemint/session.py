@@ -34,6 +34,23 @@ def shared_scratch_dir(spark: SparkSession) -> str:
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+# Names of the folders that this process wrote by `materialize` and has not discarded.
+_written: set[str] = set()
+
+
+def discard(*tables) -> None:
+    """Delete the files of tables that `materialize` wrote in this process; nothing may read them afterwards."""
+    for df in tables:
+        folders = {f.rpartition("/")[0] for f in df.inputFiles()}
+        for folder in folders:
+            name = folder.rpartition("/")[2]
+            if name in _written:
+                sc = df.sparkSession.sparkContext
+                path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+                _written.discard(name)
+
+
 def materialize(df):
     """Write a DataFrame as Parquet under the shared checkpoint folder and read it back.
 
@@ -44,6 +61,7 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = os.path.join(shared_scratch_dir(spark), "statemint-intermediate", uuid.uuid4().hex)
+    _written.add(path.rpartition("/")[2])
     before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
