@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statemint.session import materialize
+from statemint.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,6 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = labels.join(nearest, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("other"))
         jumped = materialize(step.join(label_of, "other", "left").select(
             "node", "old", F.coalesce(F.least("other", "near"), "other").alias("component")))
+        discard(labels)
         labels = jumped.select("node", "component")
         if jumped.where("component != old").isEmpty():
+            discard(both)
             return labels

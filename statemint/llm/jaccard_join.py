@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from statemint.llm.components import connected_components
 from statemint.llm.fingerprints import LOWER, Fingerprints, Words, mix, text_slices
-from statemint.session import materialize
+from statemint.session import discard, materialize
 
 SAMPLE = 64
 # A set whose partner is at least 3/4 similar shares about 48 of its 64 lowest
@@ -174,12 +174,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     shared = low.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     likely = (low.join(shared, "shingle").groupBy("node", "text_id").agg((F.count("*") / F.first("n")).alias("share"))
               .where(F.col("share") >= SAMPLE_SHARE).select("node", "text_id"))
-    sets = materialize(rows.select("text_id", "text").join(materialize(likely), "text_id").dropDuplicates(["node"])
+    likely = materialize(likely)
+    discard(low)
+    sets = materialize(rows.select("text_id", "text").join(likely, "text_id").dropDuplicates(["node"])
                        .select("node", "text").mapInArrow(_sets(words), "node long, shingles array<long>, sketch binary"))
 
     chunks = materialize(sets.select("node", "shingles").mapInArrow(_chunks(threshold), "chunk long, node long"))
     hubs = chunks.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("chunk", "hub")
     near_hub = materialize(chunks.join(hubs, "chunk").groupBy("node", "hub").agg(F.count("*").alias("n")))
+    discard(chunks)
     best = near_hub.where("node != hub").groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best"))
     links = materialize(_similar(best.select(F.col("node").alias("a"), F.col("best.hub").alias("b")), sets, threshold))
     groups = connected_components(links)
@@ -196,6 +199,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     pairs = met.groupBy("hub", "i", "j").applyInArrow(_close_pairs(threshold), "a long, b long").distinct()
     more = _similar(pairs, sets, threshold)
     groups = connected_components(links.unionByName(more))
+    discard(sets, near_hub)
 
     named = summaries.join(groups, "node", "left").select("doc_id", "text_id", "size", F.coalesce("component", "node").alias("component"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

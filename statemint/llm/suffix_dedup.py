@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statemint.llm.fingerprints import BYTE_VALUES, Fingerprints, covered, lowest_positions, mix, ranges, text_slices
-from statemint.session import materialize
+from statemint.session import discard, materialize
 
 SHORT_RUN = 8
 _RUNS = "whole long, anchor long, text_id long, span long, known boolean"
@@ -93,12 +93,17 @@ def _ranked(size: int, anchor: int, pieces: list[int], piece: int):
 
 
 def _judge(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(text_id, span) of the runs that recur as a whole; and those to look into, one of each kind of run whose anchor also heads a run found once."""
+    """Uses up a written table of runs; returns two others.
+
+    (text_id, span) of the runs that recur as a whole; and those to look into, one of each kind of run whose anchor also heads a run found once.
+    """
     kinds = materialize(runs.groupBy("whole").agg(
         F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.min(F.struct("text_id", "span")).alias("one"), F.max("known").alias("known")))
-    again = runs.where("not known").join(kinds.where("n > 1").select("whole"), "whole").select("text_id", "span").distinct()
+    again = materialize(runs.where("not known").join(kinds.where("n > 1").select("whole"), "whole").select("text_id", "span").distinct())
+    discard(runs)
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max(F.expr("n = 1 and not known")).alias("single")).where("kinds > 1 and single")
-    left = kinds.join(mixed.select("anchor"), "anchor").select("one.text_id", "one.span", F.expr("n > 1 or known").alias("known"))
+    left = materialize(kinds.join(mixed.select("anchor"), "anchor").select("one.text_id", "one.span", F.expr("n > 1 or known").alias("known")))
+    discard(kinds)
     return again, left
 
 
@@ -160,5 +165,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
         alive = alive.join(shared, "rank").drop("rank")
     found.append(alive.where("not known").select("text_id", "span").distinct())
     spans = found[0].unionByName(found[1]).unionByName(found[2]).groupBy("text_id").agg(F.collect_list("span").alias("spans"))
-    return (rows.join(materialize(spans), "text_id", "left").select("doc_id", "text", "spans")
+    spans = materialize(spans)
+    discard(some, *found[:2])
+    return (rows.join(spans, "text_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_keep_bytes(size), f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept binary"))
