@@ -68,7 +68,8 @@ def _runs(size: int, anchor: int, width: int):
                 new = np.flatnonzero(new)
                 first, last = at[new], at[np.append(new[1:], len(at)) - 1]
                 text, chosen, part, known = text[new], chosen[new], part[new], known[new]
-                name = marks(chosen, anchor) ^ mix(part.astype(np.uint64))
+                # What all positions of a run have in common: if it is unique, so are they.
+                name = marks(chosen, anchor) if width >= size else marks(chosen - width * part, size - width + 1)
                 place = ((chosen - first) << 32 | (last - first)).astype(np.uint64)
                 whole = mix(marks(first, last - first + size) + mix(place))
                 yield pa.RecordBatch.from_arrays(
