@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statemint.llm.fingerprints import Fingerprints, Words, covered, lowest_positions, text_slices
-from statemint.session import materialize
+from statemint.session import discard, materialize
 
 LAST = (1 << 63) - 1  # documents without an id come after all others
 
@@ -106,12 +106,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     marks = materialize(rows.select("row_id", "text").mapInArrow(_short_windows(short, size), "mark long, row_id long"))
     repeated = (marks.groupBy("mark").agg(F.min("row_id").alias("low"), F.max("row_id").alias("high"))
                 .where("low < high").select("mark"))
-    alive = marks.join(repeated, "mark").groupBy("row_id").agg(F.collect_set("mark").alias("marks"))
+    alive = materialize(marks.join(repeated, "mark").groupBy("row_id").agg(F.collect_set("mark").alias("marks")))
+    discard(marks)
     longer = materialize(rows.select("row_id", "order", "text").join(alive, "row_id").select("row_id", "order", "text", "marks")
                          .mapInArrow(_long_windows(short, size), "mark long, order long, row_id long, start int"))
     first = longer.groupBy("mark").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last").select("mark", "first")
     starts = (longer.join(first, "mark").where("order > first").groupBy("row_id")
               .agg(F.collect_set("start").alias("starts")))
     starts = materialize(starts)
+    discard(alive, longer)
     return (rows.join(starts, "row_id", "left").select("doc_id", "text", "starts")
             .mapInArrow(_keep_words(size), f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, n_removed long, kept_text string"))
