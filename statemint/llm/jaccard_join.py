@@ -117,19 +117,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _close_pairs(threshold: float):
     """Pairs of different components within one hub's block pair whose sketches don't rule similarity out."""
-    def fold(sketches: list[bytes], width: int) -> np.ndarray:
-        rows = []
-        for one in sketches:
-            bits = np.frombuffer(one, np.uint8)
-            while len(bits) > width:
-                bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
-            rows.append(bits)
-        return np.stack(rows).view(np.uint64)
+    def folded(sketches: list[bytes], width: int) -> np.ndarray:
+        """All sketches at one width, as rows of words; narrower ones stay empty."""
+        out = np.zeros((len(sketches), width), np.uint8)
+        for row, one in enumerate(sketches):
+            if len(one) >= width:
+                out[row] = np.bitwise_xor.reduce(np.frombuffer(one, np.uint8).reshape(-1, width), axis=0)
+        return out.view(np.uint64)
 
     def find(table: pa.Table) -> pa.Table:
         side = table["side"].to_numpy()
         node, component, size = (table[x].to_numpy() for x in ("node", "component", "size"))
-        sketch = table["sketch"].to_pylist()
+        sketches = table["sketch"].to_pylist()
+        widths = np.array([len(one) for one in sketches])
+        at_width = {width: folded(sketches, width) for width in set(widths.tolist())}
         a, b = [], []
         order = np.argsort(size, kind="stable")
         right = order[side[order] != 0]
@@ -138,8 +139,8 @@ def _close_pairs(threshold: float):
             near = right[low:high]
             near = near[(component[near] != component[i]) & ((size[near] < size[i]) | (node[near] < node[i]) | (side[i] != side[near]))]
             if len(near):
-                width = min(len(sketch[k]) for k in (int(near[0]), int(i)))
-                apart = np.bitwise_count(fold([sketch[k] for k in near], width) ^ fold([sketch[i]], width)).sum(axis=1)
+                bits = at_width[int(min(widths[near[0]], widths[i]))]
+                apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1)
                 near = near[apart * (1 + threshold) <= (1 - threshold) * (size[near] + size[i]) + 1e-6]
                 a.append(np.full(len(near), node[i]))
                 b.append(node[near])
