@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .text import first_digit_run
 
-DAY_MONTH = r"^([0-9]{1,2})-([0-9]{1,2})$"
+DAY_MONTH = r"^([0-9]{1,2})-([0-9]{1,2})\z"
 SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?![0-9])"
 ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 # Two-digit years below this pivot are read as 20xx, the others as 19xx.

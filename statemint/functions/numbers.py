@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from .text import strip_text
 
 MONEY = "decimal(18,2)"
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{0,2})?$"
-WHOLE_NUMBER = r"^[0-9]+(\.0+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{0,2})?\z"
+WHOLE_NUMBER = r"^[0-9]+(\.0+)?\z"
 
 
 def is_plain_number(c: Column) -> Column:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from ..functions import candidate_cycle_start, parse_due_date, snap_to_cycle_day
 from ..session import materialize as checkpointed
-from ..session import written_bytes
 
 CARD_KEY = ("account_id", "card_key")
 CYCLE_COLUMNS = ("account_id", "file_name", "card_type", "cycle_start", "payment_due_date")
@@ -164,14 +163,14 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
 
     Each order joins its input with an aggregate of itself. With
     `materialize=True` the input of each order is written to the shared
-    checkpoint folder (see `sized_cycles_with_previous`), so the cycle
+    checkpoint folder (see `_written_cycles_with_previous`), so the cycle
     inference runs once instead of once per join side. Without it (lazy SQL
     views) a window over exact copies picks the first copy.
     """
     # Exact copies of a cycle row (a statement loaded twice) are interchangeable;
     # the same copy is taken as first in both orders, as one row order would.
     if materialize:
-        return sized_cycles_with_previous(cycles)[0]
+        return _written_cycles_with_previous(cycles)
     keyed = cycles.withColumn("card_key", F.lower("card_type"))
     copies = Window.partitionBy(*CARD_KEY, *CYCLE_COLUMNS[1:]).orderBy("file_name")
     keyed = keyed.withColumn("_copy", F.row_number().over(copies))
@@ -182,15 +181,12 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
     return keyed.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date")
 
 
-
-def sized_cycles_with_previous(cycles: DataFrame) -> tuple[DataFrame, int]:
-    """`cycles_with_previous` on written intermediates, with a bound on the result's size in bytes.
+def _written_cycles_with_previous(cycles: DataFrame) -> DataFrame:
+    """`cycles_with_previous` on two intermediate tables, which are written when this is called.
 
     Row ids written once with the first intermediate are stable, so they break
     ties between copies inside the grouped minimum: no window runs over a
-    group of copies, however many copies a statement has. The last step joins
-    each row of the second intermediate to exactly one group row and adds one
-    date column, so twice that intermediate's written size bounds the result.
+    group of copies, however many copies a statement has.
     """
     keyed = checkpointed(cycles.withColumn("card_key", F.lower("card_type"))
                          .withColumn("_rid", F.monotonically_increasing_id()))
@@ -200,4 +196,4 @@ def sized_cycles_with_previous(cycles: DataFrame) -> tuple[DataFrame, int]:
                                             unique_order=True))
     result = previous_in_order(middle, CARD_KEY, "payment_due_date", by_due, "prev_payment_due_date",
                                unique_order=True)
-    return result.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date"), 2 * written_bytes(middle)
+    return result.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date")

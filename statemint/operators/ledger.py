@@ -28,8 +28,7 @@ from ..functions import (
     statement_month,
 )
 from ..functions.dates import day_month_parts, resolve_parts_by_cycle
-from ..session import BROADCAST_LIMIT_BYTES
-from .cycles import billing_cycles, sized_cycles_with_previous
+from .cycles import billing_cycles, cycles_with_previous
 
 STATEMENT_KEY = ["account_id", "file_name"]
 LEDGER_COLUMNS = ["account_id", "file_name", "transaction_date", "value_date", "description", "signed_amount"]
@@ -40,15 +39,12 @@ def normalize_day_month(c):
     return month_name_to_number(normalize_separator(c))
 
 
-def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False,
-               size_bound: int | None = None) -> DataFrame:
+def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False) -> DataFrame:
     """Join lines to their statement's cycle rows and resolve both dates.
 
     Day and month are parsed once per line, before the join; each of the four
-    candidate years is then plain integer arithmetic. `size_bound`, a proven
-    upper bound on the cycle table's size in bytes, lets the join broadcast
-    it when the bound is within the broadcast limit; otherwise both sides
-    shuffle on the statement key.
+    candidate years is then plain integer arithmetic. Spark picks the join from
+    measured sizes.
     """
     t_text, v_text = F.col("transaction_date"), F.col("value_date")
     if normalize_dates:
@@ -61,8 +57,6 @@ def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool =
               F.col("prev_payment_due_date")]
     cyc = cycles_prev.select(*STATEMENT_KEY, "cycle_start", "payment_due_date", "prev_cycle_start",
                              "prev_payment_due_date")
-    if size_bound is not None and size_bound <= BROADCAST_LIMIT_BYTES:
-        cyc = F.broadcast(cyc)
     return parsed.join(cyc, STATEMENT_KEY).select(
         "account_id", "file_name",
         resolve_parts_by_cycle(F.col("_t_day"), F.col("_t_month"), *bounds).alias("transaction_date"),
@@ -79,8 +73,8 @@ def all_transactions(txns: DataFrame, summaries: DataFrame, normalize_dates: boo
     fits neither cycle is NULL and its line stays. `normalize_dates=True`
     also reads 'dd/MM' and 'dd-Mon' texts.
     """
-    cycles_prev, bound = sized_cycles_with_previous(billing_cycles(summaries, **cycle_options))
-    return date_lines(txns, cycles_prev, normalize_dates, size_bound=bound)
+    cycles_prev = cycles_with_previous(billing_cycles(summaries, **cycle_options), materialize=True)
+    return date_lines(txns, cycles_prev, normalize_dates)
 
 
 def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transaction_date: bool = False) -> DataFrame:

@@ -105,12 +105,12 @@ def quarantine_bad_statements(store: StatementStore, listing: DataFrame, grid: D
 def statements_to_dated_ledger(store: StatementStore, listing: DataFrame, grid: DataFrame,
                                layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Load new statements, then date the ledger over new and staged statements together."""
-    load_into(store, plan_load(listing, grid, layout, tables=("statement_txns", "statement_summaries")))
+    incremental_statement_load(store, listing, grid, layout)
     return all_transactions(store.read("statement_txns"), store.read("statement_summaries"))
 
 
 def statements_to_monthly_report(store: StatementStore, listing: DataFrame, grid: DataFrame,
                                  layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Load new statements' summaries, then report credit per account and month over all of them."""
-    load_into(store, plan_load(listing, grid, layout, tables=("statement_summaries",)))
+    """Load new statements, then report credit per account and month over all of them."""
+    incremental_statement_load(store, listing, grid, layout)
     return monthly_credit_summary(store.read("statement_summaries"))

@@ -74,20 +74,6 @@ def materialize(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
-# Largest written size of an intermediate that a join may broadcast.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def written_bytes(df) -> int:
-    """Total size of the files a DataFrame reads; exact for a materialized table."""
-    sc = df.sparkSession.sparkContext
-    total = 0
-    for f in df.inputFiles():
-        path = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
-    return total
-
-
 # Settings suggested for large clusters; the library never changes a caller's
 # session, so apply them when building the session.
 CLUSTER_SETTINGS = {

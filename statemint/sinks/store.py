@@ -150,8 +150,8 @@ class StatementStore:
         return self._read_logged(name, LOG_SCHEMAS[name], ids)
 
     def loaded_paths(self) -> DataFrame:
-        """Source paths that committed loads recorded as loaded."""
-        return (self.read_log("load_status").where(F.col("status") == "loaded")
+        """Source paths whose rows the visible loads hold; a rebuild starts the record anew."""
+        return (self.read_log("load_status", [c.load_id for c in self._visible()[0]]).where(F.col("status") == "loaded")
                 .select("source_path").distinct())
 
     # Writing ----------------------------------------------------------------
@@ -182,9 +182,10 @@ def compact_store(store: StatementStore) -> str:
     """Write the store's visible rows as one snapshot load and return its id.
 
     Afterwards reads no longer join against merge keys or union many load
-    folders; the load logs (and so the record of loaded files) are kept.
+    folders; the record of loaded files moves into the new load.
     """
-    return store.write_load({t: store.read(t) for t in STAGED_SCHEMAS}, {}, kind="snapshot")
+    status = store.read_log("load_status", [c.load_id for c in store._visible()[0]]).drop("load_id")
+    return store.write_load({t: store.read(t) for t in STAGED_SCHEMAS}, {"load_status": status}, kind="snapshot")
 
 
 def export_staged(store: StatementStore, out_dir: str) -> None:

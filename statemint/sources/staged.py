@@ -12,46 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import TABLE_SCHEMAS
-from ..session import written_bytes
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one statement table with its fixed schema (columns in schema order).
-
-    A table stored as one small Parquet row group scans as a single task, so
-    every per-row step before the first shuffle would run on one core. With
-    `spread` such an input (up to 1 GiB) is spread over the session's default
-    parallelism by round-robin repartitioning; inputs that already scan as
-    enough partitions, and any larger table, are left as they are.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one statement table as stored, with its fixed schema (columns in schema order)."""
     schema = TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
-    return spread_small_input(df) if spread else df
-
-
-# Largest input that may be spread: the extra shuffle must stay cheap.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def spread_small_input(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Repartition a small DataFrame that scans as fewer partitions than the default parallelism.
-
-    Only inputs of at most `limit_bytes` on disk are spread, so a mid-size
-    table on a very large cluster is never shuffled just to add tasks.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-        if partitions >= target or written_bytes(df) > limit_bytes:
-            return df
-    except Exception:
-        # Sessions without RDD or JVM access (Spark Connect) read the table as it is.
-        return df
-    return df.repartition(target)
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=None) -> None:

@@ -240,3 +240,24 @@ def test_ingest_over_many_batches_loads_each_file_once(spark, sf_tiny, scratch_d
     assert len({c.batch_id for c in StatementStore(spark, root + "/store").commits()}) >= 4
     added = StatementStore(spark, root + "/store").read("statement_txns", with_load_id=True).where("load_id <> ''")
     assert added.count() == expected.agg(F.sum("txn_rows")).first()[0]
+
+
+def test_report_then_incremental_load_holds_every_file_once(spark, sf_tiny, scratch_dir):
+    store = StatementStore(spark, os.path.join(scratch_dir, "s"), sf_tiny)
+    listing, grid = (read_table(spark, sf_tiny, t) for t in ("landing_files", "sheet_rows"))
+    pipelines.statements_to_monthly_report(store, listing, grid)
+    counts = {t: store.read(t).count() for t in ("statement_txns", "statement_summaries", "installment_lines")}
+    assert counts["statement_txns"] > read_table(spark, sf_tiny, "statement_txns").count()
+    pipelines.statements_to_dated_ledger(store, listing, grid)
+    status = pipelines.incremental_statement_load(store, listing, grid)
+    assert status.where("status = 'loaded'").count() == 0
+    assert counts == {t: store.read(t).count() for t in counts}
+
+
+def test_file_left_out_of_a_rebuild_loads_again(spark, sf_tiny, scratch_dir):
+    store = StatementStore(spark, os.path.join(scratch_dir, "s"), sf_tiny)
+    listing, grid = (read_table(spark, sf_tiny, t) for t in ("landing_files", "sheet_rows"))
+    path = pipelines.incremental_statement_load(store, listing, grid).where("status = 'loaded'").first().source_path
+    pipelines.replace_statement_tables(store, listing.where(F.col("source_path") != path), grid)
+    status = pipelines.incremental_statement_load(store, listing, grid).where("status = 'loaded'").collect()
+    assert [r.source_path for r in status] == [path]
