@@ -112,11 +112,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= round(100 * threshold) * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+            .where(100 * both >= round(100 * threshold) * (F.size("of_a") + F.size("of_b") - both)).select(*pairs.columns))
 
 
-def _close_pairs(threshold: float):
-    """Pairs of different components within one hub's block pair whose sketches don't rule similarity out."""
+def _close_pairs(threshold: float, closest_only: bool):
+    """Pairs of different components within one hub's block pair whose sketches don't rule similarity out.
+
+    `closest_only` gives just the closest pair of any two components.
+    """
     def folded(sketches: list[bytes], width: int) -> np.ndarray:
         """All sketches at one width, as rows of words; narrower ones stay empty."""
         out = np.zeros((len(sketches), width), np.uint8)
@@ -131,7 +134,7 @@ def _close_pairs(threshold: float):
         sketches = table["sketch"].to_pylist()
         widths = np.array([len(one) for one in sketches])
         at_width = {width: folded(sketches, width) for width in set(widths.tolist())}
-        a, b = [], []
+        a, b, distance = [], [], []
         order = np.argsort(size, kind="stable")
         right = order[side[order] != 0]
         for i in np.flatnonzero(side != 1):
@@ -141,14 +144,45 @@ def _close_pairs(threshold: float):
             if len(near):
                 bits = at_width[int(min(widths[near[0]], widths[i]))]
                 apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1)
-                near = near[apart * (1 + threshold) <= (1 - threshold) * (size[near] + size[i]) + 1e-6]
-                a.append(np.full(len(near), node[i]))
-                b.append(node[near])
+                both = size[near] + size[i]
+                close = apart * (1 + threshold) <= (1 - threshold) * both + 1e-6
+                a.append(np.full(np.count_nonzero(close), i))
+                b.append(near[close])
+                distance.append((apart / both)[close])
         a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        a, b = np.where(node[a] < node[b], (a, b), (b, a))
+        if closest_only and len(a):
+            low, high = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
+            order = np.lexsort((np.concatenate(distance), high, low))
+            new = np.r_[True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)]
+            a, b = a[order[new]], b[order[new]]
+        return pa.table({"a": node[a], "b": node[b], "group_a": component[a], "group_b": component[b]})
     return find
 
 
+def _grouped(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Adds each row's `component`: its node, renamed by one merge of groups after the other."""
+    rows = rows.withColumn("component", F.col("node"))
+    for merge in merges:
+        merge = merge.select(F.col("node").alias("component"), F.col("component").alias("_merged"))
+        rows = rows.join(merge, "component", "left").withColumn("component", F.coalesce("_merged", "component")).drop("_merged")
+    return rows
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, threshold: float, closest_only: bool) -> DataFrame:
+    """Pairs that may be similar among the members of each hub that still holds several components, compared in blocks."""
+    open_hubs = (members.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+                 .where("x < y").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    placed = (members.join(open_hubs, "hub").join(sets.select("node", F.size("shingles").cast("long").alias("size"), "sketch"), "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    # Each block meets itself and every other block once: side 0 and 1, or 2 for both.
+    met = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "component", "size", "sketch",
+        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"))
+    return met.groupBy("hub", "i", "j").applyInArrow(
+        _close_pairs(threshold, closest_only), "a long, b long, group_a long, group_b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Each document's number of distinct shingles and its group of near duplicates.
 
@@ -163,7 +197,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     Equal sets are handled as one. Sets that share too few of their lowest
     shingles with any other set are left out early. Sets with a chunk in common
     meet at a hub, the first set with that chunk; the closest hubs are checked
-    first, and only sets not yet connected are compared further, in blocks.
+    first. Sets not yet connected are compared further, in blocks: first the
+    closest pair of any two groups, then whatever is still open.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kind = dict(docs.dtypes)["doc_id"]
@@ -186,23 +221,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     discard(chunks)
     best = near_hub.where("node != hub").groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best"))
     links = materialize(_similar(best.select(F.col("node").alias("a"), F.col("best.hub").alias("b")), sets, threshold))
-    groups = connected_components(links)
-
-    members = (near_hub.join(groups, "node", "left").select("node", "hub", F.coalesce("component", "node").alias("component")))
-    open_hubs = (members.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x < y").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    placed = (members.join(open_hubs, "hub").join(sets.select("node", F.size("shingles").cast("long").alias("size"), "sketch"), "node")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    # Each block meets itself and every other block once: side 0 and 1, or 2 for both.
-    met = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "component", "size", "sketch",
-        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"))
-    pairs = met.groupBy("hub", "i", "j").applyInArrow(_close_pairs(threshold), "a long, b long").distinct()
-    more = _similar(pairs, sets, threshold)
-    groups = connected_components(links.unionByName(more))
+    merges = [connected_components(links)]
+    for closest_only in (True, False):
+        members = _grouped(near_hub.select("node", "hub"), merges)
+        pairs = _open_pairs(members, sets, threshold, closest_only)
+        links = materialize(_similar(pairs, sets, threshold).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+        merges.append(connected_components(links))
     discard(sets, near_hub)
 
-    named = summaries.join(groups, "node", "left").select("doc_id", "text_id", "size", F.coalesce("component", "node").alias("component"))
+    named = _grouped(summaries.select("doc_id", "text_id", "size", "node"), merges)
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_id")
