@@ -98,17 +98,21 @@ def _chunk_fill(grid: DataFrame, layout: SheetLayout, chunk_rows: int,
     partial aggregation), so only the fill-down shuffles the full rows.
     """
     names = _fill_names(layout)
-    block = block_rows(grid, layout, chunk_rows, marks)
+    marks = markers(grid, layout) if marks is None else marks
+    # Only the needed cells travel through the join and the fill-down.
+    narrow = grid.select("source_path", "file_name", "row_idx",
+                         *[cell_value(pos, layout).alias(f"_v_{n}") for n, pos in names],
+                         cell_value(layout.transaction.amount, layout).alias("amount_text"))
+    block = block_rows(narrow, layout, chunk_rows, marks)
     in_chunk = Window.partitionBy(*CHUNK_KEY).orderBy("row_idx").rowsBetween(Window.unboundedPreceding,
                                                                               Window.currentRow)
     local = block.select(
         "source_path", "file_name", "row_idx", "_chunk",
-        *[F.last(cell_value(pos, layout), ignorenulls=True).over(in_chunk).alias(f"_l_{n}") for n, pos in names],
-        cell_value(layout.transaction.amount, layout).alias("amount_text"))
-    amount = cell_value(layout.transaction.amount, layout)
+        *[F.last(f"_v_{n}", ignorenulls=True).over(in_chunk).alias(f"_l_{n}") for n, _ in names],
+        "amount_text")
+    amount = F.col("amount_text")
     per_chunk = block.groupBy(*CHUNK_KEY).agg(
-        *[F.max_by(cell_value(pos, layout), F.when(cell_value(pos, layout).isNotNull(), F.col("row_idx")))
-          .alias(f"_e_{n}") for n, pos in names],
+        *[F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col("row_idx"))).alias(f"_e_{n}") for n, _ in names],
         F.count_if(amount.isNotNull()).alias("_amounts"),
         F.count_if(amount.isNotNull() & is_bad_amount(amount)).alias("_bad"))
     return local, per_chunk

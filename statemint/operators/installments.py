@@ -113,18 +113,19 @@ def future_installment_obligations(dated: DataFrame) -> DataFrame:
     n, its month and its monthly total. Installments n+1 .. count fall due one
     per month after that statement month, each for the latest monthly total.
     Returns one row per (account_id, due_month): projected_amount, the sum over
-    plans, and plans, how many plans contribute.
+    plans, and plans, how many plans contribute. Plans that share their merchant,
+    date and count are told apart by their principal and monthly total.
     """
-    plan = ["account_id", F.lower("merchant_name").alias("merchant_key"), "enrollment_date", "total_installments"]
+    plan = ["account_id", F.lower("merchant_name").alias("merchant_key"), "enrollment_date", "total_installments",
+            "principal", "total"]
     latest = (dated.where(F.col("installment_no").isNotNull() & F.col("total_installments").isNotNull())
               .withColumn("_month", statement_month(F.col("file_name")))
               .groupBy(*plan)
-              .agg(F.max_by(F.struct("installment_no", "_month", "total"), F.struct("installment_no", "_month"))
-                   .alias("_last")))
+              .agg(F.max(F.struct("installment_no", "_month")).alias("_last")))
     remaining = F.col("total_installments") - F.col("_last.installment_no")
     due = (latest.where((remaining > 0) & F.col("_last._month").isNotNull())
            .select("account_id", "merchant_key", F.col("_last._month").alias("_month"),
-                   F.col("_last.total").alias("_amount"),
+                   F.col("total").alias("_amount"),
                    F.explode(F.sequence(F.lit(1), remaining)).alias("_ahead")))
     return (due.groupBy("account_id", F.add_months(F.col("_month"), F.col("_ahead")).alias("due_month"))
             .agg(F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("projected_amount"),

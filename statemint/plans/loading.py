@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..layout import DEFAULT_LAYOUT, SheetLayout
 from ..operators import extract
 from ..schemas import INSTALLMENT_LINES, LOAD_STATUS, STATEMENT_SUMMARIES, STATEMENT_TXNS
-from ..session import materialize
+from ..session import discard, materialize
 from ..sinks.store import StatementStore
 from ..sources.landing import is_ignored_name
 
@@ -38,6 +37,11 @@ class LoadPlan:
 
     status: DataFrame
     tables: dict[str, DataFrame]
+    written: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Delete the intermediates behind the plan once its load is written."""
+        discard(*self.written)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -77,15 +81,14 @@ def plan_load(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT
     """Decide every listed file and derive the staged rows of the loaded ones.
 
     The per-file marker rows and decisions are small (one row per file) and
-    feed the checks, the status log and the three table writes: the markers
-    are written once to the checkpoint folder and the decisions persisted (a
-    lost block is recomputed from its lineage).
+    feed the checks, the status log and the three table writes, so both are
+    written once to the checkpoint folder.
 
     `choose`, given the decisions, may return the (source_path, account_id,
     file_name) of the files whose rows to take; by default all loaded files.
     """
     marks = materialize(extract.markers(grid, layout))
-    decided = decide_files(listing, grid, layout, marks).persist(StorageLevel.MEMORY_AND_DISK)
+    decided = materialize(decide_files(listing, grid, layout, marks))
     tags = (decided.where(F.col("status") == "loaded").select("source_path", "account_id", "file_name")
             if choose is None else choose(decided))
 
@@ -98,15 +101,17 @@ def plan_load(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT
         "installment_lines": lambda: tagged(extract.extract_installments(grid, layout), INSTALLMENT_LINES),
     }
     return LoadPlan(status=decided.select(*LOAD_STATUS.fieldNames()),
-                    tables={t: builders[t]() for t in tables})
+                    tables={t: builders[t]() for t in tables}, written=(marks, decided))
 
 
 def load_into(store: StatementStore, plan: LoadPlan, kind: str = "append", batch_id: int | None = None,
               extra_status: DataFrame | None = None) -> str:
     """Write a plan's rows, status and quarantine as one committed load."""
     status = plan.status if extra_status is None else plan.status.unionByName(extra_status)
-    return store.write_load(plan.tables, {"load_status": status, "quarantine": plan.quarantine},
-                            kind=kind, batch_id=batch_id)
+    load_id = store.write_load(plan.tables, {"load_status": status, "quarantine": plan.quarantine},
+                               kind=kind, batch_id=batch_id)
+    plan.release()
+    return load_id
 
 
 def already_loaded_status(listing: DataFrame, loaded_paths: DataFrame) -> DataFrame:

@@ -32,16 +32,19 @@ def load_single_statement(store: StatementStore, listing: DataFrame, grid: DataF
                           layout: SheetLayout = DEFAULT_LAYOUT, raise_on_reject: bool = False) -> DataFrame:
     """Load one listed file. Other files are neither read nor written.
 
-    A rejected or ignored file writes nothing to the staged tables; with
-    `raise_on_reject` the job fails instead of reporting it.
+    A path that isn't listed is an error. A rejected or ignored file gives its
+    status row but writes nothing; with `raise_on_reject` the job fails instead.
     """
     one = listing.where(F.col("source_path") == source_path)
     sheet = grid.where(F.col("source_path") == source_path)
     plan = plan_load(one, sheet, layout)
-    if raise_on_reject:
-        bad = plan.status.where(F.col("status") != "loaded").select("status", "reason").take(1)
-        if bad:
-            raise ValueError(f"{source_path} was not loaded: {bad[0].status} ({bad[0].reason})")
+    decided = plan.status.first()
+    if decided is None:
+        raise ValueError(f"{source_path} is not among the landing files")
+    if decided.status != "loaded":
+        if raise_on_reject:
+            raise ValueError(f"{source_path} was not loaded: {decided.status} ({decided.reason})")
+        return plan.status
     return _status_of(store, load_into(store, plan))
 
 
@@ -74,7 +77,7 @@ def merge_statement_loads(store: StatementStore, listing: DataFrame, grid: DataF
     One winner per key (latest modified_at, then greatest source_path) replaces
     every earlier row of that key in all three tables; other keys keep their
     rows. Running it again replaces the keys with the same rows, so the tables
-    end as after one run.
+    end as after one run. Files that lose are logged as 'superseded'.
     """
     plan = plan_load(listing, grid, layout, choose=lambda decided: merge_winners(decided, listing))
     winners = merge_winners(plan.status, listing)
@@ -88,9 +91,15 @@ def merge_statement_loads(store: StatementStore, listing: DataFrame, grid: DataF
     actions = winners.join(held, same_key, "left").select(
         winners["account_id"], winners["file_name"], "source_path",
         F.when(F.col("_held"), "replaced").otherwise("inserted").alias("action"))
+    won = winners.select("source_path", F.lit(True).alias("_won"))
+    lost = (F.col("status") == "loaded") & F.col("_won").isNull()
+    status = plan.status.join(won, "source_path", "left").select(
+        "source_path", "account_id", F.when(lost, "superseded").otherwise(F.col("status")).alias("status"), "reason",
+        *[F.when(lost, 0).otherwise(F.col(c)).cast("bigint").alias(c) for c in ("txn_rows", "summary_rows", "installment_rows")])
     load_id = store.write_load(plan.tables, {
-        "load_status": plan.status, "quarantine": plan.quarantine,
+        "load_status": status, "quarantine": plan.quarantine,
         "merge_keys": winners.select(*STATEMENT_KEY), "merge_actions": actions}, kind="merge")
+    plan.release()
     return store.read_log("merge_actions", [load_id]).select("account_id", "file_name", "source_path", "action")
 
 
@@ -99,6 +108,7 @@ def quarantine_bad_statements(store: StatementStore, listing: DataFrame, grid: D
     """Write the list of landing files that cannot be loaded, with the reason, and return it."""
     plan = plan_load(listing, grid, layout, tables=())
     load_id = store.write_load({}, {"quarantine": plan.quarantine})
+    plan.release()
     return store.read_log("quarantine", [load_id]).select("source_path", "account_id", "reason")
 
 

@@ -82,10 +82,11 @@ LEDGER_EXPORT_SCHEMA = T.StructType([
 def export_ledger_by_month(spark: SparkSession, txns: DataFrame, summaries: DataFrame, out_root: str) -> DataFrame:
     """Write the dated ledger partitioned by transaction month (NULL dates in a partition of their own).
 
-    Each export is a new committed version, replacing the previous one for
-    readers. Returns rows per written partition, read back from the files.
+    Each export replaces the previous one for all readers of `<out_root>/ledger`.
+    Months are gathered before writing, large ones split, so they hold few
+    files. Returns rows per written partition, read back from the files.
     """
-    dated = ledger.all_transactions(txns, summaries).withColumn("month", F.trunc("transaction_date", "month"))
+    dated = ledger.all_transactions(txns, summaries).withColumn("month", F.trunc("transaction_date", "month")).hint("rebalance", "month")
     write_versions(spark, out_root, {"ledger": dated}, partition_by={"ledger": ["month"]})
     return read_exported_ledger(spark, out_root).groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
 

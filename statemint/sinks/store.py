@@ -150,8 +150,8 @@ class StatementStore:
         return self._read_logged(name, LOG_SCHEMAS[name], ids)
 
     def loaded_paths(self) -> DataFrame:
-        """Source paths whose rows the visible loads hold; a rebuild starts the record anew."""
-        return (self.read_log("load_status", [c.load_id for c in self._visible()[0]]).where(F.col("status") == "loaded")
+        """Source paths that the visible loads settled: their rows are held, or a merge took a later copy's; a rebuild starts the record anew."""
+        return (self.read_log("load_status", [c.load_id for c in self._visible()[0]]).where(F.col("status").isin("loaded", "superseded"))
                 .select("source_path").distinct())
 
     # Writing ----------------------------------------------------------------

@@ -1,9 +1,10 @@
 """Report outputs that replace earlier versions without deleting them.
 
-Each write goes to `<root>/<name>/version=<id>/` and is then committed by a
-one-row file under `<root>/_versions/`. Readers take the latest committed
-version of a table, so a reader never sees a half-written version and a
-failed write leaves the previous version in place.
+Each write goes to a hidden folder below `<root>/<name>/`. Once all tables are
+written, the versions before are hidden and the new ones shown, so any reader
+of `<root>/<name>` finds the latest version alone; a failed write leaves the
+previous one in place. A one-row file under `<root>/_versions/` then commits
+the version. Hidden versions stay on disk until someone removes them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,19 @@ VERSIONS = T.StructType([
 
 
 def version_path(root: str, name: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{name}/version={version}"
+    return f"{root.rstrip('/')}/{name}/{version}"
+
+
+def _show_only(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Hide the table's shown versions behind an underscore, then show the new one."""
+    sc = spark.sparkContext
+    new_path = sc._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(f"{root.rstrip('/')}/{name}")
+    fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    shown = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory() and not s.getPath().getName().startswith("_")]
+    for old, new in [*((v, f"_{v}") for v in shown), (f"_{version}", version)]:
+        if not fs.rename(new_path(folder, old), new_path(folder, new)):
+            raise OSError(f"could not rename {folder}/{old} to {new}")
 
 
 def write_versions(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -36,7 +49,9 @@ def write_versions(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
-        writer.parquet(version_path(root, name, version))
+        writer.parquet(version_path(root, name, f"_{version}"))
+    for name in tables:
+        _show_only(spark, root, name, version)
     now = datetime.datetime.now(datetime.timezone.utc)
     commit = spark.createDataFrame([(name, version, now) for name in tables], VERSIONS).coalesce(1)
     commit.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_versions/version={version}")

@@ -56,6 +56,8 @@ def _decode_batches(decoder: Decoder) -> Callable[[Iterator[pd.DataFrame]], Iter
             for path, name, content in zip(batch["source_path"], batch["file_name"], batch["content"]):
                 try:
                     rows = decoder(bytes(content)) if content is not None and len(content) else []
+                except ImportError:  # a missing reader says nothing about the file
+                    raise
                 except Exception:
                     rows = []
                 for idx, cells in enumerate(rows):

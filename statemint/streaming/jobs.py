@@ -66,15 +66,17 @@ def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str) ->
 
     Each micro-batch of listed files is decided and loaded against the decoded
     sheets through a `StatementStore` commit tagged with the batch id; a
-    replayed batch that already committed is skipped. Returns the per-file
-    status rows of every committed batch.
+    replayed batch that already committed is skipped. Sheets are looked up anew
+    for each batch, so those decoded after the start count. Files add rows of
+    their own only, so the order of arrival doesn't change the tables. Returns
+    the per-file status rows of every committed batch.
     """
     store = StatementStore(spark, f"{root}/store", base_dir=tables_dir)
-    grid = spark.read.schema(TABLE_SCHEMAS["sheet_rows"]).parquet(table_path(tables_dir, "sheet_rows"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed_batches():
             return
+        grid = spark.read.schema(TABLE_SCHEMAS["sheet_rows"]).parquet(table_path(tables_dir, "sheet_rows"))
         files = batch.persist()
         paths = files.select("source_path")
         load_into(store, plan_load(files, grid.join(paths, "source_path", "left_semi")), batch_id=batch_id)

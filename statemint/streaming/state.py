@@ -33,6 +33,7 @@ COMMITS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("buckets", T.ArrayType(T.IntegerType())),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("n_buckets", T.IntegerType()),
 ])
 
 
@@ -41,10 +42,12 @@ def account_bucket(n_buckets: int) -> Column:
 
 
 class BucketedState:
+    """State under one root folder. Its first batch fixes the number of buckets; later runs keep that number."""
+
     def __init__(self, spark: SparkSession, root: str, n_buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.n_buckets = n_buckets
+        self.n_buckets = next((c.n_buckets for c in self.commits() if c.n_buckets), n_buckets)
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -56,7 +59,7 @@ class BucketedState:
         if not self._exists(path):
             return []
         return (self.spark.read.schema(COMMITS).parquet(path)
-                .select("load", "batch_id", "buckets").collect())
+                .select("load", "batch_id", "buckets", "n_buckets").collect())
 
     def _read(self, path: str, schema: T.StructType, loads: list[str]) -> DataFrame:
         full = T.StructType(schema.fields + [T.StructField("load", T.StringType()),
@@ -118,7 +121,7 @@ class BucketedState:
         for t, df in staged.items():
             df.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/raw/{t}/load={load}")
         commit = self.spark.createDataFrame(
-            [(load, batch_id, buckets, datetime.datetime.now(datetime.timezone.utc))], COMMITS).coalesce(1)
+            [(load, batch_id, buckets, datetime.datetime.now(datetime.timezone.utc), n)], COMMITS).coalesce(1)
         commit.write.mode("errorifexists").parquet(f"{self.root}/_commits/load={load}")
         for df in staged.values():
             df.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import norm, sort_key
@@ -151,6 +152,7 @@ def test_export_reads_back_as_the_ledger(spark, sf_small, scratch_dir):
     # A second export replaces the first for readers.
     publish.export_ledger_by_month(spark, txns, summaries, out)
     assert publish.read_exported_ledger(spark, out).count() == expected.count()
+    assert rows(spark.read.parquet(os.path.join(out, "ledger")).drop("month")) == rows(expected)
 
 
 def test_materialized_counts_match_tables(spark, sf_small, scratch_dir):
@@ -173,7 +175,8 @@ def test_streams_survive_a_restart(spark, sf_tiny, scratch_dir):
     root = os.path.join(scratch_dir, "stream")
     first = rows(streams.stream_monthly_credit_summary(spark, sf_tiny, root, n_buckets=4))
     again = rows(streams.stream_monthly_credit_summary(spark, sf_tiny, root, n_buckets=4))
-    assert first == again == rows(jobs.monthly_credit_summary(spark, sf_tiny))
+    other_count = rows(streams.stream_monthly_credit_summary(spark, sf_tiny, root, n_buckets=6))
+    assert first == again == other_count == rows(jobs.monthly_credit_summary(spark, sf_tiny))
     ingest_root = os.path.join(scratch_dir, "ingest")
     once = rows(streams.stream_statement_ingest(spark, sf_tiny, ingest_root))
     assert rows(streams.stream_statement_ingest(spark, sf_tiny, ingest_root)) == once
@@ -261,3 +264,23 @@ def test_file_left_out_of_a_rebuild_loads_again(spark, sf_tiny, scratch_dir):
     pipelines.replace_statement_tables(store, listing.where(F.col("source_path") != path), grid)
     status = pipelines.incremental_statement_load(store, listing, grid).where("status = 'loaded'").collect()
     assert [r.source_path for r in status] == [path]
+
+
+def test_rejected_and_unknown_single_files_write_nothing(spark, sf_tiny, scratch_dir):
+    store = StatementStore(spark, os.path.join(scratch_dir, "s"), sf_tiny)
+    listing, grid = landing(spark, sf_tiny)
+    path = listing.where("file_name like 'Gold%'").first().source_path
+    status = pipelines.load_single_statement(store, listing, grid.where("false"), path).collect()
+    assert [(r.status, r.reason) for r in status] == [("rejected", "undecodable")]
+    with pytest.raises(ValueError):
+        pipelines.load_single_statement(store, listing, grid, "/no/such/file")
+    assert store.commits() == []
+
+
+def test_merge_then_incremental_load_takes_nothing_again(spark, sf_small, scratch_dir):
+    store = StatementStore(spark, os.path.join(scratch_dir, "s"), sf_small)
+    listing, grid = landing(spark, sf_small)
+    pipelines.merge_statement_loads(store, listing, grid)
+    logged = store.read_log("load_status").agg(F.sum("txn_rows")).first()[0]
+    assert logged == store.read("statement_txns", with_load_id=True).where("load_id <> ''").count()
+    assert pipelines.incremental_statement_load(store, listing, grid).where("status = 'loaded'").count() == 0
