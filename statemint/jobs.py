@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cycles, extract, installments, ledger, quality, reports
-from .plans import pipelines, publish
+from .operators import cycles, extract, installments, ledger, payments, quality, reports
+from .plans import pipelines, publish, repair
 from .sinks.store import StatementStore, default_store_root
 from .sources.landing import base_name_collisions as _base_name_collisions
 from .sources.landing import list_statement_files as _list_statement_files
@@ -215,6 +215,17 @@ def payment_due_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_due_schedule(_summaries(spark, tables_dir))
 
 
+def recurring_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants that charged an account at least three months in a row."""
+    return payments.recurring_charges(ledger.all_transactions(_txns(spark, tables_dir), _summaries(spark, tables_dir)))
+
+
+def statement_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was paid of each statement's amount due by its due date, and what was missing."""
+    summaries = _summaries(spark, tables_dir)
+    return payments.statement_payment_status(ledger.all_transactions(_txns(spark, tables_dir), summaries), summaries)
+
+
 # Data quality ---------------------------------------------------------------
 
 def duplicate_statement_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,6 +299,11 @@ def amount_sign_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.amount_sign_anomalies(_sheets(spark, tables_dir))
 
 
+def statement_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each sheet's opening balance and lines add up to its closing balance."""
+    return payments.statement_balance_check(_sheets(spark, tables_dir))
+
+
 # Landing area ---------------------------------------------------------------
 
 def list_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,6 +381,22 @@ def statements_to_monthly_report(spark: SparkSession, tables_dir: str, store_roo
                                                   *_landing(spark, tables_dir))
 
 
+def decode_statement_files(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Sheet rows of the exported statement files; files that can't be decoded are listed in the store's quarantine."""
+    return pipelines.decode_statement_files(_store(spark, tables_dir, "decode", store_root, base=False),
+                                            read_table(spark, tables_dir, "sheet_exports"))
+
+
+def repair_repeated_loads(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Take out the extra copies of statements that were loaded more than once."""
+    return repair.repair_repeated_loads(_store(spark, tables_dir, "repair", store_root))
+
+
+def cycle_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged statements whose billing cycles change once the landing files are loaded."""
+    return repair.cycle_changes_after_load(_summaries(spark, tables_dir), *_landing(spark, tables_dir))
+
+
 # Publishing -----------------------------------------------------------------
 
 def register_statement_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -571,3 +571,61 @@ FROM ({ALL_TRANSACTIONS}) GROUP BY 1"""
 
 REGISTER_STATEMENT_VIEWS = """
 SELECT view_name FROM (VALUES ('billing_cycles'), ('all_transactions'), ('all_installments')) AS t(view_name)"""
+
+RECURRING_CHARGES = f"""
+WITH monthly AS (
+  SELECT account_id, {_merchant('description')} AS merchant_key,
+         CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(-signed_amount) AS charged
+  FROM ({ALL_TRANSACTIONS})
+  WHERE transaction_date IS NOT NULL AND signed_amount < 0 AND {_merchant('description')} IS NOT NULL
+  GROUP BY ALL),
+flagged AS (
+  SELECT *, CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH THEN 0 ELSE 1 END AS opens
+  FROM monthly WINDOW w AS (PARTITION BY account_id, merchant_key ORDER BY month)),
+runs AS (SELECT *, sum(opens) OVER (PARTITION BY account_id, merchant_key ORDER BY month) AS run FROM flagged)
+SELECT account_id, merchant_key, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS INTEGER) AS months,
+       CAST(sum(charged) AS DECIMAL(38,2)) AS total_charged
+FROM runs GROUP BY account_id, merchant_key, run HAVING count(*) >= 3"""
+
+STATEMENT_PAYMENT_STATUS = f"""
+WITH bills AS (
+  SELECT DISTINCT account_id, file_name, {_due('payment_due_date')} AS payment_due_date, total_amount_due FROM statement_summaries),
+payments AS (
+  SELECT DISTINCT account_id, file_name, transaction_date, description, signed_amount
+  FROM ({ALL_TRANSACTIONS}) WHERE signed_amount > 0),
+sums AS (
+  SELECT b.*, CAST(coalesce(sum(p.signed_amount), 0) AS DECIMAL(38,2)) AS paid_amount
+  FROM bills b LEFT JOIN payments p ON p.account_id = b.account_id
+    AND regexp_replace(p.file_name, '[0-9]+', '') = regexp_replace(b.file_name, '[0-9]+', '')
+    AND p.transaction_date BETWEEN b.payment_due_date - 24 AND b.payment_due_date
+  WHERE b.payment_due_date IS NOT NULL AND b.total_amount_due IS NOT NULL
+  GROUP BY ALL)
+SELECT *, CAST(greatest(total_amount_due - paid_amount, 0) AS DECIMAL(38,2)) AS missing_amount FROM sums"""
+
+STATEMENT_BALANCE_CHECK = "WITH " + _MARKED + f""",
+ends AS (
+  SELECT source_path, row_idx = open_row AS opens, {_strip(_val(33))} AS stripped
+  FROM marked2 WHERE close_row IS NOT NULL AND row_idx IN (open_row, close_row)),
+balances AS (
+  SELECT source_path, opens, CASE WHEN regexp_matches(split_part(stripped, ' ', 1), '{_PLAIN}') THEN
+    CAST(CASE WHEN contains(stripped, ' ') THEN 1 ELSE -1 END * TRY_CAST(split_part(stripped, ' ', 1) AS DECIMAL(18,2)) AS DECIMAL(18,2)) END AS balance
+  FROM ends),
+files AS (
+  SELECT source_path, max(balance) FILTER (WHERE opens) AS opening_balance, max(balance) FILTER (WHERE NOT opens) AS closing_balance
+  FROM balances WHERE source_path NOT IN (SELECT source_path FROM checked WHERE file_bad = 1) GROUP BY source_path),
+sums AS (SELECT source_path, sum(signed_amount) AS total FROM signed GROUP BY source_path)
+SELECT source_path, opening_balance, closing_balance, CAST(coalesce(total, 0) AS DECIMAL(38,2)) AS line_total,
+       CAST(closing_balance - opening_balance - coalesce(total, 0) AS DECIMAL(38,2)) AS difference
+FROM files LEFT JOIN sums USING (source_path)"""
+
+CYCLE_CHANGES_AFTER_LOAD = f"""
+WITH old AS (
+  SELECT account_id, file_name, list(DISTINCT cycle_start ORDER BY cycle_start) FILTER (WHERE cycle_start IS NOT NULL) AS starts
+  FROM ({BILLING_CYCLES}) GROUP BY ALL),
+new AS (
+  SELECT account_id, file_name, list(DISTINCT cycle_start ORDER BY cycle_start) FILTER (WHERE cycle_start IS NOT NULL) AS starts
+  FROM ({_cycles_select(source=_COMBINED_SUMMARIES)}) GROUP BY ALL)
+SELECT s.account_id, s.file_name, coalesce(old.starts, []) AS old_cycle_starts, coalesce(new.starts, []) AS new_cycle_starts
+FROM (SELECT DISTINCT account_id, file_name FROM statement_summaries) s
+LEFT JOIN old USING (account_id, file_name) LEFT JOIN new USING (account_id, file_name)
+WHERE coalesce(old.starts, []) <> coalesce(new.starts, [])"""

@@ -14,6 +14,7 @@ from ..operators.ledger import all_transactions
 from ..operators.reports import monthly_credit_summary
 from ..schemas import LOAD_STATUS
 from ..sinks.store import STATEMENT_KEY, StatementStore
+from ..sources.exports import decode_exports, undecodable_exports
 from .loading import STAGED_TABLES, already_loaded_status, load_into, merge_winners, plan_load
 
 
@@ -112,6 +113,13 @@ def quarantine_bad_statements(store: StatementStore, listing: DataFrame, grid: D
     return store.read_log("quarantine", [load_id]).select("source_path", "account_id", "reason")
 
 
+def decode_statement_files(store: StatementStore, exports: DataFrame) -> DataFrame:
+    """List the exports that can't be decoded in the store's quarantine, and return the sheet rows of all others."""
+    broken = undecodable_exports(exports).withColumn("account_id", F.lit(None).cast("long"))
+    store.write_load({}, {"quarantine": broken})
+    return decode_exports(exports)
+
+
 def statements_to_dated_ledger(store: StatementStore, listing: DataFrame, grid: DataFrame,
                                layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Load new statements, then date the ledger over new and staged statements together."""

@@ -30,6 +30,12 @@ SHEET_ROWS = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
+SHEET_EXPORTS = T.StructType([
+    T.StructField("source_path", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("body", T.BinaryType()),
+])
+
 STATEMENT_TXNS = T.StructType([
     T.StructField("account_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -81,5 +87,6 @@ STAGED_SCHEMAS = {
 TABLE_SCHEMAS = {
     "landing_files": LANDING_FILES,
     "sheet_rows": SHEET_ROWS,
+    "sheet_exports": SHEET_EXPORTS,
     **STAGED_SCHEMAS,
 }

@@ -26,6 +26,7 @@ CHECKED = [
     "load_statement_directory", "replace_statement_tables", "incremental_statement_load", "quarantine_bad_statements",
     "stream_landing_catalog", "stream_statement_ingest", "stream_monthly_credit_summary", "stream_dated_ledger",
     "statements_to_dated_ledger", "statements_to_monthly_report", "load_single_statement", "merge_statement_loads", "materialize_report_tables", "export_ledger_by_month", "register_statement_views",
+    "recurring_charges", "statement_payment_status", "statement_balance_check", "cycle_changes_after_load",
 ]
 
 
