@@ -404,6 +404,11 @@ def register_statement_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.register_statement_views(spark, tables_dir)
 
 
+def publish_dashboard_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staged tables and report views under names that outlive the session."""
+    return publish.publish_dashboard_catalog(spark, tables_dir)
+
+
 def materialize_report_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the dated ledger, dated installments and monthly report as dashboard tables."""
     return publish.materialize_report_tables(spark, _txns(spark, tables_dir), _summaries(spark, tables_dir),

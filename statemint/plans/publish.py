@@ -6,35 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import cycles, installments, ledger, reports
+from ..operators import installments, ledger, reports
 from ..schemas import STAGED_SCHEMAS
 from ..sinks.versioned import read_latest, version_path, write_versions
 from ..sources.staged import table_path
+from . import view_sql
 
 VIEW_NAMES = ("billing_cycles", "all_transactions", "all_installments")
 
 
+def _staged(tables_dir: str, name: str) -> str:
+    """A staged table as a FROM item that lists the folder's files anew in each query."""
+    return f"parquet.`{table_path(tables_dir, name)}`"
+
+
 def register_statement_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the staged tables and the cycle, ledger and installment views to SQL.
+    """Publish the staged tables and the cycle, ledger and installment views to this session's SQL.
 
-    The staged tables are registered as SQL views over their Parquet folders,
-    so each query lists and reads the current files. `billing_cycles` is
-    built on the summaries view; `all_transactions` and `all_installments`
-    build on `billing_cycles`. Returns one row per registered derived view.
+    All are kept as SQL text over the Parquet folders, so each query reads the
+    rows staged by then. Returns one row per registered derived view.
     """
     for name, schema in STAGED_SCHEMAS.items():
         cols = ", ".join(f"`{c}`" for c in schema.fieldNames())
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {cols} FROM parquet.`{table_path(tables_dir, name)}`")
-    cycles.billing_cycles(spark.table("statement_summaries")).createOrReplaceTempView("billing_cycles")
-    cycles_prev = cycles.cycles_with_previous(spark.table("billing_cycles"))
-    ledger.date_lines(spark.table("statement_txns"), cycles_prev).createOrReplaceTempView("all_transactions")
-    lines = spark.table("installment_lines")
-    anchors = installments.installment_anchors_from_cycles(lines, cycles_prev)
-    installments.dated_installments(lines, anchors).createOrReplaceTempView("all_installments")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {cols} FROM {_staged(tables_dir, name)}")
+    texts = {
+        "billing_cycles": view_sql.billing_cycles("statement_summaries"),
+        "all_transactions": view_sql.all_transactions("statement_txns", "statement_summaries"),
+        "all_installments": view_sql.all_installments("installment_lines", "statement_summaries"),
+    }
+    for name, text in texts.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {text}")
     return (spark.sql("SHOW VIEWS").where(F.col("isTemporary") & F.col("viewName").isin(*VIEW_NAMES))
             .select(F.col("viewName").alias("view_name")))
 
 
+def publish_dashboard_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staged tables and four report views in the current database, for later sessions and dashboards.
+
+    The tables are external: they point at the staged Parquet folders, and
+    publishing again replaces the names without touching a row. A name that
+    already holds a table managed by the catalog is an error, since dropping it
+    would delete its rows. The views read the folders themselves, so rows staged
+    later show up. Returns each name with its kind and number of rows.
+    """
+    database = f"`{spark.catalog.currentDatabase()}`"
+    kinds = {row.name: row.tableType for row in spark.catalog.listTables() if not row.isTemporary}
+    txns, summaries, lines = (_staged(tables_dir, name) for name in STAGED_SCHEMAS)
+    views = {
+        "billing_cycles": view_sql.billing_cycles(summaries),
+        "all_transactions": view_sql.all_transactions(txns, summaries),
+        "all_installments": view_sql.all_installments(lines, summaries),
+        "monthly_credit_summary": view_sql.monthly_credit_summary(summaries),
+    }
+    names = [*STAGED_SCHEMAS, *views]
+    managed = [name for name in names if kinds.get(name) == "MANAGED"]
+    if managed:
+        raise ValueError(f"{', '.join(managed)} in {database} would lose rows; publish into another database")
+    for name in names:
+        if name in kinds:
+            spark.sql(f"DROP {'VIEW' if kinds[name] == 'VIEW' else 'TABLE'} {database}.{name}")
+    for name, schema in STAGED_SCHEMAS.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet LOCATION '{table_path(tables_dir, name)}'")
+    for name, text in views.items():
+        spark.sql(f"CREATE VIEW {database}.{name} AS {text}")
+    counts = [f"SELECT '{name}' AS name, '{'view' if name in views else 'table'}' AS kind, count(*) AS row_count FROM {database}.{name}"
+              for name in names]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def report_tables(txns: DataFrame, summaries: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     """The dashboard tables: dated ledger, dated installments and monthly credit report."""
     return {
