@@ -25,6 +25,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=None) -> None:
-    """Register statement tables of a folder as temporary views under their own names."""
-    for name in names or TABLE_SCHEMAS:
+    """Register statement tables of a folder as temporary views under their own names (by default all but the exported sheets)."""
+    for name in names or [name for name in TABLE_SCHEMAS if name != "sheet_exports"]:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
