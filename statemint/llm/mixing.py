@@ -73,21 +73,8 @@ def _taken_before(place: Column) -> Column:
     return (block * F.col("rounds") + more(block)) * F.col("block_words") + (place - block * F.col("block_words")) * times
 
 
-def mix_sources(docs: DataFrame, max_repeats: int = 3, block_words: int = 32, seed: int = 0, weigh=cycling_weights) -> DataFrame:
-    """How many words of each document a mix of all sources takes, repeats counted.
-
-    `weigh` adds a positive `weight` to a table of sources. Each source's target
-    is its weighted share of all words, at most `max_repeats` times its size.
-    Documents stand in a seeded order, cut into shards and equal blocks of words;
-    the highest quotients give each shard its whole number of blocks. A shard
-    takes all its blocks equally often, and evenly spaced ones once more, so no
-    document is taken more than `max_repeats` times.
-
-    Returns doc_id, text_id (a hash that tells rows with one doc_id apart), size,
-    source_size, target and taken, one row for each input row. Null and empty
-    texts have size 0 and nothing taken; null is a source of its own. The same
-    rows and seed give the same mix. Other columns are ignored.
-    """
+def _placed(docs: DataFrame, max_repeats: int = 3, block_words: int = 32, seed: int = 0, weigh=cycling_weights) -> DataFrame:
+    """Each document's size and the `end` of its words in its shard's seeded order, with the shard's `words` and plan of blocks."""
     text_id = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     sizes = materialize(docs.select("doc_id", text_id.alias("text_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
                         .withColumn("place", F.xxhash64(F.lit(seed), "text_id")))
@@ -103,24 +90,49 @@ def mix_sources(docs: DataFrame, max_repeats: int = 3, block_words: int = 32, se
     seats = F.round(F.sum("share").over(Window.partitionBy()) / block_words)
     quotas = sainte_lague(cells, seats, "share", *keys).withColumn("quota", F.least("quota", F.col("blocks") * max_repeats))
     plan = materialize(quotas.select(
-        F.col("source").alias("of"), F.col("shard").alias("part"), "blocks", F.floor(F.col("quota") / F.col("blocks")).alias("rounds"),
+        F.col("source").alias("of"), F.col("shard").alias("part"), "words", "blocks", F.floor(F.col("quota") / F.col("blocks")).alias("rounds"),
         F.pmod("quota", "blocks").alias("extra"), F.pmod(F.xxhash64(F.lit(seed), *keys), F.col("blocks")).alias("offset"),
         F.lit(block_words).cast("long").alias("block_words")))
     end = F.sum("size").over(Window.partitionBy(*keys).orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = spread.withColumn("end", end)
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left")
-            .select("doc_id", "text_id", "size", "source_size", "target",
-                    F.coalesce(_taken_before(F.col("end")) - _taken_before(F.col("end") - F.col("size")), F.lit(0)).cast("long").alias("taken")))
+    return placed.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left")
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted.
+
+    Options are `max_repeats` (3), `block_words` (32), `seed` (0) and `weigh`,
+    which adds a positive `weight` to a table of sources. Each source's target
+    is its weighted share of all words, at most `max_repeats` times its size.
+    Documents stand in a seeded order, cut into shards and equal blocks of words;
+    the highest quotients give each shard its whole number of blocks. A shard
+    takes all its blocks equally often, and evenly spaced ones once more, so no
+    document is taken more than `max_repeats` times.
+
+    Returns doc_id, text_id (a hash that tells rows with one doc_id apart), size,
+    source_size, target and taken, one row for each input row. Null and empty
+    texts have size 0 and nothing taken; null is a source of its own. The same
+    rows and seed give the same mix. Other columns are ignored.
+    """
+    return _placed(docs, **options).select(
+        "doc_id", "text_id", "size", "source_size", "target",
+        F.coalesce(_taken_before(F.col("end")) - _taken_before(F.col("end") - F.col("size")), F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each whole document as often as the mix takes it, to the nearest whole number.
+    """The documents of the mix, whole: each shard gives the words that `mix_sources` takes of it, and at most one document more.
 
-    Keeps all columns. A document without words is kept once.
+    A shard gives all its documents equally often, and then the first ones of its
+    seeded order once more until its words are reached. Rows of one source with
+    the same doc_id and text are given equally often. Keeps all columns. A
+    document without words is kept once.
     """
-    text_id = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    takes = mix_sources(docs, **options).select(F.col("text_id").alias("_id"), copies.alias("_copies")).distinct()
-    takes = takes.groupBy("_id").agg(F.max("_copies").alias("_copies"))
-    return (docs.withColumn("_row", text_id).join(takes.where("_copies > 0"), F.col("_row") == F.col("_id"))
+    quota = _taken_before(F.col("words"))
+    rounds = F.floor(quota / F.col("words"))
+    more = F.col("end") - F.col("size") < quota - rounds * F.col("words")
+    copies = F.when(F.col("size") > 0, rounds + more.cast("int")).otherwise(1).cast("int")
+    takes = _placed(docs, **options).select(F.xxhash64("text_id", "source").alias("_id"), copies.alias("_copies"))
+    takes = takes.groupBy("_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0")
+    row = F.xxhash64(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))), F.col("source").cast("string"))
+    return (docs.withColumn("_row", row).join(takes, F.col("_row") == F.col("_id"))
             .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*(docs[c] for c in docs.columns)))
