@@ -138,12 +138,17 @@ def _close_pairs(threshold: float, closest_only: bool):
         order = np.argsort(size, kind="stable")
         right = order[side[order] != 0]
         for i in np.flatnonzero(side != 1):
-            low, high = np.searchsorted(size[right], (math.ceil(threshold * size[i]), size[i] + 1))
+            # Within one block the larger set looks for the smaller; sets of another block are met only here, so larger ones count too.
+            most = size[i] if side[i] == 2 else math.floor(size[i] / threshold + 1e-9)
+            low, high = np.searchsorted(size[right], (math.ceil(threshold * size[i] - 1e-9), most + 1))
             near = right[low:high]
             near = near[(component[near] != component[i]) & ((size[near] < size[i]) | (node[near] < node[i]) | (side[i] != side[near]))]
             if len(near):
-                bits = at_width[int(min(widths[near[0]], widths[i]))]
-                apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1)
+                shared = np.minimum(widths[near], widths[i])
+                apart = np.zeros(len(near), np.int64)
+                for width in np.unique(shared).tolist():
+                    bits, some = at_width[width], shared == width
+                    apart[some] = np.bitwise_count(bits[near[some]] ^ bits[i]).sum(axis=1)
                 both = size[near] + size[i]
                 close = apart * (1 + threshold) <= (1 - threshold) * both + 1e-6
                 a.append(np.full(np.count_nonzero(close), i))
