@@ -25,9 +25,10 @@ class Rule(NamedTuple):
 
 # Full wording of a grant or condition: strong evidence.
 WORDING = [
+    ("mit-0", "without restriction", r"permission is hereby granted free of charge to any person obtaining a copy .{0,120}?"
+     r"deal in the software without restriction .{0,250}? to do so the software is provided"),
     ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "sublicense", r"to use copy modify merge publish distribute sublicense and or sell copies"),
-    ("mit-0", "without restriction", r"deal in the software without restriction including without limitation .{0,120}? so$"),
     ("bsd-3-clause", "endorse", r"neither the name of .{1,80}? nor the names of its contributors may be used to endorse"),
     ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
@@ -39,7 +40,7 @@ WORDING = [
     ("agpl", "affero", r"under the terms of the gnu affero general public license"),
     ("mpl-2.0", "mozilla public", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "public domain", r"this is free and unencumbered software released into the public domain"),
-    ("cc0-1.0", "public domain", r"waived all copyright and related or neighboring rights"),
+    ("cc0-1.0", "neighboring rights", r"waived all copyright and related or neighboring rights"),
     ("bsl-1.0", "boost", r"boost software license version 1 0"),
     ("wtfpl", "what the", r"do what the \w+ you want to public license"),
     ("proprietary", "all rights", r"all rights reserved"),
@@ -71,13 +72,19 @@ NAMED = [
     ("ecl", "educational community license", ("1 0", "2 0")),
     ("ms-pl", "microsoft public license", ()),
     ("ms-rl", "microsoft reciprocal license", ()),
+    ("mit-0", "mit no attribution", ()),
     ("mit", "mit license", ()),
     ("isc", "isc license", ()),
     ("zlib", "zlib license", ()),
-    ("bsd", "bsd license", ()),
     ("bsd-2-clause", "2 clause bsd license", ()),
+    ("bsd-2-clause", "bsd 2 clause license", ()),
     ("bsd-3-clause", "3 clause bsd license", ()),
+    ("bsd-3-clause", "bsd 3 clause license", ()),
+    ("0bsd", "zero clause bsd license", ()),
+    ("bsd", "bsd license", ()),
     ("unlicense", "the unlicense", ()),
+    ("wtfpl", "wtfpl", ()),
+    ("cc0", "cc0", ("1 0",)),
 ]
 
 CREATIVE_COMMONS = {"by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv\\w*", "by-nc": "attribution non ?commercial",
@@ -89,12 +96,16 @@ def signature_rules() -> list[Rule]:
     """All rules, in order: wordings, then names with a version, short forms, and bare names."""
     rules = [Rule(label, keyword, pattern, 3, 1.0) for label, keyword, pattern in WORDING]
     for stem, name, versions in NAMED:
+        short = stem.replace("-", " ")
+        cited = rf"(?:license|licensed under|spdx license identifier) (?:the )?{short}"
         for version in versions:
             number = version if " " in version else f"{version}(?: 0)?"
             label = f"{stem}-{version.replace(' ', '.')}"
             rules.append(Rule(label, name, rf"{name} (?:version |v )?{number}", 2, 0.9))
             rules.append(Rule(label, name, rf"version {number} of the {name}", 2, 0.9))
-            rules.append(Rule(label, f"{stem} ", rf"(?:license|licensed under|spdx license identifier) (?:the )?{stem} v?{number}", 2, 0.8))
+            rules.append(Rule(label, f" {short}", rf"{cited} ?v?{number}", 2, 0.8))
+        if not versions:
+            rules.append(Rule(stem, f" {short}", cited, 2, 0.8))
         rules.append(Rule(stem, name, name, 1, 0.7))
     for short, name in CREATIVE_COMMONS.items():
         for version in CREATIVE_COMMONS_VERSIONS:
