@@ -1,7 +1,7 @@
 """Quality rules for documents: repetition and length, and n-gram perplexity within bands of each language.
 
 The language model is a modified Kneser-Ney model of four-letter stretches. Spark
-counts them over all texts. Letters fall into 64 classes, so there are at most
+counts them over all texts, copies once. Letters fall into 64 classes, so there are at most
 2**24 stretches whatever the size of the corpus, and the finished model, two
 sorted arrays of codes and log probabilities, is small enough to hand to every task.
 """
@@ -40,6 +40,8 @@ MOST_REPEATED_PERCENT = 30
 # they get a margin of SHORT_MARGIN / sqrt(letters) more.
 DEVIATIONS = 5.0
 SHORT_MARGIN = 2.0
+# Ordinary prose of one language spreads this far; near copies of one text spread less and would narrow the band.
+LEAST_DEVIATION = 0.02
 
 
 def _stretches(data: np.ndarray) -> np.ndarray:
@@ -120,6 +122,24 @@ def _copies(marks: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return again, before
 
 
+def _lowest_windows(words: Words, windows: np.ndarray, text_hash: pa.Array) -> np.ndarray:
+    """A mark that copies and most near copies of a text share: its lowest window of words, or its hash if it has none."""
+    at = np.arange(len(windows))
+    text = words.text_of_word()[: len(windows)]
+    at = at[words.first[1:][text] - at >= REPEAT_WINDOW]
+    low = np.full(len(words.count), np.iinfo(np.uint64).max)
+    np.minimum.at(low, text[at], windows[at])
+    return np.where(words.count >= REPEAT_WINDOW, low.view(np.int64), text_hash.to_numpy())
+
+
+def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch["text"]):
+            words = Words(data, offsets)
+            marks = _lowest_windows(words, Fingerprints(words.fingerprints()).every(REPEAT_WINDOW), batch["text_hash"].slice(row, end - row))
+            yield pa.RecordBatch.from_arrays([batch["text_id"].slice(row, end - row), pa.array(marks)], ["text_id", "mark"])
+
+
 def _measure(model):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, logs = model.value
@@ -160,8 +180,9 @@ def _measure(model):
                            np.bincount(of[before], minlength=end - row), _by_text(np.cumsum(edges[:-1]) > 0, words.first)]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[x].slice(row, end - row) for x in ("doc_id", "text_id", "lang")),
-                     *(pa.array(np.asarray(x, np.int64)) for x in columns), pa.array(fit, mask=n == 0)],
-                    ["doc_id", "text_id", "lang", *COUNTS, "log_perplexity"])
+                     *(pa.array(np.asarray(x, np.int64)) for x in columns), pa.array(fit, mask=n == 0),
+                     pa.array(_lowest_windows(words, windows, batch["text_hash"].slice(row, end - row)))],
+                    ["doc_id", "text_id", "lang", *COUNTS, "log_perplexity", "mark"])
     return measure
 
 
@@ -173,24 +194,27 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     base_failed and kept. A document fails the base rules with fewer than 20 words
     or with over 30% of its words in repeated 8-word windows. Others are kept
     while their log perplexity lies in their language's band: five typical
-    deviations around the median, and a margin for short texts. A null or empty text has no words and fails;
+    deviations around the median, and a margin for short texts. Copies and near copies count as one text there. A null or empty text has no words and fails;
     null is a language of its own. Other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train_model(docs))
     kind = dict(docs.dtypes)["doc_id"]
     text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_id"), F.xxhash64(text).alias("text_hash"),
+                       F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"))
+    # One text of each group of copies speaks for all, in the model and in the bands.
+    firsts = rows.select("text_id", "text_hash", "text").mapInArrow(_mark_texts, "text_id long, mark long").groupBy("mark").agg(F.min("text_id").alias("text_id"))
+    model = docs.sparkSession.sparkContext.broadcast(train_model(rows.select("text_id", "text").join(firsts, "text_id", "left_semi").dropDuplicates(["text_id"])))
     measured = materialize(
-        docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"))
-        .mapInArrow(_measure(model), f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, log_perplexity double")
+        rows.mapInArrow(_measure(model), f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, log_perplexity double, mark long")
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
-    good = measured.where("not base_failed")
+    good = measured.where("not base_failed").groupBy("lang", "mark").agg(F.min_by("log_perplexity", "text_id").alias("log_perplexity"))
     middle = good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, F.lit(10000)).alias("median"))
     width = (good.join(middle, "lang").groupBy("lang", "median")
              .agg((1.4826 * F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("median")), 0.5, F.lit(10000))).alias("deviation")))
-    bands = width.select("lang", "median", (F.col("deviation") * DEVIATIONS).alias("width"))
+    bands = width.select("lang", "median", (F.greatest("deviation", F.lit(LEAST_DEVIATION)) * DEVIATIONS).alias("width"))
     margin = SHORT_MARGIN / F.sqrt(F.greatest("word_chars", F.lit(1)))
     fits = F.coalesce(F.abs(F.col("log_perplexity") - F.col("median")) <= F.col("width") + margin, F.lit(True))
-    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits).drop("median", "width")
+    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits).drop("median", "width", "mark")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
