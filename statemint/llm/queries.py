@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statemint.llm.importance import importance_resample
 from statemint.llm.jaccard_join import near_duplicate_groups
 from statemint.llm.licenses import scan_licenses
 from statemint.llm.mixing import mix_sources
 from statemint.llm.packing import pack_sequences
 from statemint.llm.pii import personal_data
 from statemint.llm.quality import judge_quality
+from statemint.llm.secrets import PATTERNS, find_secrets
 from statemint.llm.sharding import shuffled_shards
 from statemint.llm.suffix_dedup import remove_repeated_strings
+from statemint.llm.vector_codes import compress_vectors
 from statemint.llm.vector_search import scaled, top_inner_products
 from statemint.llm.window_dedup import remove_repeated_passages
+from statemint.session import materialize
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +100,34 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _documents(spark, tables_dir).select("doc_id", personal_data().alias("spans")).select(
         "doc_id", *map(count, plain),
         F.sha2(written(F.filter(spans, lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"), written(spans).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of secrets in each document, and a digest of those found by their shape alone."""
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(_documents(spark, tables_dir)).select(
+        "doc_id", *map(count, PATTERNS),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding, in 1024ths, as four bytes: the nearest of 256 entries for each quarter, with the squared error."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    codes, codebooks = compress_vectors(vectors, scaled("embedding"), keep=("label",))
+    codes = materialize(codes)
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of a tenth of the documents whose words are most like those of the benchmark texts."""
+    return importance_resample(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words")
