@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cycles, extract, installments, ledger, payments, quality, reports
+from .operators import cycles, extract, installments, ledger, merchants, payments, quality, reports
 from .plans import pipelines, publish, repair
 from .sinks.store import StatementStore, default_store_root
 from .sources.landing import base_name_collisions as _base_name_collisions
@@ -145,6 +145,11 @@ def future_installment_obligations(spark: SparkSession, tables_dir: str) -> Data
         installments.all_installments(_lines(spark, tables_dir), _summaries(spark, tables_dir)))
 
 
+def peak_open_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most installment plans that each account had open at once."""
+    return installments.peak_open_installments(installment_plan_status(spark, tables_dir))
+
+
 # Reports --------------------------------------------------------------------
 
 def monthly_credit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +225,37 @@ def recurring_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.recurring_charges(ledger.all_transactions(_txns(spark, tables_dir), _summaries(spark, tables_dir)))
 
 
+def spend_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend by account, product and month with every subtotal."""
+    return reports.spend_rollup(all_transactions(spark, tables_dir))
+
+
+def rolling_90_day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's highest spend within 90 days in a row."""
+    return reports.rolling_spend_peak(all_transactions(spark, tables_dir))
+
+
+def refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credits beside the earlier charges that they give back."""
+    return merchants.refund_matches(all_transactions(spark, tables_dir))
+
+
+def merchant_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of merchant spellings that may split one merchant's spend."""
+    return merchants.merchant_name_variants(_txns(spark, tables_dir))
+
+
+def merchant_reach(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Estimated distinct merchants over any span of months.
+
+    Adds the monthly summaries of the staged lines to those kept below `root` and
+    answers from what is kept; adding a month's lines again changes nothing.
+    """
+    kept = f"{root or default_store_root(spark, 'merchant-reach')}/merchant_sketches"
+    merchants.merchant_sketches(_txns(spark, tables_dir)).write.mode("append").parquet(kept)
+    return merchants.merchant_reach(spark.read.schema("month date, merchants binary").parquet(kept))
+
+
 def statement_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What was paid of each statement's amount due by its due date, and what was missing."""
     summaries = _summaries(spark, tables_dir)
@@ -397,6 +433,11 @@ def cycle_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.cycle_changes_after_load(_summaries(spark, tables_dir), *_landing(spark, tables_dir))
 
 
+def statement_load_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction lines that differ between landed copies of one statement."""
+    return repair.statement_load_differences(*_landing(spark, tables_dir))
+
+
 # Publishing -----------------------------------------------------------------
 
 def register_statement_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,6 +470,11 @@ def stream_landing_catalog(spark: SparkSession, tables_dir: str, root: str | Non
     return streams.stream_landing_catalog(spark, tables_dir, root or default_store_root(spark, "catalog-stream"))
 
 
+def stream_landing_volume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Files and bytes landed in each hour, kept from the listing as a stream."""
+    return streams.stream_landing_volume(spark, tables_dir, root or default_store_root(spark, "volume-stream"))
+
+
 def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ingest landing files continuously; one status row per file."""
     return streams.stream_statement_ingest(spark, tables_dir, root or default_store_root(spark, "ingest-stream"))

@@ -9,7 +9,7 @@ text with '-' as separator).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import normalize_separator, resolve_year_by_cycle, statement_month
@@ -106,27 +106,41 @@ def monthly_installment_obligations(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("installment_rows")))
 
 
+def peak_open_installments(status: DataFrame) -> DataFrame:
+    """The most plans that each account had open on one day, and the first such day.
+
+    A plan is open from its enrollment date until `total_installments` months later,
+    that day excluded. Starts and ends are summed by day before they are added up in order.
+    """
+    plans = status.where(F.col("enrollment_date").isNotNull() & (F.col("total_installments") >= 1))
+    ends = F.add_months("enrollment_date", F.col("total_installments"))
+    events = plans.select("account_id", F.inline(F.array(
+        F.struct(F.col("enrollment_date").alias("day"), F.lit(1).alias("change")), F.struct(ends.alias("day"), F.lit(-1).alias("change")))))
+    so_far = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = events.groupBy("account_id", "day").agg(F.sum("change").alias("change")).withColumn("open", F.sum("change").over(so_far))
+    return (opened.groupBy("account_id").agg(F.max("open").alias("peak_plans"), F.min_by("day", F.struct(-F.col("open"), "day")).alias("peak_date")))
+
+
 def future_installment_obligations(dated: DataFrame) -> DataFrame:
     """Project what each account still owes on its plans into the months it falls due.
 
-    Per dated plan, the latest statement seen gives the last installment number
-    n, its month and its monthly total. Installments n+1 .. count fall due one
-    per month after that statement month, each for the latest monthly total.
-    Returns one row per (account_id, due_month): projected_amount, the sum over
-    plans, and plans, how many plans contribute. Plans that share their merchant,
-    date and count are told apart by their principal and monthly total.
+    The lines of a plan's latest statement month tell what is left: a line with
+    installment n of m has m - n more to come, one a month, each for the line's total.
+    Plans that share merchant, enrollment date and count have a line each in that month.
+    Where a line fits plans of several years, it counts for the year that its number
+    agrees with; lines repeated by loading a statement again count once. Returns one
+    row per (account_id, due_month): projected_amount and plans, how many contribute.
     """
-    plan = ["account_id", F.lower("merchant_name").alias("merchant_key"), "enrollment_date", "total_installments",
-            "principal", "total"]
-    latest = (dated.where(F.col("installment_no").isNotNull() & F.col("total_installments").isNotNull())
-              .withColumn("_month", statement_month(F.col("file_name")))
-              .groupBy(*plan)
-              .agg(F.max(F.struct("installment_no", "_month")).alias("_last")))
-    remaining = F.col("total_installments") - F.col("_last.installment_no")
-    due = (latest.where((remaining > 0) & F.col("_last._month").isNotNull())
-           .select("account_id", "merchant_key", F.col("_last._month").alias("_month"),
-                   F.col("total").alias("_amount"),
-                   F.explode(F.sequence(F.lit(1), remaining)).alias("_ahead")))
-    return (due.groupBy("account_id", F.add_months(F.col("_month"), F.col("_ahead")).alias("due_month"))
-            .agg(F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("projected_amount"),
+    month, number = statement_month(F.col("file_name")), F.col("installment_no")
+    lines = dated.where(number.isNotNull() & F.col("total_installments").isNotNull()).withColumns({"month": month, "merchant": F.lower("merchant_name")})
+    off = F.abs(F.months_between("month", F.trunc("enrollment_date", "month")) - number + 1)
+    once = (lines.where(F.col("month").isNotNull())
+            .groupBy("account_id", "file_name", "month", "merchant", "principal", "interest", "total", "installment_no", "total_installments")
+            .agg(F.min_by("enrollment_date", F.struct(off, "enrollment_date")).alias("enrollment_date")))
+    plan = Window.partitionBy("account_id", "merchant", "enrollment_date", "total_installments")
+    remaining = F.col("total_installments") - number
+    due = (once.withColumn("latest", F.max("month").over(plan)).where((F.col("month") == F.col("latest")) & (remaining > 0))
+           .select("account_id", "month", "total", F.explode(F.sequence(F.lit(1), remaining)).alias("ahead")))
+    return (due.groupBy("account_id", F.add_months("month", F.col("ahead")).alias("due_month"))
+            .agg(F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("projected_amount"),
                  F.count(F.lit(1)).alias("plans")))

@@ -629,3 +629,69 @@ SELECT s.account_id, s.file_name, coalesce(old.starts, []) AS old_cycle_starts,
 FROM (SELECT DISTINCT account_id, file_name FROM statement_summaries) s
 LEFT JOIN old USING (account_id, file_name) LEFT JOIN new USING (account_id, file_name)
 WHERE coalesce(old.starts, []) <> coalesce(new.starts, [])"""
+
+SPEND_ROLLUP = f"""
+SELECT grouping(account_id) = 0 AS by_account, grouping(product) = 0 AS by_product, grouping(month) = 0 AS by_month,
+  account_id, product, month,
+  CAST(coalesce(sum(-signed_amount) FILTER (WHERE signed_amount < 0), 0) AS DECIMAL(38,2)) AS debit_total,
+  CAST(coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0) AS DECIMAL(38,2)) AS credit_total,
+  count(*) AS line_count
+FROM (SELECT account_id, lower({_product('file_name')}) AS product, CAST(date_trunc('month', transaction_date) AS DATE) AS month, signed_amount
+      FROM ({ALL_TRANSACTIONS}))
+GROUP BY CUBE (account_id, product, month) HAVING count(*) > 0"""
+
+ROLLING_90_DAY_SPEND = f"""
+WITH charges AS (
+  SELECT account_id, transaction_date AS day, sum(-signed_amount) AS spend
+  FROM ({ALL_TRANSACTIONS}) WHERE transaction_date IS NOT NULL AND signed_amount < 0 GROUP BY ALL),
+spans AS (
+  SELECT last.account_id, last.day, CAST(sum(other.spend) AS DECIMAL(38,2)) AS spend
+  FROM charges last JOIN charges other ON other.account_id = last.account_id AND other.day BETWEEN last.day - 89 AND last.day GROUP BY ALL)
+SELECT account_id, max(spend) AS peak_spend, arg_min(day, (-spend, day)) AS last_day FROM spans GROUP BY account_id"""
+
+PEAK_OPEN_INSTALLMENTS = f"""
+WITH plans AS (
+  SELECT row_number() OVER () AS plan, account_id, enrollment_date AS starts,
+         CAST(enrollment_date + to_months(total_installments) AS DATE) AS ends
+  FROM ({INSTALLMENT_PLAN_STATUS}) WHERE enrollment_date IS NOT NULL AND total_installments >= 1),
+days AS (
+  SELECT a.account_id, a.starts AS day, count(DISTINCT b.plan) AS opened
+  FROM plans a JOIN plans b ON b.account_id = a.account_id AND a.starts >= b.starts AND a.starts < b.ends GROUP BY ALL)
+SELECT account_id, max(opened) AS peak_plans, arg_min(day, (-opened, day)) AS peak_date FROM days GROUP BY account_id"""
+
+# Charges count up and credits count down; a credit belongs to the charge before it at the same height.
+REFUND_MATCHES = f"""
+WITH lines AS (
+  SELECT account_id, {_merchant('description')} AS merchant_key, CAST(abs(signed_amount) AS DECIMAL(18,2)) AS amount,
+         transaction_date AS day, signed_amount > 0 AS credit
+  FROM ({ALL_TRANSACTIONS}) WHERE transaction_date IS NOT NULL AND signed_amount <> 0),
+heights AS (
+  SELECT *, CAST(credit AS INTEGER) + sum(CASE WHEN credit THEN -1 ELSE 1 END) OVER (
+    PARTITION BY account_id, merchant_key, amount ORDER BY day, credit ROWS UNBOUNDED PRECEDING) AS height
+  FROM lines WHERE merchant_key IS NOT NULL),
+paired AS (
+  SELECT *, lag(CASE WHEN NOT credit THEN day END) OVER (PARTITION BY account_id, merchant_key, amount, height ORDER BY day, credit) AS charge_date
+  FROM heights)
+SELECT account_id, merchant_key, amount, day AS credit_date, charge_date FROM paired WHERE credit"""
+
+STATEMENT_LOAD_DIFFERENCES = f"""
+WITH copies AS (
+  SELECT account_id, regexp_replace(file_name, ' \\([0-9]+\\)(\\.[^.]*)$', '\\1') AS statement_name, source_path
+  FROM {_LOADED} WHERE account_id IS NOT NULL),
+lines AS (
+  SELECT source_path, transaction_date, value_date, description, signed_amount, count(*) AS n FROM ({EXTRACT_TRANSACTIONS}) GROUP BY ALL),
+each_copy AS (
+  SELECT DISTINCT c.account_id, c.statement_name, o.source_path, l.transaction_date, l.value_date, l.description, l.signed_amount
+  FROM copies c JOIN lines l USING (source_path) JOIN copies o ON o.account_id = c.account_id AND o.statement_name = c.statement_name),
+counted AS (
+  SELECT e.*, coalesce(l.n, 0) AS line_count
+  FROM each_copy e LEFT JOIN lines l ON l.source_path = e.source_path AND l.transaction_date IS NOT DISTINCT FROM e.transaction_date
+    AND l.value_date IS NOT DISTINCT FROM e.value_date AND l.description IS NOT DISTINCT FROM e.description
+    AND l.signed_amount IS NOT DISTINCT FROM e.signed_amount)
+SELECT * FROM counted
+WINDOW same_line AS (PARTITION BY account_id, statement_name, transaction_date, value_date, description, signed_amount)
+QUALIFY min(line_count) OVER same_line < max(line_count) OVER same_line"""
+
+STREAM_LANDING_VOLUME = """
+SELECT CAST(date_trunc('hour', modified_at) AS TIMESTAMP) AS hour, count(*) AS file_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+FROM landing_files GROUP BY ALL"""

@@ -111,6 +111,34 @@ def monthly_spend_by_product(ledger: DataFrame) -> DataFrame:
             .agg(*_debits_credits(amount), F.count(F.lit(1)).alias("line_count")))
 
 
+def spend_rollup(ledger: DataFrame) -> DataFrame:
+    """Charges, credits and line counts by account, product and month, with every subtotal up to the grand total.
+
+    `by_account`, `by_product` and `by_month` tell which columns a row splits by.
+    Lines are summed at the finest level first; the subtotals then come from those sums.
+    """
+    keys = ("account_id", "product", "month")
+    finest = (ledger.groupBy("account_id", product_from_name(F.col("file_name")).alias("product"), F.trunc("transaction_date", "month").alias("month"))
+              .agg(*_debits_credits(F.col("signed_amount")), F.count(F.lit(1)).alias("line_count")))
+    levels = finest.cube(*keys).agg(
+        *((F.grouping(key) == 0).alias(f"by_{key.removesuffix('_id')}") for key in keys),
+        *(F.sum(total).cast(kind).alias(total) for total, kind in (("debit_total", TOTAL), ("credit_total", TOTAL), ("line_count", "bigint"))))
+    return levels.select("by_account", "by_product", "by_month", *keys, "debit_total", "credit_total", "line_count")
+
+
+def rolling_spend_peak(ledger: DataFrame, days: int = 90) -> DataFrame:
+    """Each account's highest spend within `days` days in a row, and the earliest last day of such a stretch.
+
+    Charges are summed by day first, so the moving sum sees at most one row for each day.
+    """
+    daily = (ledger.where(F.col("transaction_date").isNotNull() & (F.col("signed_amount") < 0))
+             .groupBy("account_id", F.unix_date("transaction_date").alias("day")).agg(F.sum(-F.col("signed_amount")).alias("spend")))
+    moving = Window.partitionBy("account_id").orderBy("day").rangeBetween(1 - days, Window.currentRow)
+    peak = F.max(F.struct("spend", -F.col("day")))
+    return (daily.withColumn("spend", F.sum("spend").over(moving).cast(TOTAL)).groupBy("account_id").agg(peak.alias("peak"))
+            .select("account_id", F.col("peak.spend").alias("peak_spend"), F.date_from_unix_date(-F.col("peak.col2")).alias("last_day")))
+
+
 def statement_level_totals(txns: DataFrame) -> DataFrame:
     """Per staged statement: line count, charges, credits and net amount."""
     amount = F.col("signed_amount")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..layout import DEFAULT_LAYOUT, SheetLayout
+from ..operators import extract
 from ..operators.cycles import billing_cycles
 from ..schemas import STAGED_SCHEMAS
 from ..session import discard, materialize
 from ..sinks.store import STATEMENT_KEY, StatementStore
-from .loading import plan_load
+from ..sources.landing import is_ignored_name
+from .loading import decide_files, plan_load
 
 REMOVED = {"statement_txns": "txn_rows_removed", "statement_summaries": "summary_rows_removed",
            "installment_lines": "installment_rows_removed"}
@@ -65,3 +67,36 @@ def cycle_changes_after_load(summaries: DataFrame, listing: DataFrame, grid: Dat
     changes = materialize(changes)
     plan.release()
     return changes
+
+
+LINE = ["transaction_date", "value_date", "description", "signed_amount"]
+
+
+def statement_load_differences(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Transaction lines that don't occur equally often in all landed copies of a statement, with their count in each copy.
+
+    Files of one account are copies if their names differ only by a copy number, as
+    in `Gold_202511 (1).xls`. Only loadable files count, and only sheets of statements
+    with several files are read. Where copies agree, nothing is returned.
+    """
+    statement = ["account_id", "statement_name"]
+    name = F.regexp_replace("file_name", r" \([0-9]+\)(\.[^.]*)\z", "$1")
+    named = listing.where(F.col("account_id").isNotNull() & ~is_ignored_name(F.col("file_name"))).withColumn("statement_name", name)
+    several = named.groupBy(*statement).agg(F.count(F.lit(1)).alias("files")).where("files > 1").select(*statement)
+    files = materialize(named.join(several, statement))
+    sheets = materialize(grid.join(files.select("source_path"), "source_path", "left_semi"))
+    marks = materialize(extract.markers(sheets, layout))
+    loaded = decide_files(files, sheets, layout, marks).where("status = 'loaded'").select("source_path")
+    copies = materialize(files.join(loaded, "source_path").select(*statement, "source_path"))
+    counts = materialize(extract.extract_transactions(sheets, layout, marks).join(copies, "source_path")
+                         .groupBy(*statement, "source_path", *LINE).agg(F.count(F.lit(1)).alias("line_count")))
+    discard(files, sheets, marks)
+    total = copies.groupBy(*statement).agg(F.count(F.lit(1)).alias("copies"))
+    unequal = (counts.groupBy(*statement, *LINE)
+               .agg(F.count(F.lit(1)).alias("holders"), F.min("line_count").alias("fewest"), F.max("line_count").alias("most"))
+               .join(total, statement).where("holders < copies or fewest < most").select(*statement, *LINE))
+    expected = unequal.join(copies, statement)
+    found = counts.select("source_path", *(F.col(c).alias(f"_{c}") for c in LINE), "line_count")
+    same = [expected["source_path"] == found["source_path"], *(expected[c].eqNullSafe(found[f"_{c}"]) for c in LINE)]
+    return expected.join(found, same, "left").select(
+        *statement, expected["source_path"], *LINE, F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"))

@@ -61,6 +61,30 @@ def stream_landing_catalog(spark: SparkSession, tables_dir: str, root: str) -> D
     return spark.read.schema(LANDING_FILES).parquet(out)
 
 
+def stream_landing_volume(spark: SparkSession, tables_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the number and size of the files that landed in each clock hour (UTC) as the listing grows.
+
+    A file that shows up late still counts in its own hour, however long ago that is:
+    the running totals have one small row per hour and are never given up, so there is
+    no watermark. Each micro-batch appends the hours that it changed; of an hour's rows
+    the latest counts, and a batch that is repeated after a stop writes the same ones.
+    """
+    out = f"{root}/landing_volume"
+    listing = read_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
+    hours = (listing.groupBy(F.window("modified_at", "1 hour").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
+             .select(F.col("hour.start").alias("hour"), "file_count", "total_bytes"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(out)
+
+    _run(hours.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{root}/_checkpoints/landing_volume")
+         .trigger(availableNow=True).start())
+    written = spark.read.schema("hour timestamp, file_count long, total_bytes long, batch_id long").parquet(out)
+    latest = F.max_by(F.struct("file_count", "total_bytes"), "batch_id").alias("latest")
+    return written.groupBy("hour").agg(latest).select("hour", "latest.*")
+
+
 def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Load landing files as they are listed, each exactly once across restarts.
 

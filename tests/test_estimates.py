@@ -55,26 +55,31 @@ def add_months(d: dt.date, k: int) -> dt.date:
 def test_future_obligations_match_brute_force(spark, sf_tiny):
     dated = installments.all_installments(read_table(spark, sf_tiny, "installment_lines"),
                                           read_table(spark, sf_tiny, "statement_summaries"))
-    plans = {}
+    lines = defaultdict(set)
     for r in dated.collect():
-        if r.installment_no is None or r.total_installments is None:
-            continue
         digits = "".join(ch if ch.isdigit() else " " for ch in r.file_name).split()
-        month = None
-        if digits and len(digits[0]) == 6 and 1 <= int(digits[0][4:]) <= 12:
-            month = dt.date(int(digits[0][:4]), int(digits[0][4:]), 1)
-        key = (r.account_id, r.merchant_name.lower(), r.enrollment_date, r.total_installments)
-        rank = (r.installment_no, month or dt.date.min)
-        if key not in plans or rank > plans[key][0]:
-            plans[key] = (rank, month, r.total)
-    want = defaultdict(lambda: [Decimal(0), 0])
-    for (account, _, _, count), ((last_no, _), month, total) in plans.items():
-        if month is None or count - last_no <= 0:
+        if r.installment_no is None or r.total_installments is None or not (digits and len(digits[0]) == 6 and 1 <= int(digits[0][4:]) <= 12):
             continue
-        for ahead in range(1, count - last_no + 1):
-            cell = want[(account, add_months(month, ahead))]
-            cell[0] += total or Decimal(0)
-            cell[1] += 1
+        month = dt.date(int(digits[0][:4]), int(digits[0][4:]), 1)
+        line = (r.account_id, r.file_name, r.merchant_name.lower(), r.principal, r.interest, r.total, r.installment_no, r.total_installments, month)
+        lines[line].add(r.enrollment_date)
+    plans = defaultdict(list)
+    for line, dates in lines.items():
+        account, _, merchant, _, _, total, no, count, month = line
+        known = [d for d in dates if d]
+
+        def off(d, month=month, no=no):
+            return abs((month.year - d.year) * 12 + month.month - d.month - no + 1), d
+
+        plans[account, merchant, min(known, key=off) if known else None, count].append((month, no, total))
+    want = defaultdict(lambda: [Decimal(0), 0])
+    for (account, _, _, count), billed in plans.items():
+        latest = max(month for month, _, _ in billed)
+        for month, last_no, total in billed:
+            for ahead in range(1, count - last_no + 1) if month == latest else ():
+                cell = want[(account, add_months(month, ahead))]
+                cell[0] += total or Decimal(0)
+                cell[1] += 1
     got = {(r.account_id, r.due_month): [r.projected_amount, r.plans]
            for r in installments.future_installment_obligations(dated).collect()}
     assert got == dict(want)

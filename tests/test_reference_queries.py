@@ -27,6 +27,8 @@ CHECKED = [
     "stream_landing_catalog", "stream_statement_ingest", "stream_monthly_credit_summary", "stream_dated_ledger",
     "statements_to_dated_ledger", "statements_to_monthly_report", "load_single_statement", "merge_statement_loads", "materialize_report_tables", "export_ledger_by_month", "register_statement_views",
     "recurring_charges", "statement_payment_status", "statement_balance_check", "cycle_changes_after_load",
+    "spend_rollup", "rolling_90_day_spend", "peak_open_installments", "refund_matches", "statement_load_differences",
+    "stream_landing_volume",
 ]
 
 
