@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import merchant_key, statement_month
+from ..session import materialize
 
 TOTAL = "decimal(38,2)"
 
@@ -94,9 +95,10 @@ def merchant_name_variants(txns: DataFrame) -> DataFrame:
     together. Two edits leave at least one third of a long name intact (moved by two
     places at most), by which long names meet. The edit distance then decides.
     """
-    names = (txns.where(F.col("signed_amount") < 0).select(merchant_key(F.col("description")).alias("name"), "signed_amount")
-             .groupBy("name").agg(F.sum(-F.col("signed_amount")).cast(TOTAL).alias("spend"))
-             .where(F.length("name") >= CHARACTERS_PER_EDIT))
+    names = materialize(
+        txns.where(F.col("signed_amount") < 0).select(merchant_key(F.col("description")).alias("name"), "signed_amount")
+        .groupBy("name").agg(F.sum(-F.col("signed_amount")).cast(TOTAL).alias("spend"))
+        .where(F.length("name") >= CHARACTERS_PER_EDIT))
     name, length = F.col("name"), F.length("name")
     short = names.where(length <= LONG_NAME).select("*", F.explode(_shortened(name)).alias("mark"))
     whole = names.where(length > LONG_NAME).select("*", F.explode(_thirds(name, length, range(1))).alias("mark"))
