@@ -15,18 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statemint.llm.components import connected_components
 from statemint.llm.fingerprints import LOWER, Fingerprints, Words, mix, text_slices
 from statemint.session import discard, materialize
 
-SAMPLE = 64
-# A set whose partner is at least 3/4 similar shares about 48 of its 64 lowest
-# shingles with it; fewer than 24 happen with a probability below 1e-10.
-SAMPLE_SHARE = 0.375
+# Most sets, and most shingles, that a task compares with as many others at a time.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
+# Sets of up to this many shingles have a chunk for each shingle.
+TINY = 16
 
 
 def shingle_sets(text: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -53,60 +53,77 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def _summaries(words: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, samples = [], [], []
+            names, sizes = [], []
             for one in shingle_sets(batch["text"], words):
                 names.append(int(mix(np.add.reduce(mix(one), keepdims=True) + np.uint64(len(one))).view(np.int64)[0]) if len(one) else None)
                 sizes.append(len(one))
-                samples.append(one[:SAMPLE])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), _lists(samples)],
-                ["doc_id", "text_id", "node", "size", "sample"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64())],
+                                             ["doc_id", "text_id", "node", "size"])
     return summarise
 
 
 def _sets(words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], words))
-            width = [sketch_bits(len(one)) for one in sets]
-            sketches = [np.packbits(np.bincount((mix(one) & np.uint64(w - 1)).astype(np.int64), minlength=w) & 1 == 1).tobytes()
-                        for one, w in zip(sets, width, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["node"], _lists(sets), pa.array(sketches, pa.binary())], ["node", "shingles", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["node"], _lists(list(shingle_sets(batch["text"], words)))], ["node", "shingles"])
     return find
 
 
-def sketch_bits(size: int) -> int:
-    """Bits of a set's whole sketch: a power of two, four to eight for each shingle."""
-    return 1 << max(6, math.ceil(math.log2(4 * max(size, 1))))
+def most_apart(size: float, other: float, threshold: float) -> float:
+    """The most shingles that only one of two sets of these sizes has, if they are at least `threshold` similar."""
+    return (1 - threshold) / (1 + threshold) * (size + other) + 1e-6
 
 
-def _band(size: int, threshold: float) -> int:
-    return math.floor(math.log(size) / -math.log(threshold) + 1e-9)
+def chunk_keys(shingles: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, int]:
+    """Names of the chunks of a set's parity sketch that hold anything, and how many of them no similar set needs.
 
-
-def _chunks(threshold: float):
-    """For each set, its name and the chunks of its parity sketch that hold anything, for its own band of sizes and the next."""
+    A band holds sets of two neighbouring size classes. Sets that differ in d shingles
+    agree on all chunks but d. So of n chunks, any n - d - 1 may be left out: a similar
+    set still shares one of the rest, if both leave out those that come first in one order.
+    """
+    largest = threshold ** -(band + 1)
+    count = 1 << 31 if largest <= TINY else math.ceil(most_apart(largest, largest, threshold) * 1.5) + 128
+    spread = mix(shingles + np.uint64(1))
+    chunk = ((spread >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(chunk)
+    chunk, bit = chunk[order], np.uint64(1) << (spread[order] & np.uint64(63))
+    new = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
+    bits = np.bitwise_xor.reduceat(bit, new)
+    keys = mix(mix(bits) + chunk[new].astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band))[bits != 0]
+    spare = len(keys) - math.floor(most_apart(len(shingles), min(len(shingles) / threshold, largest), threshold)) - 1
+    # The last bit tells a set's two bands apart.
+    return keys & ~np.uint64(1) | np.uint64(band & 1), max(spare, 0)
+
+
+def _chunks(words: int, threshold: float):
+    """Each set's chunk names for its own size class and the next, so that it meets all sets of similar size."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, shingles in zip(batch["node"].to_pylist(), batch["shingles"], strict=True):
-                one = shingles.values.to_numpy().view(np.uint64)
-                keys = []
-                for band in (_band(len(one), threshold), _band(len(one), threshold) + 1):
-                    largest = math.ceil(threshold ** -(band + 1))
-                    # A small set gets chunks enough for each shingle to stand alone.
-                    count = max(math.floor((1 - threshold) / (1 + threshold) * 2 * largest) + 1, 4096 if largest <= 64 else 1)
-                    spread = mix(one + np.uint64(1))
-                    chunk = ((spread >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-                    order = np.argsort(chunk)
-                    chunk, bit = chunk[order], np.uint64(1) << (spread[order] & np.uint64(63))
-                    new = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
-                    bits = np.bitwise_xor.reduceat(bit, new)
-                    keys.append(mix(mix(bits) + chunk[new].astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band))[bits != 0])
-                keys = np.concatenate(keys).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["chunk", "node"])
+            for node, one in zip(batch["node"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
+                band = math.floor(math.log(len(one)) / -math.log(threshold) + 1e-9)
+                found = [chunk_keys(one, band + more, threshold) for more in range(2)]
+                keys = np.concatenate([keys for keys, _ in found]).view(np.int64)
+                spare = np.repeat(np.array([spare for _, spare in found], np.int32), [len(keys) for keys, _ in found])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node)), pa.array(spare)], ["chunk", "node", "spare"])
     return cut
 
 
+def _hubs(chunks: DataFrame) -> DataFrame:
+    """(node, hub, n): the sets that share n of their rarest chunks' names with others, each beside the first set of that name.
+
+    Similar sets have a hub in common. Names that only one set has are counted, not
+    kept; a set with too few shared ones has no similar set at all.
+    """
+    shared = materialize(chunks.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("chunk"))).where("n > 1"))
+    commonest = Window.partitionBy("node", F.col("chunk").bitwiseAND(1)).orderBy(F.desc("n"), "chunk")
+    rare = materialize(shared.withColumn("place", F.row_number().over(commonest)).where("place > spare").select("chunk", "node"))
+    discard(shared)
+    first = rare.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("chunk", "hub")
+    near = materialize(rare.join(first, "chunk").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n")))
+    discard(rare)
+    return near
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sets are at least `threshold` similar."""
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
@@ -115,56 +132,95 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(100 * both >= round(100 * threshold) * (F.size("of_a") + F.size("of_b") - both)).select(*pairs.columns))
 
 
-def _close_pairs(threshold: float, closest_only: bool):
-    """Pairs of different components within one hub's block pair whose sketches don't rule similarity out.
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Parity sketches of one width for all sets, as rows of words: four bits or more for each shingle of a middling set."""
+    width = 1 << max(6, math.ceil(math.log2(4 * max(np.median([len(one) for one in sets]), 1))))
+    rows = [np.packbits(np.bincount((mix(one) & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1 == 1) for one in sets]
+    return np.stack(rows).view(np.uint64)
+
+
+def _root(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
+    while not np.array_equal(at, up := parent[at]):
+        at = up
+    return at
+
 
-    `closest_only` gives just the closest pair of any two components.
+def _links(threshold: float):
+    """Links that join the components within two blocks of sets: fewer than there are components.
+
+    Sketches rule pairs out and put the closest ones first; the sets decide. Pairs
+    that earlier links have joined already are passed over.
     """
-    def folded(sketches: list[bytes], width: int) -> np.ndarray:
-        """All sketches at one width, as rows of words; narrower ones stay empty."""
-        out = np.zeros((len(sketches), width), np.uint8)
-        for row, one in enumerate(sketches):
-            if len(one) >= width:
-                out[row] = np.bitwise_xor.reduce(np.frombuffer(one, np.uint8).reshape(-1, width), axis=0)
-        return out.view(np.uint64)
+    percent = round(100 * threshold)
 
     def find(table: pa.Table) -> pa.Table:
-        side = table["side"].to_numpy()
-        node, component, size = (table[x].to_numpy() for x in ("node", "component", "size"))
-        sketches = table["sketch"].to_pylist()
-        widths = np.array([len(one) for one in sketches])
-        at_width = {width: folded(sketches, width) for width in set(widths.tolist())}
-        a, b, distance = [], [], []
+        side, size = table["side"].to_numpy(), table["size"].to_numpy()
+        component, group = np.unique(table["component"].to_numpy(), return_inverse=True)
+        sets = [one.values.to_numpy() for one in table["shingles"]]
+        sketches = _sketches([one.view(np.uint64) for one in sets])
         order = np.argsort(size, kind="stable")
         right = order[side[order] != 0]
+        pairs = []
         for i in np.flatnonzero(side != 1):
-            # Within one block the larger set looks for the smaller; sets of another block are met only here, so larger ones count too.
+            # Within one block the larger set looks for the smaller; another block's sets are met only here, so larger ones count too.
             most = size[i] if side[i] == 2 else math.floor(size[i] / threshold + 1e-9)
             low, high = np.searchsorted(size[right], (math.ceil(threshold * size[i] - 1e-9), most + 1))
             near = right[low:high]
-            near = near[(component[near] != component[i]) & ((size[near] < size[i]) | (node[near] < node[i]) | (side[i] != side[near]))]
-            if len(near):
-                shared = np.minimum(widths[near], widths[i])
-                apart = np.zeros(len(near), np.int64)
-                for width in np.unique(shared).tolist():
-                    bits, some = at_width[width], shared == width
-                    apart[some] = np.bitwise_count(bits[near[some]] ^ bits[i]).sum(axis=1)
-                both = size[near] + size[i]
-                close = apart * (1 + threshold) <= (1 - threshold) * both + 1e-6
-                a.append(np.full(np.count_nonzero(close), i))
-                b.append(near[close])
-                distance.append((apart / both)[close])
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
-        a, b = np.where(node[a] < node[b], (a, b), (b, a))
-        if closest_only and len(a):
-            low, high = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
-            order = np.lexsort((np.concatenate(distance), high, low))
-            new = np.r_[True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)]
-            a, b = a[order[new]], b[order[new]]
-        return pa.table({"a": node[a], "b": node[b], "group_a": component[a], "group_b": component[b]})
+            near = near[group[near] != group[i]]
+            apart = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            close = apart <= most_apart(size[near], size[i], threshold)
+            pairs.append(np.stack((np.full(np.count_nonzero(close), i), near[close], 1000 * apart[close] // (size[near][close] + size[i]))))
+        a, b, apart = np.concatenate([np.zeros((3, 0), np.int64), *pairs], axis=1)
+        order = np.argsort(apart, kind="stable")
+        a, b = a[order], b[order]
+        parent, links = np.arange(len(component)), []
+        while len(a):
+            separate = _root(parent, group[a]) != _root(parent, group[b])
+            a, b = a[separate], b[separate]
+            for i, j in zip(a[:BLOCK].tolist(), b[:BLOCK].tolist(), strict=True):
+                x, y = _root(parent, group[[i, j]])
+                if x != y:
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (size[i] + size[j] - both):
+                        parent[max(x, y)] = min(x, y)
+                        links.append((component[x], component[y]))
+            a, b = a[BLOCK:], b[BLOCK:]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
     return find
 
 
+def _open_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between the components that meet at a hub, found in blocks of its sets.
+
+    Sets of a large hub's main component need no comparison with each other, so
+    they get blocks of their own, which meet only those of the rest.
+    """
+    counts = members.join(sets.select("node", F.size("shingles").alias("size")), "node").groupBy("hub", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+    hubs = counts.groupBy("hub").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component", "shingles")).alias("main"),
+                                     F.sum("n").alias("n"), F.sum("shingles").alias("shingles")).where("components > 1")
+
+    def blocks(n: Column, shingles: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+    rest = blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles"))
+    single = blocks(F.col("n"), F.col("shingles")) == 1
+    hubs = hubs.select("hub", F.when(~single, F.col("main.component")).alias("main"), F.when(single, 1).otherwise(rest).alias("rest"),
+                       F.when(single, 0).otherwise(blocks(F.col("main.n"), F.col("main.shingles"))).alias("mains"))
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    spread = F.xxhash64("node")
+    placed = members.join(hubs, "hub").select(
+        "hub", "node", "component",
+        F.when(in_main, F.col("rest") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "rest")).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("mains")) - 1)).alias("other"))
+    # Each two blocks meet once: as side 0 and 1, or 2 for a block with itself.
+    met = placed.select("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "component",
+                        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"))
+    return (met.join(sets, "node").withColumn("size", F.size("shingles").cast("long")).groupBy("hub", "i", "j")
+            .applyInArrow(_links(threshold), "a long, b long").distinct())
+
+
 def _grouped(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Adds each row's `component`: its node, renamed by one merge of groups after the other."""
     rows = rows.withColumn("component", F.col("node"))
@@ -174,20 +230,6 @@ def _grouped(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
     return rows
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, threshold: float, closest_only: bool) -> DataFrame:
-    """Pairs that may be similar among the members of each hub that still holds several components, compared in blocks."""
-    open_hubs = (members.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x < y").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    placed = (members.join(open_hubs, "hub").join(sets.select("node", F.size("shingles").cast("long").alias("size"), "sketch"), "node")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    # Each block meets itself and every other block once: side 0 and 1, or 2 for both.
-    met = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "component", "size", "sketch",
-        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"))
-    return met.groupBy("hub", "i", "j").applyInArrow(
-        _close_pairs(threshold, closest_only), "a long, b long, group_a long, group_b long").distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Each document's number of distinct shingles and its group of near duplicates.
 
@@ -199,40 +241,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     Null, empty and blank texts have no shingles and stay alone. A null doc_id
     joins groups but never names one. Other columns are ignored.
 
-    Equal sets are handled as one. Sets that share too few of their lowest
-    shingles with any other set are left out early. Sets with a chunk in common
-    meet at a hub, the first set with that chunk; the closest hubs are checked
-    first. Sets not yet connected are compared further, in blocks: first the
-    closest pair of any two groups, then whatever is still open.
+    Equal sets are handled as one. Sets with a rare chunk in common meet at a hub,
+    the first set with that chunk. Each set is compared with its closest hub first;
+    hubs whose sets are not all connected by then are compared in full, in blocks.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_id"), text.alias("text"))
-    summaries = materialize(rows.mapInArrow(
-        _summaries(words), f"doc_id {kind}, text_id long, node long, size long, sample array<long>"))
-    sets = summaries.where("size > 0").groupBy("node").agg(F.min("text_id").alias("text_id"), F.first("sample").alias("sample"))
-    low = materialize(sets.select("node", "text_id", F.size("sample").alias("n"), F.explode("sample").alias("shingle")))
-    shared = low.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    likely = (low.join(shared, "shingle").groupBy("node", "text_id").agg((F.count("*") / F.first("n")).alias("share"))
-              .where(F.col("share") >= SAMPLE_SHARE).select("node", "text_id"))
-    likely = materialize(likely)
-    discard(low)
-    sets = materialize(rows.select("text_id", "text").join(likely, "text_id").dropDuplicates(["node"])
-                       .select("node", "text").mapInArrow(_sets(words), "node long, shingles array<long>, sketch binary"))
-
-    chunks = materialize(sets.select("node", "shingles").mapInArrow(_chunks(threshold), "chunk long, node long"))
-    hubs = chunks.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("chunk", "hub")
-    near_hub = materialize(chunks.join(hubs, "chunk").groupBy("node", "hub").agg(F.count("*").alias("n")))
-    discard(chunks)
+    summaries = materialize(rows.mapInArrow(_summaries(words), f"doc_id {kind}, text_id long, node long, size long"))
+    firsts = summaries.where("size > 0").groupBy("node").agg(F.min("text_id").alias("text_id"))
+    texts = rows.select("text_id", "text").join(firsts, "text_id").dropDuplicates(["text_id"]).select("node", "text")
+    near_hub = _hubs(texts.mapInArrow(_chunks(words, threshold), "chunk long, node long, spare int"))
+    found = firsts.join(near_hub.select("node").distinct(), "node")
+    texts = rows.select("text_id", "text").join(found, "text_id").dropDuplicates(["text_id"]).select("node", "text")
+    sets = materialize(texts.mapInArrow(_sets(words), "node long, shingles array<long>"))
+
     best = near_hub.where("node != hub").groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best"))
     links = materialize(_similar(best.select(F.col("node").alias("a"), F.col("best.hub").alias("b")), sets, threshold))
     merges = [connected_components(links)]
-    for closest_only in (True, False):
-        members = _grouped(near_hub.select("node", "hub"), merges)
-        pairs = _open_pairs(members, sets, threshold, closest_only)
-        links = materialize(_similar(pairs, sets, threshold).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
-        merges.append(connected_components(links))
-    discard(sets, near_hub)
+    more = materialize(_open_links(materialize(_grouped(near_hub.select("node", "hub"), merges)), sets, threshold))
+    merges.append(connected_components(more))
+    discard(sets, near_hub, links, more)
 
     named = _grouped(summaries.select("doc_id", "text_id", "size", "node"), merges)
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
