@@ -25,6 +25,8 @@ from statemint.session import discard, materialize
 # Most sets, and most shingles, that a task compares with as many others at a time.
 BLOCK = 1024
 BLOCK_SHINGLES = 1 << 20
+# The largest set of a size class has this many times the shingles of the smallest.
+CLASS_WIDTH = 3
 # Sets of up to this many shingles have a chunk for each shingle.
 TINY = 16
 
@@ -74,34 +76,40 @@ def most_apart(size: float, other: float, threshold: float) -> float:
     return (1 - threshold) / (1 + threshold) * (size + other) + 1e-6
 
 
+def size_class(size: int) -> int:
+    return math.floor(math.log(size) / math.log(CLASS_WIDTH) + 1e-9)
+
+
 def chunk_keys(shingles: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, int]:
     """Names of the chunks of a set's parity sketch that hold anything, and how many of them no similar set needs.
 
-    A band holds sets of two neighbouring size classes. Sets that differ in d shingles
-    agree on all chunks but d. So of n chunks, any n - d - 1 may be left out: a similar
-    set still shares one of the rest, if both leave out those that come first in one order.
+    Sketches of one size class are cut alike. A chunk has so many bits that shingles
+    hardly ever share one; it is kept as the combined hash of its odd bits. Sets that
+    differ in d shingles agree on all chunks but d. So of n chunks, any n - d - 1 may be
+    left out: a similar set still shares one of the rest, if both leave out those that
+    come first in one order.
     """
-    largest = threshold ** -(band + 1)
-    count = 1 << 31 if largest <= TINY else math.ceil(most_apart(largest, largest, threshold) * 1.5) + 128
+    largest = CLASS_WIDTH ** (band + 1)
+    count = 1 << 31 if largest <= TINY else math.ceil(most_apart(largest, largest, threshold) * 1.5) + 64
     spread = mix(shingles + np.uint64(1))
     chunk = ((spread >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(chunk)
-    chunk, bit = chunk[order], np.uint64(1) << (spread[order] & np.uint64(63))
+    chunk = chunk[order]
     new = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
-    bits = np.bitwise_xor.reduceat(bit, new)
-    keys = mix(mix(bits) + chunk[new].astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band))[bits != 0]
+    bits = np.bitwise_xor.reduceat(mix(spread[order]), new)
+    keys = mix(bits + chunk[new].astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band))
     spare = len(keys) - math.floor(most_apart(len(shingles), min(len(shingles) / threshold, largest), threshold)) - 1
-    # The last bit tells a set's two bands apart.
+    # The last bit tells a set's two size classes apart.
     return keys & ~np.uint64(1) | np.uint64(band & 1), max(spare, 0)
 
 
 def _chunks(words: int, threshold: float):
-    """Each set's chunk names for its own size class and the next, so that it meets all sets of similar size."""
+    """Each set's chunk names for its own size class, and for the next if that holds similar sets."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, one in zip(batch["node"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
-                band = math.floor(math.log(len(one)) / -math.log(threshold) + 1e-9)
-                found = [chunk_keys(one, band + more, threshold) for more in range(2)]
+                bands = {size_class(len(one)), size_class(math.floor(len(one) / threshold + 1e-9))}
+                found = [chunk_keys(one, band, threshold) for band in bands]
                 keys = np.concatenate([keys for keys, _ in found]).view(np.int64)
                 spare = np.repeat(np.array([spare for _, spare in found], np.int32), [len(keys) for keys, _ in found])
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node)), pa.array(spare)], ["chunk", "node", "spare"])

@@ -61,9 +61,9 @@ def test_similar_sets_share_a_needed_chunk(size):
         other = np.concatenate((one[gone:], mix(rng.integers(0, 1 << 62, extra, dtype=np.uint64))))
         if 100 * (size - gone) < 75 * (size + extra):
             continue
-        bands = [int(np.floor(np.log(len(x)) / -np.log(0.75) + 1e-9)) for x in (one, other)]
+        bands = [{jaccard_join.size_class(len(x)), jaccard_join.size_class(int(len(x) / 0.75 + 1e-9))} for x in (one, other)]
         shared = False
-        for band in {bands[0], bands[0] + 1} & {bands[1], bands[1] + 1}:
+        for band in bands[0] & bands[1]:
             kept = []
             for x in (one, other):
                 keys, spare = jaccard_join.chunk_keys(x, band, 0.75)
