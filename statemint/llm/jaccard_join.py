@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from statemint.llm.components import connected_components
 from statemint.llm.fingerprints import LOWER, Fingerprints, Words, mix, text_slices
+from statemint.llm.rows import chosen_once, text_id
 from statemint.session import discard, materialize
 
 # Most sets, and most shingles, that a task compares with as many others at a time.
@@ -255,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kind = dict(docs.dtypes)["doc_id"]
-    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_id"), text.alias("text"))
+    rows = docs.select("doc_id", text_id().alias("text_id"), text.alias("text"))
     summaries = materialize(rows.mapInArrow(_summaries(words), f"doc_id {kind}, text_id long, node long, size long"))
     firsts = summaries.where("size > 0").groupBy("node").agg(F.min("text_id").alias("text_id"))
     texts = rows.select("text_id", "text").join(firsts, "text_id").dropDuplicates(["text_id"]).select("node", "text")
@@ -275,3 +276,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_id")
+
+
+def first_of_groups(docs: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """The document with the smallest doc_id of each group of near duplicates, once, with all its columns.
+
+    Documents without a doc_id stay, equal ones once.
+    """
+    groups = near_duplicate_groups(docs, words, threshold).where("doc_id is null or doc_id = component_id")
+    texts = groups.groupBy("doc_id", "text_id").agg(F.count(F.lit(1)).alias("n"))
+    first = Window.partitionBy("doc_id").orderBy("text_id")
+    named = texts.where("doc_id is not null").withColumn("place", F.row_number().over(first)).where("place = 1").drop("place")
+    return chosen_once(docs, named.unionByName(texts.where("doc_id is null")))

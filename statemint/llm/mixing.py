@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statemint.llm.rows import chosen_rows, text_id
 from statemint.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,8 +76,7 @@ def _taken_before(place: Column) -> Column:
 
 def _placed(docs: DataFrame, max_repeats: int = 3, block_words: int = 32, seed: int = 0, weigh=cycling_weights) -> DataFrame:
     """Each document's size and the `end` of its words in its shard's seeded order, with the shard's `words` and plan of blocks."""
-    text_id = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    sizes = materialize(docs.select("doc_id", text_id.alias("text_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
+    sizes = materialize(docs.select("doc_id", text_id().alias("text_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
                         .withColumn("place", F.xxhash64(F.lit(seed), "text_id")))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     sources = materialize(weighted_targets(weigh(sources), max_repeats))
@@ -131,8 +131,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rounds = F.floor(quota / F.col("words"))
     more = F.col("end") - F.col("size") < quota - rounds * F.col("words")
     copies = F.when(F.col("size") > 0, rounds + more.cast("int")).otherwise(1).cast("int")
-    takes = _placed(docs, **options).select(F.xxhash64("text_id", "source").alias("_id"), copies.alias("_copies"))
-    takes = takes.groupBy("_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0")
-    row = F.xxhash64(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))), F.col("source").cast("string"))
-    return (docs.withColumn("_row", row).join(takes, F.col("_row") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*(docs[c] for c in docs.columns)))
+    takes = _placed(docs, **options).select("doc_id", "text_id", "source", copies.alias("copies"))
+    takes = takes.groupBy("doc_id", "text_id", "source").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return chosen_rows(docs, takes)

@@ -135,8 +135,8 @@ def personal_data(text: str = "text") -> Column:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with each span of personal data replaced by its kind in brackets; null texts stay null. Keeps all columns."""
-    text = F.col("text")
-    ordered = F.array_sort(F.transform(F.col("_spans"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    text = F.col("row.text")
+    ordered = F.array_sort(F.transform(F.col("spans"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def cut(done: Column, one: Column) -> Column:
         gap = F.substr(text, done["at"] + 1, F.greatest(one["start"] - done["at"], F.lit(0)))
@@ -146,5 +146,6 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
-    marked = docs.withColumn("_spans", personal_data())
-    return marked.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), personal_data().alias("spans"))
+    new = F.when(F.size("spans") > 0, clean).otherwise(text)
+    return marked.select(*(new.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
