@@ -7,9 +7,8 @@ all but the last return documents with the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from statemint.llm.jaccard_join import near_duplicate_groups
+from statemint.llm.jaccard_join import first_of_groups
 from statemint.llm.mixing import mixed_documents
 from statemint.llm.packing import pack_sequences
 from statemint.llm.pii import redact_personal_data
@@ -23,12 +22,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates, once; documents without an id stay."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id is null or doc_id = component_id").groupBy("doc_id").agg(F.min("text_id").alias("_id"))
-    first = first.where("doc_id is not null").select("_id").unionByName(groups.where("doc_id is null").select(F.col("text_id").alias("_id")).distinct())
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    return rows.join(first, F.col("_row") == F.col("_id"), "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    """Keeps one document of each group of near duplicates."""
+    return first_of_groups(docs)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
