@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from statemint.llm.fingerprints import BYTE_VALUES, Fingerprints, Words, mix, text_slices
 from statemint.llm.rows import text_id
-from statemint.session import materialize
+from statemint.session import discard, materialize
 
 ORDER = 4
 CLASS_BITS = 6
@@ -102,7 +102,7 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def train_model(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted stretch codes of all texts and their log probabilities. At most 2**24 of each reach the driver."""
-    counts = (docs.select("text").mapInArrow(_count_stretches, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toArrow()
+    counts = materialize(docs.select("text").mapInArrow(_count_stretches, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toArrow()
     codes, n = counts["code"].to_numpy(), counts["n"].to_numpy()
     order = np.argsort(codes)
     return codes[order], kneser_ney(codes[order], n[order]) if len(codes) else np.zeros(0, np.float32)
@@ -189,7 +189,10 @@ def _measure(model, keep: list[str]):
 
 
 def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The measures and verdict of each document beside the columns in `keep`: doc_id, text_id, lang or row, the whole row."""
+    """The measures and verdict of each document beside the columns in `keep`: doc_id, text_id, lang or row, the whole row.
+
+    The bands come from a first pass, which writes measures alone; texts are measured again instead of stored.
+    """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_id().alias("text_id"), F.xxhash64(text).alias("text_hash"),
                        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"), F.struct("*").alias("row"))
@@ -197,20 +200,26 @@ def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
     firsts = materialize(rows.select("text_id", "text_hash", "text").mapInArrow(_mark_texts, "text_id long, mark long")
                          .groupBy("mark").agg(F.min("text_id").alias("text_id")))
     model = docs.sparkSession.sparkContext.broadcast(train_model(rows.select("text_id", "text").join(firsts, "text_id", "left_semi").dropDuplicates(["text_id"])))
-    schema = T.StructType([*(rows.schema[c] for c in keep), *(T.StructField(c, T.LongType()) for c in COUNTS),
-                           T.StructField("log_perplexity", T.DoubleType()), T.StructField("mark", T.LongType())])
-    measured = materialize(
-        rows.select("text", "text_hash", *keep).mapInArrow(_measure(model, keep), schema)
-        .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
-    good = materialize(measured.where("not base_failed").groupBy("lang", "mark").agg(F.min("log_perplexity").alias("log_perplexity")))
+
+    def measured(names: list[str]) -> DataFrame:
+        schema = T.StructType([*(rows.schema[c] for c in names), *(T.StructField(c, T.LongType()) for c in COUNTS),
+                               T.StructField("log_perplexity", T.DoubleType()), T.StructField("mark", T.LongType())])
+        return rows.select("text", "text_hash", *names).mapInArrow(_measure(model, names), schema).withColumn(
+            "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+
+    # A narrow result is kept from the first pass; whole rows are not.
+    every = measured(keep) if "row" in keep else materialize(measured(keep))
+    narrow = measured(["lang"]) if "row" in keep else every
+    good = materialize(narrow.where("not base_failed").groupBy("lang", "mark").agg(F.min("log_perplexity").alias("log_perplexity")))
     # Written tables of one row for each language, so Spark knows that they are small and doesn't move the documents to them.
     middle = materialize(good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, F.lit(10000)).alias("median")))
     width = (good.join(middle, "lang").groupBy("lang", "median")
              .agg((1.4826 * F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("median")), 0.5, F.lit(10000))).alias("deviation")))
     bands = materialize(width.select("lang", "median", (F.greatest("deviation", F.lit(LEAST_DEVIATION)) * DEVIATIONS).alias("width")))
+    discard(firsts, good, middle)
     margin = SHORT_MARGIN / F.sqrt(F.greatest("word_chars", F.lit(1)))
     fits = F.coalesce(F.abs(F.col("log_perplexity") - F.col("median")) <= F.col("width") + margin, F.lit(True))
-    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits)
+    return every.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

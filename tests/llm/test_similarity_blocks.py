@@ -64,9 +64,5 @@ def test_similar_sets_share_a_needed_chunk(size):
         bands = [{jaccard_join.size_class(len(x)), jaccard_join.size_class(int(len(x) / 0.75 + 1e-9))} for x in (one, other)]
         shared = False
         for band in bands[0] & bands[1]:
-            kept = []
-            for x in (one, other):
-                keys, spare = jaccard_join.chunk_keys(x, band, 0.75)
-                kept.append(set(np.sort(keys)[spare:].tolist()))
-            shared |= bool(kept[0] & kept[1])
+            shared |= bool(np.intersect1d(*(jaccard_join.chunk_keys(x, band, 0.75) for x in (one, other))).size)
         assert shared
