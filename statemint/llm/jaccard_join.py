@@ -81,13 +81,15 @@ def size_class(size: int) -> int:
     return math.floor(math.log(size) / math.log(CLASS_WIDTH) + 1e-9)
 
 
-def chunk_keys(shingles: np.ndarray, band: int, threshold: float) -> np.ndarray:
-    """Names of the fullest chunks of a set's parity sketch, as many as a similar set needs to share one.
+def chunk_keys(shingles: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, int]:
+    """Names of chunks of a set's parity sketch, and how many of them no similar set needs.
 
     Sketches of one size class are cut alike. A chunk has so many bits that shingles
     hardly ever share one; it is kept as the combined hash of its odd bits. Sets that
-    differ in d shingles agree on all chunks but d, so d + 1 chunks of each are enough if
-    both take those that come first in one order. Full chunks agree by chance least often.
+    differ in d shingles agree on all chunks but d. So of n chunks, any n - d - 1 may be
+    left out: a similar set still shares one of the rest, if both leave out those that
+    come first in one order. Half of them, the emptiest, are left out here; the other
+    half are for the caller to choose.
     """
     largest = CLASS_WIDTH ** (band + 1)
     count = 1 << 31 if largest <= TINY else math.ceil(most_apart(largest, largest, threshold) * 1.5) + 64
@@ -98,8 +100,11 @@ def chunk_keys(shingles: np.ndarray, band: int, threshold: float) -> np.ndarray:
     new = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
     bits = np.bitwise_xor.reduceat(mix(spread[order]), new)
     keys = mix(bits + chunk[new].astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band))
-    apart = math.floor(most_apart(len(shingles), min(len(shingles) / threshold, largest), threshold))
-    return keys[np.lexsort((keys, -np.diff(np.r_[new, len(chunk)])))][: apart + 1]
+    spare = len(keys) - math.floor(most_apart(len(shingles), min(len(shingles) / threshold, largest), threshold)) - 1
+    spare = max(spare, 0)
+    fullest = np.lexsort((keys, -np.diff(np.r_[new, len(chunk)])))[: len(keys) - spare // 2]
+    # The last bit tells a set's two size classes apart.
+    return keys[fullest] & ~np.uint64(1) | np.uint64(band & 1), spare - spare // 2
 
 
 def _chunks(words: int, threshold: float):
@@ -108,19 +113,27 @@ def _chunks(words: int, threshold: float):
         for batch in batches:
             for node, one in zip(batch["node"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
                 bands = {size_class(len(one)), size_class(math.floor(len(one) / threshold + 1e-9))}
-                keys = np.concatenate([chunk_keys(one, band, threshold) for band in bands]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["chunk", "node"])
+                found = [chunk_keys(one, band, threshold) for band in bands]
+                keys = np.concatenate([keys for keys, _ in found]).view(np.int64)
+                spare = np.repeat(np.array([spare for _, spare in found], np.int32), [len(keys) for keys, _ in found])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node)), pa.array(spare)], ["chunk", "node", "spare"])
     return cut
 
 
 def _hubs(chunks: DataFrame) -> DataFrame:
-    """(node, hub, n): the sets that have n chunks in common with others, each beside the first set with that chunk.
+    """(node, hub, n): the sets that share n of their rarest chunks' names with others, each beside the first set of that name.
 
-    Similar sets have a hub in common; most sets have none at all.
+    Similar sets have a hub in common. Names that only one set has are counted, not
+    kept; a set with too few shared ones has no similar set at all.
     """
-    same = Window.partitionBy("chunk")
-    met = chunks.select("node", F.min("node").over(same).alias("hub"), F.max("node").over(same).alias("last"))
-    return materialize(met.where("hub < last").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n")))
+    shared = materialize(chunks.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("chunk"))).where("n > 1"))
+    commonest = Window.partitionBy("node", F.col("chunk").bitwiseAND(1)).orderBy(F.desc("n"), "chunk")
+    rare = materialize(shared.withColumn("place", F.row_number().over(commonest)).where("place > spare").select("chunk", "node"))
+    discard(shared)
+    first = rare.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("chunk", "hub")
+    near = materialize(rare.join(first, "chunk").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n")))
+    discard(rare)
+    return near
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -240,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     Null, empty and blank texts have no shingles and stay alone. A null doc_id
     joins groups but never names one. Other columns are ignored.
 
-    Equal sets are handled as one. Sets with a chunk in common meet at a hub,
+    Equal sets are handled as one. Sets with a rare chunk in common meet at a hub,
     the first set with that chunk. Each set is compared with its closest hub first;
     hubs whose sets are not all connected by then are compared in full, in blocks.
     """
@@ -250,7 +263,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     summaries = materialize(rows.mapInArrow(_summaries(words), f"doc_id {kind}, text_id long, node long, size long"))
     firsts = summaries.where("size > 0").groupBy("node").agg(F.min("text_id").alias("text_id"))
     texts = rows.select("text_id", "text").join(firsts, "text_id").dropDuplicates(["text_id"]).select("node", "text")
-    near_hub = _hubs(texts.mapInArrow(_chunks(words, threshold), "chunk long, node long"))
+    near_hub = _hubs(texts.mapInArrow(_chunks(words, threshold), "chunk long, node long, spare int"))
     found = firsts.join(near_hub.select("node").distinct(), "node")
     texts = rows.select("text_id", "text").join(found, "text_id").dropDuplicates(["text_id"]).select("node", "text")
     sets = materialize(texts.mapInArrow(_sets(words), "node long, shingles array<long>"))

@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statemint.llm.fingerprints import BYTE_VALUES, Fingerprints, Words, mix, text_slices
-from statemint.llm.rows import text_id
+from statemint.llm.rows import named_rows, text_id
 from statemint.session import discard, materialize
 
 ORDER = 4
@@ -142,7 +141,7 @@ def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["text_id"].slice(row, end - row), pa.array(marks)], ["text_id", "mark"])
 
 
-def _measure(model, keep: list[str]):
+def _measure(model):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, logs = model.value
         # Spread over all codes, the sorted arrays give each probability in one step.
@@ -181,37 +180,38 @@ def _measure(model, keep: list[str]):
                 columns = [words.count, _by_text(letters & (np.cumsum(in_words[:-1]) > 0), offsets), _by_text(SYMBOLS[data], offsets),
                            np.bincount(of[before], minlength=end - row), _by_text(np.cumsum(edges[:-1]) > 0, words.first)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[x].slice(row, end - row) for x in keep),
+                    [*(batch[x].slice(row, end - row) for x in ("doc_id", "text_id", "lang")),
                      *(pa.array(np.asarray(x, np.int64)) for x in columns), pa.array(fit, mask=n == 0),
                      pa.array(_lowest_windows(words, windows, batch["text_hash"].slice(row, end - row)))],
-                    [*keep, *COUNTS, "log_perplexity", "mark"])
+                    ["doc_id", "text_id", "lang", *COUNTS, "log_perplexity", "mark"])
     return measure
 
 
-def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The measures and verdict of each document beside the columns in `keep`: doc_id, text_id, lang or row, the whole row.
+def judge_quality(docs: DataFrame) -> DataFrame:
+    """Counts, log perplexity and verdict of each document, one row for each input row.
 
-    The bands come from a first pass, which writes measures alone; texts are measured again instead of stored.
+    Returns doc_id, text_id (a hash that tells rows with one doc_id apart), lang,
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity,
+    base_failed and kept. A document fails the base rules with fewer than 20 words
+    or with over 30% of its words in repeated 8-word windows. Others are kept
+    while their log perplexity lies in their language's band: five typical
+    deviations around the median, and a margin for short texts. Copies and near copies
+    count as one text there. A null or empty text has no words and fails;
+    null is a language of its own. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_id().alias("text_id"), F.xxhash64(text).alias("text_hash"),
-                       F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"), F.struct("*").alias("row"))
+                       F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"))
     # One text of each group of copies speaks for all, in the model and in the bands.
     firsts = materialize(rows.select("text_id", "text_hash", "text").mapInArrow(_mark_texts, "text_id long, mark long")
                          .groupBy("mark").agg(F.min("text_id").alias("text_id")))
     model = docs.sparkSession.sparkContext.broadcast(train_model(rows.select("text_id", "text").join(firsts, "text_id", "left_semi").dropDuplicates(["text_id"])))
-
-    def measured(names: list[str]) -> DataFrame:
-        schema = T.StructType([*(rows.schema[c] for c in names), *(T.StructField(c, T.LongType()) for c in COUNTS),
-                               T.StructField("log_perplexity", T.DoubleType()), T.StructField("mark", T.LongType())])
-        return rows.select("text", "text_hash", *names).mapInArrow(_measure(model, names), schema).withColumn(
-            "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-
-    # A narrow result is kept from the first pass; whole rows are not.
-    every = measured(keep) if "row" in keep else materialize(measured(keep))
-    narrow = measured(["lang"]) if "row" in keep else every
-    good = materialize(narrow.where("not base_failed").groupBy("lang", "mark").agg(F.min("log_perplexity").alias("log_perplexity")))
-    # Written tables of one row for each language, so Spark knows that they are small and doesn't move the documents to them.
+    kind = dict(docs.dtypes)["doc_id"]
+    measured = materialize(
+        rows.mapInArrow(_measure(model), f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, log_perplexity double, mark long")
+        .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
+    good = materialize(measured.where("not base_failed").groupBy("lang", "mark").agg(F.min_by("log_perplexity", "text_id").alias("log_perplexity")))
+    # Written tables of one row for each language, so Spark knows that they are small and moves no documents to them.
     middle = materialize(good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, F.lit(10000)).alias("median")))
     width = (good.join(middle, "lang").groupBy("lang", "median")
              .agg((1.4826 * F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("median")), 0.5, F.lit(10000))).alias("deviation")))
@@ -219,24 +219,9 @@ def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
     discard(firsts, good, middle)
     margin = SHORT_MARGIN / F.sqrt(F.greatest("word_chars", F.lit(1)))
     fits = F.coalesce(F.abs(F.col("log_perplexity") - F.col("median")) <= F.col("width") + margin, F.lit(True))
-    return every.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits)
-
-
-def judge_quality(docs: DataFrame) -> DataFrame:
-    """Counts, log perplexity and verdict of each document, one row for each input row.
-
-    Returns doc_id, text_id (a hash that tells rows with one doc_id apart), lang,
-    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity,
-    base_failed and kept. A document fails the base rules with fewer than 20 words
-    or with over 30% of its words in repeated 8-word windows. Others are kept
-    while their log perplexity lies in their language's band: five typical
-    deviations around the median, and a margin for short texts. Copies and near copies
-    count as one text there. A null or empty text has no words and fails;
-    null is a language of its own. Other columns are ignored.
-    """
-    return _judged(docs, ["doc_id", "text_id", "lang"]).select("doc_id", "text_id", "lang", *COUNTS, "log_perplexity", "base_failed", "kept")
+    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits).drop("median", "width", "mark")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
-    return _judged(docs, ["lang", "row"]).where("kept").select("row.*")
+    return named_rows(docs, judge_quality(docs).where("kept").select("doc_id", "text_id")).select("row.*")

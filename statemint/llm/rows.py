@@ -25,13 +25,17 @@ def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(named, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
+def named_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(row, doc_id, text_id) of the documents named in `chosen` (doc_id, text_id)."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_id().alias("text_id"))
+    named = chosen.select(F.col("doc_id").alias("of_doc_id"), F.col("text_id").alias("of_text_id"))
+    return rows.join(named, [rows["text_id"] == named["of_text_id"], rows["doc_id"].eqNullSafe(named["of_doc_id"])], "left_semi")
+
+
 def chosen_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents named in `chosen` (doc_id, text_id, n), each once, with all their columns; n tells how many rows a name has."""
-    names = ["doc_id", "text_id"]
     chosen = materialize(chosen)
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_id().alias("text_id"))
-    named = chosen.select(*(F.col(c).alias(f"of_{c}") for c in names))
-    kept = rows.join(named, [rows["text_id"] == named["of_text_id"], rows["doc_id"].eqNullSafe(named["of_doc_id"])], "left_semi")
+    kept = named_rows(docs, chosen)
     if not chosen.where("n > 1").isEmpty():
-        kept = kept.dropDuplicates(names)
+        kept = kept.dropDuplicates(["doc_id", "text_id"])
     return kept.select("row.*")
