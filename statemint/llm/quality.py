@@ -34,6 +34,8 @@ SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = 1
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 8
+# Bytes of text measured at a time: many arrays of eight bytes each go with every one.
+MEASURED_BYTES = 1 << 19
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 # A document is kept while its log perplexity lies within this many typical
@@ -148,7 +150,7 @@ def _measure(model):
         table = np.full(1 << ORDER * CLASS_BITS, logs.min() if len(logs) else 0, np.float32)
         table[codes] = logs
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch["text"]):
+            for row, end, data, offsets in text_slices(batch["text"], MEASURED_BYTES):
                 words = Words(data, offsets)
                 letters = ~np.isin(data & 0xC0, [0x80])
                 in_words = np.zeros(len(data) + 1, np.int64)
