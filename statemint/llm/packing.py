@@ -11,6 +11,10 @@ import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from statemint.session import materialize
 
 SEPARATOR = np.zeros(1, "<u4").tobytes()
 # How the tokenizer cuts normalised text, and how its vocabulary spells bytes:
@@ -19,6 +23,8 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SPELLING = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 _MOST_KNOWN = 1_000_000
+# About as many pieces of open sequences as one task packs again.
+REPACKED_AT_ONCE = 1 << 20
 
 
 class _Pieces(dict):
@@ -79,11 +85,15 @@ def _encoder(definition: str) -> WordEncoder:
 
 
 class BestFit:
-    """Open sequences by free space. A bitset names the free spaces at hand; beyond `most_open`, the fullest sequence closes."""
+    """Open sequences by free space. A bitset names the free spaces at hand; beyond `most_open`, the fullest sequence closes.
+
+    `closed` gathers the sequences that take nothing more, for the caller to empty.
+    """
 
     def __init__(self, size: int, most_open: int, first: int):
         self.size, self.most_open, self.next = size, most_open, first
         self.spaces, self.open, self.by_space = 0, 0, [[] for _ in range(size + 1)]
+        self.closed: list[int] = []
 
     def _take(self, space: int) -> int:
         sequence = self.by_space[space].pop()
@@ -106,38 +116,60 @@ class BestFit:
             self.spaces |= 1 << (space - length)
             self.open += 1
             if self.open > self.most_open:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)
+                self.closed.append(self._take((self.spaces & -self.spaces).bit_length() - 1))
+        else:
+            self.closed.append(sequence)
         return sequence, self.size - space
 
 
-def _pack(definition: str, size: int, most_open: int):
+def _pack(definition: str, size: int, most_open: int, kind: pa.DataType):
+    types = [kind, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+
+    def rows(pieces: list[tuple], is_open: bool) -> pa.RecordBatch:
+        columns = zip(*pieces, strict=True) if pieces else [()] * len(types)
+        return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), pa.array([is_open] * len(pieces), pa.bool_())],
+                                          ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset", "is_open"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         bins = BestFit(size, most_open, TaskContext.get().partitionId() << 40)
+        held: dict[int, list[tuple]] = {}
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
                 pieces = []
-                for row, text in enumerate(batch["text"].to_pylist()):
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                     ids = encoder.encode(text or "") + SEPARATOR
-                    pieces += [(row, k, ids[start : start + 4 * size]) for k, start in enumerate(range(0, len(ids), 4 * size))]
-                pieces.sort(key=lambda piece: -len(piece[2]))
-                placed = [bins.place(len(ids) // 4) for _, _, ids in pieces]
-                row, k, ids = zip(*pieces, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(row)), pa.array(k, pa.int32()), pa.array([x * size for x in k], pa.int64()),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                     pa.array([s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+                    pieces += [(doc_id, k, k * size, ids[start : start + 4 * size]) for k, start in enumerate(range(0, len(ids), 4 * size))]
+                pieces.sort(key=lambda piece: -len(piece[3]))
+                for doc_id, k, start, ids in pieces:
+                    sequence, offset = bins.place(len(ids) // 4)
+                    held.setdefault(sequence, []).append((doc_id, k, start, len(ids) // 4, ids, sequence, offset))
+                yield rows([piece for sequence in bins.closed for piece in held.pop(sequence)], False)
+                bins.closed.clear()
+        yield rows([piece for pieces in held.values() for piece in pieces], True)
     return pack
 
 
+def _repack(size: int):
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Negative numbers, since the first tasks number their sequences from 0 up. A task gets a bounded number of pieces, so none need close early.
+        bins = BestFit(size, 2 * REPACKED_AT_ONCE, -(TaskContext.get().partitionId() + 1) << 40)
+        for batch in batches:
+            placed = [bins.place(length) for length in batch["length"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["old_id"], batch["old_offset"], *(pa.array(x, pa.int64()) for x in zip(*placed, strict=True))],
+                                             ["old_id", "old_offset", "new_id", "new_offset"])
+    return repack
+
+
 def pack_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 2048, most_open: int = 1024) -> DataFrame:
     """Token sequences of at most `size` tokens, packed from whole documents.
 
     A document is its token ids and then id 0; only longer documents are cut, into
     pieces of `size`. Each task fills sequences of its own and keeps a fixed
-    number open. Returns one row for each piece: doc_id, piece (from 0), start
+    number open. The pieces of those still open at its end are packed again with those
+    of other tasks, longest first, so the number of tasks hardly changes the number of sequences.
+    Returns one row for each piece: doc_id, piece (from 0), start
     (the document's ids before it), length, ids (little-endian unsigned 32-bit),
     sequence_id and offset (the piece's place in its sequence). A null or empty
     text is a single 0; repeated rows are packed as often as they occur. Other
@@ -146,7 +178,16 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 20
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(
-        _pack(definition, size, most_open),
-        f"doc_id {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    doc_id = docs.schema["doc_id"]
+    packed = materialize(docs.select("doc_id", "text").mapInArrow(
+        _pack(definition, size, most_open, to_arrow_type(doc_id.dataType)),
+        f"doc_id {doc_id.dataType.simpleString()}, piece int, start long, length long, ids binary, sequence_id long, offset long, is_open boolean"))
+    # Lengths and places alone, of at most `most_open` sequences from each task, however much text it read.
+    left = packed.where("is_open").select(F.col("sequence_id").alias("old_id"), F.col("offset").alias("old_offset"), "length")
+    tasks = max(1, -(-left.count() // REPACKED_AT_ONCE))
+    moved = (left.repartition(tasks, "old_id").sortWithinPartitions(F.desc("length"), "old_id", "old_offset")
+             .mapInArrow(_repack(size), "old_id long, old_offset long, new_id long, new_offset long"))
+    columns = ["doc_id", "piece", "start", "length", "ids"]
+    again = packed.where("is_open").join(moved, (F.col("sequence_id") == F.col("old_id")) & (F.col("offset") == F.col("old_offset"))).select(
+        *columns, F.col("new_id").alias("sequence_id"), F.col("new_offset").alias("offset"))
+    return packed.where("not is_open").select(*columns, "sequence_id", "offset").unionByName(again)
