@@ -56,5 +56,11 @@ class SheetLayout:
     summary: SummaryLayout = field(default_factory=SummaryLayout)
     installment: InstallmentLayout = field(default_factory=InstallmentLayout)
 
+    def positions(self) -> list[int]:
+        """Every cell position that an extractor reads, ascending."""
+        t, s, i = self.transaction, self.summary, self.installment
+        return sorted({self.marker_pos, t.transaction_date, t.value_date, t.description, t.amount, s.label, s.value, i.merchant_name,
+                       i.enrollment_date, i.principal, i.interest, i.total, i.installment_no, i.total_installments})
+
 
 DEFAULT_LAYOUT = SheetLayout()

@@ -46,6 +46,23 @@ def cell_value(pos: int, layout: SheetLayout = DEFAULT_LAYOUT) -> Column:
     return F.when(~c.isin(*layout.blank_tokens), c)
 
 
+def cells_as_columns(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The sheet rows with each cell that the extractors use in a column of its own.
+
+    Written as Parquet, such a table lets every extractor read its own cells
+    alone, where an array column is always read whole. `with_cells` turns it
+    back into sheet rows.
+    """
+    return grid.select("source_path", "file_name", "row_idx", *[cell(pos).alias(f"cell_{pos}") for pos in layout.positions()])
+
+
+def with_cells(columns: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Sheet rows over a table of `cells_as_columns`; cells that no extractor uses are NULL."""
+    used = set(layout.positions())
+    cells = [F.col(f"cell_{pos}") if pos in used else F.lit(None).cast("string") for pos in range(max(used) + 1)]
+    return columns.select("source_path", "file_name", "row_idx", F.array(*cells).alias("cells"))
+
+
 def _chunk_of(row: Column, chunk_rows: int) -> Column:
     return F.floor(row / F.lit(chunk_rows)).cast("int")
 
@@ -54,18 +71,17 @@ def markers(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
     """(source_path, _open, _close) per file with an opening marker.
 
     `_open` is the first data row whose marker cell is the opening text,
-    `_close` the first closing row after it (NULL if none). Only marker rows
-    are shuffled.
+    `_close` the first closing row after it (NULL if none). The sheets are read
+    once and only marker rows are shuffled.
     """
     marker = cell(layout.marker_pos)
-    data_row = F.col("row_idx") >= 1
-    opens = (grid.where(data_row & (marker == layout.opening_marker))
-             .groupBy("source_path").agg(F.min("row_idx").alias("_open")))
-    closes = (grid.where(data_row & (marker == layout.closing_marker))
-              .select("source_path", F.col("row_idx").alias("_row")))
-    return (opens.join(closes, "source_path", "left")
-            .groupBy("source_path", "_open")
-            .agg(F.min(F.when(F.col("_row") > F.col("_open"), F.col("_row"))).alias("_close")))
+    is_open = marker == layout.opening_marker
+    rows = (grid.where((F.col("row_idx") >= 1) & marker.isin(layout.opening_marker, layout.closing_marker))
+            .select("source_path", "row_idx", is_open.alias("_is_open")))
+    first_open = F.min(F.when(F.col("_is_open"), F.col("row_idx"))).over(Window.partitionBy("source_path"))
+    closes = ~F.col("_is_open") & (F.col("row_idx") > F.col("_open"))
+    return (rows.withColumn("_open", first_open).where(F.col("_open").isNotNull())
+            .groupBy("source_path", "_open").agg(F.min(F.when(closes, F.col("row_idx"))).alias("_close")))
 
 
 def block_rows(grid: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, chunk_rows: int = CHUNK_ROWS,
@@ -264,6 +280,7 @@ __all__ = [
     "block_rows",
     "cell",
     "cell_value",
+    "cells_as_columns",
     "extract_installments",
     "extract_summaries",
     "extract_transactions",
@@ -271,4 +288,5 @@ __all__ = [
     "markers",
     "statement_section_bounds",
     "transaction_rows",
+    "with_cells",
 ]

@@ -80,13 +80,16 @@ def plan_load(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT
               tables=STAGED_TABLES, choose=None) -> LoadPlan:
     """Decide every listed file and derive the staged rows of the loaded ones.
 
-    The per-file marker rows and decisions are small (one row per file) and
-    feed the checks, the status log and the three table writes, so both are
-    written once to the checkpoint folder.
+    The sheets are read once: the cells that the extractors use are written as
+    columns to the checkpoint folder, and every later step reads its own
+    columns there. The per-file marker rows and decisions are small (one row
+    per file) and feed several steps, so they are written too.
 
     `choose`, given the decisions, may return the (source_path, account_id,
     file_name) of the files whose rows to take; by default all loaded files.
     """
+    columns = materialize(extract.cells_as_columns(grid, layout))
+    grid = extract.with_cells(columns, layout)
     marks = materialize(extract.markers(grid, layout))
     decided = materialize(decide_files(listing, grid, layout, marks))
     tags = (decided.where(F.col("status") == "loaded").select("source_path", "account_id", "file_name")
@@ -101,7 +104,7 @@ def plan_load(listing: DataFrame, grid: DataFrame, layout: SheetLayout = DEFAULT
         "installment_lines": lambda: tagged(extract.extract_installments(grid, layout), INSTALLMENT_LINES),
     }
     return LoadPlan(status=decided.select(*LOAD_STATUS.fieldNames()),
-                    tables={t: builders[t]() for t in tables}, written=(marks, decided))
+                    tables={t: builders[t]() for t in tables}, written=(columns, marks, decided))
 
 
 def load_into(store: StatementStore, plan: LoadPlan, kind: str = "append", batch_id: int | None = None,

@@ -51,6 +51,16 @@ def test_directory_load_appends_exactly_the_extracted_rows(spark, sf_small, scra
                                                                                     "reason"))
 
 
+def test_load_reads_the_sheets_once_and_each_table_its_own_cells(spark, sf_small):
+    listing, grid = landing(spark, sf_small)
+    plan = loading.plan_load(listing, grid)
+    sheets = set(grid.inputFiles())
+    assert sheets and not any(sheets & set(df.inputFiles()) for df in [plan.status, *plan.tables.values()])
+    read = plan.tables["installment_lines"]._jdf.queryExecution().executedPlan().toString()
+    assert "cell_35" in read and "cell_33" not in read
+    plan.release()
+
+
 def test_incremental_load_never_repeats_rows_after_reruns_and_stops(spark, sf_small, scratch_dir):
     root = os.path.join(scratch_dir, "store")
     listing, grid = landing(spark, sf_small)
