@@ -239,7 +239,7 @@ def test_chunked_fill_down_matches_whole_file_fill(spark, sf_tiny):
 
 def test_two_plans_with_one_key_both_count(spark):
     from statemint.operators.installments import future_installment_obligations
-    rows = [(1, "Shop", "2025-01-05", p, p, k, 3, f"Gold_20250{k}.xls") for p in (10, 25) for k in (1, 2)]
-    dated = spark.createDataFrame(rows, "account_id long, merchant_name string, enrollment_date string, principal int, total int,"
-                                        " installment_no int, total_installments int, file_name string")
+    rows = [(1, "Shop", "2025-01-05", p, 0, p, k, 3, f"Gold_20250{k}.xls") for p in (10, 25) for k in (1, 2)]
+    dated = spark.createDataFrame(rows, "account_id long, merchant_name string, enrollment_date string, principal int, interest int,"
+                                        " total int, installment_no int, total_installments int, file_name string")
     assert [(int(r.projected_amount), r.plans) for r in future_installment_obligations(dated).collect()] == [(35, 2)]
