@@ -1,10 +1,4 @@
-"""Quality rules for documents: repetition and length, and n-gram perplexity within bands of each language.
-
-The language model is a modified Kneser-Ney model of four-letter stretches. Spark
-counts them over all texts, copies once. Letters fall into 64 classes, so there are at most
-2**24 stretches whatever the size of the corpus, and the finished model, two
-sorted arrays of codes and log probabilities, is small enough to hand to every task.
-"""
+"""Quality rules for documents: repetition and length, and n-gram perplexity within bands of each language."""
 
 from __future__ import annotations
 
@@ -16,19 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statemint.llm.fingerprints import BYTE_VALUES, Fingerprints, Words, mix, text_slices
+from statemint.llm.perplexity import log_perplexities
 from statemint.llm.rows import named_rows, text_id
 from statemint.session import discard, materialize
 
-ORDER = 4
-CLASS_BITS = 6
-#: Class of each byte: white space 0, letters 1-26 in either case, digits 27, common punctuation 28, other signs 29, bytes of other letters 30-61.
-CLASSES = np.full(256, 29, np.uint32)
-CLASSES[[32, *range(9, 14)]] = 0
-CLASSES[65:91] = CLASSES[97:123] = np.arange(1, 27)
-CLASSES[48:58] = 27
-CLASSES[[ord(c) for c in ".,;:'\"()?!-"]] = 28
-CLASSES[128:] = 30 + (np.arange(128) & 31)
-
 SYMBOLS = np.zeros(256, np.int64)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = 1
 
@@ -40,73 +25,11 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 # A document is kept while its log perplexity lies within this many typical
 # deviations of its language's median; chance moves short texts further, so
-# they get a margin of SHORT_MARGIN / sqrt(letters) more.
+# they get a margin of SHORT_MARGIN / sqrt(words) more.
 DEVIATIONS = 5.0
-SHORT_MARGIN = 2.0
+SHORT_MARGIN = 7.0
 # Ordinary prose of one language spreads this far; near copies of one text spread less and would narrow the band.
-LEAST_DEVIATION = 0.02
-
-
-def _stretches(data: np.ndarray) -> np.ndarray:
-    classes = CLASSES[data]
-    codes = classes[: len(classes) - ORDER + 1].copy() if len(classes) >= ORDER else np.zeros(0, np.uint32)
-    for k in range(1, ORDER):
-        codes <<= np.uint32(CLASS_BITS)
-        codes |= classes[k : len(codes) + k]
-    return codes
-
-
-def _inside(offsets: np.ndarray, length: int) -> np.ndarray:
-    """Which stretches lie within one text."""
-    keep = np.ones(max(length - ORDER + 1, 0), bool)
-    for k in range(1, ORDER):
-        cut = offsets[1:-1] - k
-        keep[cut[(cut >= 0) & (cut < len(keep))]] = False
-    return keep
-
-
-def _count_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << ORDER * CLASS_BITS, np.int64)
-    for batch in batches:
-        for _, _, data, offsets in text_slices(batch["text"]):
-            codes, n = np.unique(_stretches(data)[_inside(offsets, len(data))], return_counts=True)
-            total[codes] += n
-    codes = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(total[codes])], ["code", "n"])
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(int(np.count_nonzero(counts == k)), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.array([0, *(np.clip(d, 0.1, k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))])
-
-
-def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last letter class of each stretch after the ones before it.
-
-    The longest stretches use their counts, shorter ones the number of classes
-    seen before them; each level passes on what its discounts free.
-    """
-    levels = [(codes.astype(np.int64), counts.astype(np.int64))]
-    for order in range(ORDER - 1, 0, -1):
-        levels.append(np.unique(levels[-1][0] & ((1 << order * CLASS_BITS) - 1), return_counts=True))
-    lower_codes, lower = np.zeros(1, np.int64), np.full(1, 1 / (1 << CLASS_BITS))
-    for order, (these, n) in enumerate(reversed(levels), 1):
-        off = _discounts(n)[np.minimum(n, 3)]
-        _, context = np.unique(these >> CLASS_BITS, return_inverse=True)
-        total, freed = np.bincount(context, n)[context], np.bincount(context, off)[context]
-        shorter = np.searchsorted(lower_codes, these & ((1 << (order - 1) * CLASS_BITS) - 1))
-        lower_codes, lower = these, (n - off + freed * lower[shorter]) / total
-    return np.log(lower).astype(np.float32)
-
-
-def train_model(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted stretch codes of all texts and their log probabilities. At most 2**24 of each reach the driver."""
-    counts = materialize(docs.select("text").mapInArrow(_count_stretches, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toArrow()
-    codes, n = counts["code"].to_numpy(), counts["n"].to_numpy()
-    order = np.argsort(codes)
-    return codes[order], kneser_ney(codes[order], n[order]) if len(codes) else np.zeros(0, np.float32)
+LEAST_DEVIATION = 0.1
 
 
 def _by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -140,53 +63,42 @@ def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, end, data, offsets in text_slices(batch["text"]):
             words = Words(data, offsets)
             marks = _lowest_windows(words, Fingerprints(words.fingerprints()).every(REPEAT_WINDOW), batch["text_hash"].slice(row, end - row))
-            yield pa.RecordBatch.from_arrays([batch["text_id"].slice(row, end - row), pa.array(marks)], ["text_id", "mark"])
-
-
-def _measure(model):
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, logs = model.value
-        # Spread over all codes, the sorted arrays give each probability in one step.
-        table = np.full(1 << ORDER * CLASS_BITS, logs.min() if len(logs) else 0, np.float32)
-        table[codes] = logs
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch["text"], MEASURED_BYTES):
-                words = Words(data, offsets)
-                letters = ~np.isin(data & 0xC0, [0x80])
-                in_words = np.zeros(len(data) + 1, np.int64)
-                np.add.at(in_words, words.start, 1)
-                np.add.at(in_words, words.end, -1)
-                marks = Fingerprints(words.fingerprints())
-                text = words.text_of_word()
-                windows = marks.every(REPEAT_WINDOW)
-                at = np.flatnonzero(words.first[1:][text[: len(windows)]] - np.arange(len(windows)) >= REPEAT_WINDOW)
-                again, _ = _copies(windows[at], text[at])
-                edges = np.zeros(len(words.start) + 1, np.int64)
-                np.add.at(edges, at[again], 1)
-                np.add.at(edges, at[again] + REPEAT_WINDOW, -1)
-
-                breaks = np.flatnonzero(data == 10)
-                start = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
-                start = start[start < len(data)]
-                stop = np.minimum(np.append(start[1:], len(data)), np.append(breaks, len(data))[np.searchsorted(breaks, start)])
-                filled = np.searchsorted(words.start, stop) > np.searchsorted(words.start, start)
-                start, stop = start[filled], stop[filled]
-                of = np.searchsorted(offsets, start, "right") - 1
-                _, before = _copies(mix(Fingerprints(BYTE_VALUES[data])(start, stop - start) + (stop - start).astype(np.uint64)), of)
-
-                logs_here = np.zeros(len(data))
-                known = np.flatnonzero(_inside(offsets, len(data)))
-                logs_here[known] = table[_stretches(data)[known]]
-                n = np.maximum(np.diff(offsets) - ORDER + 1, 0)
-                fit = -_by_text(logs_here, offsets) / np.maximum(n, 1)
-                columns = [words.count, _by_text(letters & (np.cumsum(in_words[:-1]) > 0), offsets), _by_text(SYMBOLS[data], offsets),
-                           np.bincount(of[before], minlength=end - row), _by_text(np.cumsum(edges[:-1]) > 0, words.first)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[x].slice(row, end - row) for x in ("doc_id", "text_id", "lang")),
-                     *(pa.array(np.asarray(x, np.int64)) for x in columns), pa.array(fit, mask=n == 0),
-                     pa.array(_lowest_windows(words, windows, batch["text_hash"].slice(row, end - row)))],
-                    ["doc_id", "text_id", "lang", *COUNTS, "log_perplexity", "mark"])
-    return measure
+            yield pa.RecordBatch.from_arrays([batch["text_id"].slice(row, end - row), pa.array(marks), pa.array(words.count)], ["text_id", "mark", "words"])
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch["text"], MEASURED_BYTES):
+            words = Words(data, offsets)
+            letters = ~np.isin(data & 0xC0, [0x80])
+            in_words = np.zeros(len(data) + 1, np.int64)
+            np.add.at(in_words, words.start, 1)
+            np.add.at(in_words, words.end, -1)
+            marks = Fingerprints(words.fingerprints())
+            text = words.text_of_word()
+            windows = marks.every(REPEAT_WINDOW)
+            at = np.flatnonzero(words.first[1:][text[: len(windows)]] - np.arange(len(windows)) >= REPEAT_WINDOW)
+            again, _ = _copies(windows[at], text[at])
+            edges = np.zeros(len(words.start) + 1, np.int64)
+            np.add.at(edges, at[again], 1)
+            np.add.at(edges, at[again] + REPEAT_WINDOW, -1)
+
+            breaks = np.flatnonzero(data == 10)
+            start = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
+            start = start[start < len(data)]
+            stop = np.minimum(np.append(start[1:], len(data)), np.append(breaks, len(data))[np.searchsorted(breaks, start)])
+            filled = np.searchsorted(words.start, stop) > np.searchsorted(words.start, start)
+            start, stop = start[filled], stop[filled]
+            of = np.searchsorted(offsets, start, "right") - 1
+            _, before = _copies(mix(Fingerprints(BYTE_VALUES[data])(start, stop - start) + (stop - start).astype(np.uint64)), of)
+
+            columns = [words.count, _by_text(letters & (np.cumsum(in_words[:-1]) > 0), offsets), _by_text(SYMBOLS[data], offsets),
+                       np.bincount(of[before], minlength=end - row), _by_text(np.cumsum(edges[:-1]) > 0, words.first)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[x].slice(row, end - row) for x in ("doc_id", "text_id", "lang")),
+                 *(pa.array(np.asarray(x, np.int64)) for x in columns),
+                 pa.array(_lowest_windows(words, windows, batch["text_hash"].slice(row, end - row)))],
+                ["doc_id", "text_id", "lang", *COUNTS, "mark"])
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -205,12 +117,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text_id().alias("text_id"), F.xxhash64(text).alias("text_hash"),
                        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"))
     # One text of each group of copies speaks for all, in the model and in the bands.
-    firsts = materialize(rows.select("text_id", "text_hash", "text").mapInArrow(_mark_texts, "text_id long, mark long")
-                         .groupBy("mark").agg(F.min("text_id").alias("text_id")))
-    model = docs.sparkSession.sparkContext.broadcast(train_model(rows.select("text_id", "text").join(firsts, "text_id", "left_semi").dropDuplicates(["text_id"])))
+    firsts = materialize(rows.select("text_id", "text_hash", "text").mapInArrow(_mark_texts, "text_id long, mark long, words long")
+                         .groupBy("mark").agg(F.min("text_id").alias("text_id"), F.min_by("words", "text_id").alias("words")))
+    words = firsts.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    scores = log_perplexities(rows, rows.join(firsts, "text_id", "left_semi"), words)
     kind = dict(docs.dtypes)["doc_id"]
+    counted = rows.mapInArrow(_measure, f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, mark long")
     measured = materialize(
-        rows.mapInArrow(_measure(model), f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, log_perplexity double, mark long")
+        counted.join(scores, "text_id", "left").select("doc_id", "text_id", "lang", *COUNTS, "log_perplexity", "mark")
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
     good = materialize(measured.where("not base_failed").groupBy("lang", "mark").agg(F.min_by("log_perplexity", "text_id").alias("log_perplexity")))
     # Written tables of one row for each language, so Spark knows that they are small and moves no documents to them.
@@ -218,8 +132,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     width = (good.join(middle, "lang").groupBy("lang", "median")
              .agg((1.4826 * F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("median")), 0.5, F.lit(10000))).alias("deviation")))
     bands = materialize(width.select("lang", "median", (F.greatest("deviation", F.lit(LEAST_DEVIATION)) * DEVIATIONS).alias("width")))
-    discard(firsts, good, middle)
-    margin = SHORT_MARGIN / F.sqrt(F.greatest("word_chars", F.lit(1)))
+    discard(firsts, scores, good, middle)
+    margin = SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
     fits = F.coalesce(F.abs(F.col("log_perplexity") - F.col("median")) <= F.col("width") + margin, F.lit(True))
     return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits).drop("median", "width", "mark")
 

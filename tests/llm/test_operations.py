@@ -18,7 +18,7 @@ from statemint.llm.licenses import scan_licenses
 from statemint.llm.mixing import mix_sources
 from statemint.llm.packing import BestFit, pack_sequences
 from statemint.llm.pii import personal_data, redact_personal_data
-from statemint.llm.quality import judge_quality, kneser_ney
+from statemint.llm.quality import judge_quality
 from statemint.llm.sharding import shuffled_shards
 from statemint.llm.suffix_dedup import remove_repeated_strings
 from statemint.llm.vector_search import scaled, top_inner_products
@@ -131,7 +131,7 @@ def test_shards_are_even_and_gapless(docs):
     _same([(r.doc_id, r.size, r.text_crc32) for r in got], [(d, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for d, t, *_ in _texts()])
 
 
-def test_quality_counts_and_model(docs):
+def test_quality_counts(docs):
     want = []
     for doc, text, *_ in _texts():
         words = _words(text)
@@ -141,9 +141,6 @@ def test_quality_counts_and_model(docs):
     got = judge_quality(docs).collect()
     _same([(r.doc_id, r.n_words, r.word_chars, r.n_repeat_words, r.base_failed) for r in got], want)
     assert not any(r.kept and r.base_failed for r in got)
-    codes = np.array([a << 18 | b << 12 | 3 << 6 | c for a in (1, 2) for b in (1, 2) for c in range(64)])
-    total = np.bincount(codes >> 6, np.exp(kneser_ney(codes, np.arange(len(codes)) % 5 + 1)))
-    assert total[total > 0] == pytest.approx(1, abs=1e-3)
 
 
 def test_packing_round_trip(docs):
