@@ -150,6 +150,10 @@ class WordModel(NamedTuple):
         likely = (counts - self.off[np.minimum(counts, 3)]) / self.total[first] + self.freed[first] * self.alone[second]
         return np.rint(-UNIT * np.log(likely)).astype(np.int64)
 
+    def logs_alone(self, pairs: np.ndarray) -> np.ndarray:
+        """The same for the second words whatever stands before them. Copies of a text hardly change these."""
+        return np.rint(-UNIT * np.log(self.alone[(pairs & np.uint64(SLOTS - 1)).astype(np.int64)])).astype(np.int64)
+
 
 def word_model(slots: np.ndarray, figures: dict[str, np.ndarray]) -> WordModel:
     """The smoothed model of single words; a word counts by how many different words stand before it."""
@@ -174,8 +178,8 @@ def _elsewhere(pairs: np.ndarray, own: np.ndarray, known: np.ndarray, counts: np
     return np.where(found, np.maximum(counts[at] - own, 0), 0), found
 
 
-_ASKED = "chunk long, bucket long, pairs binary, texts binary, own binary, ids binary, sums binary, n binary"
-_ANSWERED = "chunk long, texts binary, sums binary, ids binary, n binary"
+_ASKED = "chunk long, bucket long, pairs binary, texts binary, own binary, ids binary, sums binary, alone binary, n binary"
+_ANSWERED = "chunk long, texts binary, sums binary, ids binary, alone binary, n binary"
 _ASKED_TYPES = pa.schema([(part.split()[0], pa.int64() if part.endswith("long") else pa.binary()) for part in _ASKED.split(", ")])
 _ANSWERED_TYPES = pa.schema([_ASKED_TYPES.field(part.split()[0]) for part in _ANSWERED.split(", ")])
 
@@ -190,7 +194,7 @@ def _ask(shared, buckets: int):
         elsewhere, often = _elsewhere(pairs, own, known, counts)
         sums = np.bincount(text[often], own[often] * model.logs(pairs[often], elsewhere[often]), texts)
         rows = [{"chunk": chunk, "bucket": chunk % buckets, "ids": np.concatenate(ids).tobytes(), "sums": _packed(sums),
-                 "n": _packed(np.bincount(text, own, texts))}]
+                 "alone": _packed(np.bincount(text, own * model.logs_alone(pairs), texts)), "n": _packed(np.bincount(text, own, texts))}]
         order = np.flatnonzero(~often)
         order = order[np.argsort(pairs[order], kind="stable")]
         for bucket, at in _by_bucket(pairs[order], buckets):
@@ -234,19 +238,21 @@ def _answer(shared):
 
 
 def _gather(answers: pa.Table) -> pa.Table:
-    """The log perplexity of each text of one chunk."""
+    """The log perplexities of each text of one chunk."""
     rows = answers.to_pylist()
     own = next(row for row in rows if row["ids"] is not None)
     sums, n = _unpacked(own["sums"]).astype(np.int64), _unpacked(own["n"]).astype(np.int64)
     for row in rows:
         if row["ids"] is None:
             sums[_from_steps(row["texts"]).astype(np.int64)] += _unpacked(row["sums"]).astype(np.int64)
-    return pa.table({"text_id": np.frombuffer(own["ids"], np.int64), "log_perplexity": pa.array(sums / UNIT / np.maximum(n, 1), mask=n == 0)})
+    each = [pa.array(x / UNIT / np.maximum(n, 1), mask=n == 0) for x in (sums, _unpacked(own["alone"]))]
+    return pa.table([pa.array(np.frombuffer(own["ids"], np.int64)), *each], ["text_id", "log_perplexity", "word_log_perplexity"])
 
 
 def log_perplexities(texts: DataFrame, training: DataFrame, words: int, frequent: int = FREQUENT, bucket_words: int = BUCKET_WORDS) -> DataFrame:
-    """text_id and log_perplexity of each of `texts` (text_id, text) under a model of the `training` texts.
+    """text_id, log_perplexity and word_log_perplexity of each of `texts` (text_id, text) under a model of the `training` texts.
 
+    The first judges each word by the one before it, the second by itself.
     `words` is about how many words `training` has; it sets the number of buckets.
     A text's own pairs are taken off their counts, so that it is judged by the others
     and rare text can't vouch for itself. Perplexity is null for texts of fewer than
@@ -264,7 +270,7 @@ def log_perplexities(texts: DataFrame, training: DataFrame, words: int, frequent
     shared = spark.sparkContext.broadcast((model, often["pair"].to_numpy().astype(np.uint64), often["n"].to_numpy()))
     asked = texts.select("text_id", "text").mapInArrow(_ask(shared, buckets), _ASKED)
     answered = asked.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(_answer(shared), _ANSWERED)
-    scored = materialize(answered.groupBy("chunk").applyInArrow(_gather, "text_id long, log_perplexity double")
-                         .groupBy("text_id").agg(F.max("log_perplexity").alias("log_perplexity")))
+    scored = materialize(answered.groupBy("chunk").applyInArrow(_gather, "text_id long, log_perplexity double, word_log_perplexity double")
+                         .groupBy("text_id").agg(*(F.max(c).alias(c) for c in ("log_perplexity", "word_log_perplexity"))))
     discard(counted)
     return scored

@@ -18,13 +18,17 @@ SYMBOLS = np.zeros(256, np.int64)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = 1
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Of each word after the one before it, which rises where words don't belong together, and of
+# each word alone, which falls where a text is monotonous. Only the second may reject a text for being
+# too likely: by the first, any text with near copies or quotations elsewhere is.
+PERPLEXITIES = ("log_perplexity", "word_log_perplexity")
 REPEAT_WINDOW = 8
 # Bytes of text measured at a time: many arrays of eight bytes each go with every one.
 MEASURED_BYTES = 1 << 19
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# A document is kept while its log perplexity lies within this many typical
-# deviations of its language's median; chance moves short texts further, so
+# A document is kept while its log perplexities lie within this many typical
+# deviations of its language's medians; chance moves short texts further, so
 # they get a margin of SHORT_MARGIN / sqrt(words) more.
 DEVIATIONS = 5.0
 SHORT_MARGIN = 7.0
@@ -106,12 +110,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, text_id (a hash that tells rows with one doc_id apart), lang,
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity,
-    base_failed and kept. A document fails the base rules with fewer than 20 words
-    or with over 30% of its words in repeated 8-word windows. Others are kept
-    while their log perplexity lies in their language's band: five typical
-    deviations around the median, and a margin for short texts. Copies and near copies
-    count as one text there. A null or empty text has no words and fails;
-    null is a language of its own. Other columns are ignored.
+    word_log_perplexity, base_failed and kept. A document fails the base rules with
+    fewer than 20 words or with over 30% of its words in repeated 8-word windows.
+    Others are kept unless their words follow each other too unexpectedly, or are too
+    common, for their language: five typical deviations from the median, and a margin
+    for short texts. Copies and near copies count as one text there. A null or empty
+    text has no words and fails; null is a language of its own. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_id().alias("text_id"), F.xxhash64(text).alias("text_hash"),
@@ -124,18 +128,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     counted = rows.mapInArrow(_measure, f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, mark long")
     measured = materialize(
-        counted.join(scores, "text_id", "left").select("doc_id", "text_id", "lang", *COUNTS, "log_perplexity", "mark")
+        counted.join(scores, "text_id", "left").select("doc_id", "text_id", "lang", *COUNTS, *PERPLEXITIES, "mark")
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
-    good = materialize(measured.where("not base_failed").groupBy("lang", "mark").agg(F.min_by("log_perplexity", "text_id").alias("log_perplexity")))
+    good = materialize(measured.where("not base_failed").groupBy("lang", "mark").agg(*(F.min_by(c, "text_id").alias(c) for c in PERPLEXITIES)))
     # Written tables of one row for each language, so Spark knows that they are small and moves no documents to them.
-    middle = materialize(good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, F.lit(10000)).alias("median")))
-    width = (good.join(middle, "lang").groupBy("lang", "median")
-             .agg((1.4826 * F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("median")), 0.5, F.lit(10000))).alias("deviation")))
-    bands = materialize(width.select("lang", "median", (F.greatest("deviation", F.lit(LEAST_DEVIATION)) * DEVIATIONS).alias("width")))
+    middle = materialize(good.groupBy("lang").agg(*(F.percentile_approx(c, 0.5, F.lit(10000)).alias(f"median_{c}") for c in PERPLEXITIES)))
+    deviations = ((1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"median_{c}")), 0.5, F.lit(10000))).alias(f"width_{c}") for c in PERPLEXITIES)
+    width = good.join(middle, "lang").groupBy("lang", *(f"median_{c}" for c in PERPLEXITIES)).agg(*deviations)
+    bands = materialize(width.select("lang", *(f"median_{c}" for c in PERPLEXITIES),
+                                     *((F.greatest(f"width_{c}", F.lit(LEAST_DEVIATION)) * DEVIATIONS).alias(f"width_{c}") for c in PERPLEXITIES)))
     discard(firsts, scores, good, middle)
     margin = SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
-    fits = F.coalesce(F.abs(F.col("log_perplexity") - F.col("median")) <= F.col("width") + margin, F.lit(True))
-    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits).drop("median", "width", "mark")
+    above, below = (F.col(c) - F.col(f"median_{c}") for c in PERPLEXITIES)
+    fits = (above <= F.col("width_log_perplexity") + margin) & (below >= -F.col("width_word_log_perplexity") - margin)
+    return measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True))).select(*measured.columns, "kept").drop("mark")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

@@ -17,3 +17,24 @@ def test_copies_do_not_narrow_the_band(spark):
         table = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*texts, *copies])], "doc_id long, text string, lang string")
         kept = {r.doc_id for r in judge_quality(table).where("kept").collect()}
         assert len(kept & set(range(40))) >= 36 and kept >= set(range(40, 100))
+
+
+def test_near_copies_stay_and_word_salad_goes(spark):
+    """Invented prose; every tenth word of the near copies is replaced, so hardly any window of theirs is shared."""
+    pick = random.Random(6)
+    words = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 8))) for _ in range(400)]
+    after = {w: pick.sample(words, 4) for w in words}
+
+    def prose():
+        text = [pick.choice(words)]
+        while len(text) < 300:
+            text.append(pick.choice(after[text[-1]]))
+        return text
+
+    texts = [prose() for _ in range(60)]
+    near = [[pick.choice(words) if k % 10 == n else w for k, w in enumerate(texts[0])] for n in range(10)]
+    salad = [["".join(pick.choices("abcdefghij", k=9)) for _ in range(300)] for _ in range(5)]
+    monotonous = [pick.choices(words[:2], k=300)]
+    rows = [(k, " ".join(t), "en") for k, t in enumerate([*texts, *near, *salad, *monotonous])]
+    kept = {r.doc_id for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert kept == set(range(70))
