@@ -249,17 +249,18 @@ def _gather(answers: pa.Table) -> pa.Table:
     return pa.table([pa.array(np.frombuffer(own["ids"], np.int64)), *each], ["text_id", "log_perplexity", "word_log_perplexity"])
 
 
-def log_perplexities(texts: DataFrame, training: DataFrame, words: int, frequent: int = FREQUENT, bucket_words: int = BUCKET_WORDS) -> DataFrame:
+def log_perplexities(texts: DataFrame, training: DataFrame, frequent: int = FREQUENT, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     """text_id, log_perplexity and word_log_perplexity of each of `texts` (text_id, text) under a model of the `training` texts.
 
     The first judges each word by the one before it, the second by itself.
-    `words` is about how many words `training` has; it sets the number of buckets.
     A text's own pairs are taken off their counts, so that it is judged by the others
     and rare text can't vouch for itself. Perplexity is null for texts of fewer than
     two words. Rows with one text_id give one row.
     """
     spark = texts.sparkSession
-    buckets = 1 + words // bucket_words
+    # A word and its space take about six bytes; the number of buckets needn't be exact.
+    size = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = 1 + size // 6 // bucket_words
     counted = materialize(training.select("text").mapInArrow(_count_pairs(buckets), "bucket long, pairs binary, counts binary")
                           .groupBy("bucket").applyInArrow(_add_up, "bucket long, pairs binary, counts binary"))
     by_slot = (counted.mapInArrow(_word_figures, ", ".join(f"{name} long" for name in ("slot", *_FIGURES)))

@@ -62,14 +62,6 @@ def _lowest_windows(words: Words, windows: np.ndarray, text_hash: pa.Array) -> n
     return np.where(words.count >= REPEAT_WINDOW, low.view(np.int64), text_hash.to_numpy())
 
 
-def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_slices(batch["text"]):
-            words = Words(data, offsets)
-            marks = _lowest_windows(words, Fingerprints(words.fingerprints()).every(REPEAT_WINDOW), batch["text_hash"].slice(row, end - row))
-            yield pa.RecordBatch.from_arrays([batch["text_id"].slice(row, end - row), pa.array(marks), pa.array(words.count)], ["text_id", "mark", "words"])
-
-
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_slices(batch["text"], MEASURED_BYTES):
@@ -114,17 +106,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     fewer than 20 words or with over 30% of its words in repeated 8-word windows.
     Others are kept unless their words follow each other too unexpectedly, or are too
     common, for their language: five typical deviations from the median, and a margin
-    for short texts. Copies and near copies count as one text there. A null or empty
+    for short texts. Copies and near copies count as one text in medians. A null or empty
     text has no words and fails; null is a language of its own. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text_id().alias("text_id"), F.xxhash64(text).alias("text_hash"),
                        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), text.alias("text"))
-    # One text of each group of copies speaks for all, in the model and in the bands.
-    firsts = materialize(rows.select("text_id", "text_hash", "text").mapInArrow(_mark_texts, "text_id long, mark long, words long")
-                         .groupBy("mark").agg(F.min("text_id").alias("text_id"), F.min_by("words", "text_id").alias("words")))
-    words = firsts.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
-    scores = log_perplexities(rows, rows.join(firsts, "text_id", "left_semi"), words)
+    scores = log_perplexities(rows, rows)
     kind = dict(docs.dtypes)["doc_id"]
     counted = rows.mapInArrow(_measure, f"doc_id {kind}, text_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, mark long")
     measured = materialize(
@@ -137,7 +125,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     width = good.join(middle, "lang").groupBy("lang", *(f"median_{c}" for c in PERPLEXITIES)).agg(*deviations)
     bands = materialize(width.select("lang", *(f"median_{c}" for c in PERPLEXITIES),
                                      *((F.greatest(f"width_{c}", F.lit(LEAST_DEVIATION)) * DEVIATIONS).alias(f"width_{c}") for c in PERPLEXITIES)))
-    discard(firsts, scores, good, middle)
+    discard(scores, good, middle)
     margin = SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
     above, below = (F.col(c) - F.col(f"median_{c}") for c in PERPLEXITIES)
     fits = (above <= F.col("width_log_perplexity") + margin) & (below >= -F.col("width_word_log_perplexity") - margin)

@@ -56,7 +56,7 @@ def _plain(texts: list[str]) -> list[float | None]:
 def test_equals_plain_counting(spark, frequent, bucket_words):
     texts = [*_prose(1, 30), "", "one", "two words", "Two  words.", "rare " * 400]
     table = spark.createDataFrame(list(enumerate(texts)), "text_id long, text string").repartition(3)
-    got = dict(log_perplexities(table, table, 4000, frequent, bucket_words).select("text_id", "log_perplexity").collect())
+    got = dict(log_perplexities(table, table, frequent, bucket_words).select("text_id", "log_perplexity").collect())
     for k, want in enumerate(_plain(texts)):
         assert got[k] is None if want is None else got[k] == pytest.approx(want, abs=2e-3)
 
@@ -67,7 +67,7 @@ def test_shuffled_words_score_worse(spark):
     mixed = [" ".join(pick.sample(t.split(), 120)) for t in texts[:20]]
     training = spark.createDataFrame(list(enumerate(texts)), "text_id long, text string")
     asked = spark.createDataFrame(list(enumerate([*texts, *mixed])), "text_id long, text string")
-    got = dict(log_perplexities(asked, training, 10000).select("text_id", "log_perplexity").collect())
+    got = dict(log_perplexities(asked, training).select("text_id", "log_perplexity").collect())
     assert min(got[80 + k] for k in range(20)) > max(got[k] for k in range(80)) + 1
 
 

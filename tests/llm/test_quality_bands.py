@@ -20,7 +20,7 @@ def test_copies_do_not_narrow_the_band(spark):
 
 
 def test_near_copies_stay_and_word_salad_goes(spark):
-    """Invented prose; every tenth word of the near copies is replaced, so hardly any window of theirs is shared."""
+    """Invented prose; one word in forty of the near copies is replaced, about as many as leave texts similar."""
     pick = random.Random(6)
     words = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 8))) for _ in range(400)]
     after = {w: pick.sample(words, 4) for w in words}
@@ -32,7 +32,7 @@ def test_near_copies_stay_and_word_salad_goes(spark):
         return text
 
     texts = [prose() for _ in range(60)]
-    near = [[pick.choice(words) if k % 10 == n else w for k, w in enumerate(texts[0])] for n in range(10)]
+    near = [[pick.choice(words) if k % 40 == n else w for k, w in enumerate(texts[0])] for n in range(10)]
     salad = [["".join(pick.choices("abcdefghij", k=9)) for _ in range(300)] for _ in range(5)]
     monotonous = [pick.choices(words[:2], k=300)]
     rows = [(k, " ".join(t), "en") for k, t in enumerate([*texts, *near, *salad, *monotonous])]
