@@ -263,11 +263,14 @@ def log_perplexities(texts: DataFrame, training: DataFrame, frequent: int = FREQ
     buckets = 1 + size // 6 // bucket_words
     counted = materialize(training.select("text").mapInArrow(_count_pairs(buckets), "bucket long, pairs binary, counts binary")
                           .groupBy("bucket").applyInArrow(_add_up, "bucket long, pairs binary, counts binary"))
-    by_slot = (counted.mapInArrow(_word_figures, ", ".join(f"{name} long" for name in ("slot", *_FIGURES)))
-               .groupBy("slot").agg(*(F.sum(name).alias(name) for name in _FIGURES)).toArrow())
+    # Written first, so that their shuffle files are gone before texts are scored.
+    figures = materialize(counted.mapInArrow(_word_figures, ", ".join(f"{name} long" for name in ("slot", *_FIGURES)))
+                          .groupBy("slot").agg(*(F.sum(name).alias(name) for name in _FIGURES)))
+    by_slot = figures.toArrow()
+    discard(figures)
     model = word_model(by_slot["slot"].to_numpy(), {name: by_slot[name].to_numpy() for name in _FIGURES})
     least = 1 + int(by_slot["total"].to_numpy().sum()) // frequent
-    often = counted.mapInArrow(_frequent(least), "pair long, n long").orderBy("pair").toArrow()
+    often = counted.mapInArrow(_frequent(least), "pair long, n long").toArrow().sort_by("pair")
     shared = spark.sparkContext.broadcast((model, often["pair"].to_numpy().astype(np.uint64), often["n"].to_numpy()))
     asked = texts.select("text_id", "text").mapInArrow(_ask(shared, buckets), _ASKED)
     answered = asked.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(_answer(shared), _ANSWERED)
