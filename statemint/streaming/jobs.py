@@ -85,15 +85,17 @@ def stream_landing_volume(spark: SparkSession, tables_dir: str, root: str, max_f
     return written.groupBy("hour").agg(latest).select("hour", "latest.*")
 
 
-def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Load landing files as they are listed, each exactly once across restarts.
 
     Each micro-batch of listed files is decided and loaded against the decoded
     sheets through a `StatementStore` commit tagged with the batch id; a
     replayed batch that already committed is skipped. Sheets are looked up anew
     for each batch, so those decoded after the start count. Files add rows of
-    their own only, so the order of arrival doesn't change the tables. Returns
-    the per-file status rows of every committed batch.
+    their own only, so the order of arrival doesn't change the tables. Each batch
+    reads the sheets once, so by default one batch takes all files listed by then.
+    Returns the per-file status rows of every committed batch.
     """
     store = StatementStore(spark, f"{root}/store", base_dir=tables_dir)
 
@@ -106,7 +108,7 @@ def stream_statement_ingest(spark: SparkSession, tables_dir: str, root: str) ->
         load_into(store, plan_load(files, grid.join(paths, "source_path", "left_semi")), batch_id=batch_id)
         files.unpersist()
 
-    listing = read_stream(spark, tables_dir, "landing_files", max_files_per_trigger=1)
+    listing = read_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     _run(listing.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{root}/_checkpoints/ingest")
          .trigger(availableNow=True).start())
     return store.read_log("load_status").select(*LOAD_STATUS.fieldNames())

@@ -240,17 +240,18 @@ def test_streams_over_many_batches_end_as_the_batch_results(spark, sf_tiny, scra
     assert len(BucketedState(spark, os.path.join(scratch_dir, "l", "state"), 4).commits()) >= 4
 
 
-def test_ingest_over_many_batches_loads_each_file_once(spark, sf_tiny, scratch_dir):
+@pytest.mark.parametrize("files_per_batch,batches", [(1, 4), (None, 1)])
+def test_ingest_over_many_batches_loads_each_file_once(spark, sf_tiny, scratch_dir, files_per_batch, batches):
     tables = os.path.join(scratch_dir, "tables")
     read_table(spark, sf_tiny, "landing_files").repartition(4).write.parquet(
         os.path.join(tables, "landing_files.parquet"))
     for name in ("sheet_rows", "statement_txns", "statement_summaries", "installment_lines"):
         read_table(spark, sf_tiny, name).write.parquet(os.path.join(tables, f"{name}.parquet"))
     root = os.path.join(scratch_dir, "ingest")
-    status = streams.stream_statement_ingest(spark, tables, root)
+    status = streams.stream_statement_ingest(spark, tables, root, files_per_batch)
     expected = jobs.load_statement_directory(spark, sf_tiny, os.path.join(scratch_dir, "once"))
     assert rows(status) == rows(expected)
-    assert len({c.batch_id for c in StatementStore(spark, root + "/store").commits()}) >= 4
+    assert len({c.batch_id for c in StatementStore(spark, root + "/store").commits()}) == batches
     added = StatementStore(spark, root + "/store").read("statement_txns", with_load_id=True).where("load_id <> ''")
     assert added.count() == expected.agg(F.sum("txn_rows")).first()[0]
 
