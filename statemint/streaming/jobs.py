@@ -24,6 +24,9 @@ from ..sources.landing import account_from_path, list_statement_files
 from ..sources.staged import table_path
 from .state import BucketedState
 
+# Files that a micro-batch of small rows is written to.
+FILES_PER_BATCH = 8
+
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A statement table as a file stream with its fixed schema.
@@ -68,6 +71,8 @@ def stream_landing_volume(spark: SparkSession, tables_dir: str, root: str, max_f
     the running totals have one small row per hour and are never given up, so there is
     no watermark. Each micro-batch appends the hours that it changed; of an hour's rows
     the latest counts, and a batch that is repeated after a stop writes the same ones.
+    The changed hours are dealt to a few tasks once they are counted, so that each task
+    that counts holds the state of its own share of the hours alone.
     """
     out = f"{root}/landing_volume"
     listing = read_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
@@ -76,7 +81,7 @@ def stream_landing_volume(spark: SparkSession, tables_dir: str, root: str, max_f
              .select(F.col("hour.start").alias("hour"), "file_count", "total_bytes"))
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(out)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(FILES_PER_BATCH, "hour").write.mode("append").parquet(out)
 
     _run(hours.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{root}/_checkpoints/landing_volume")
          .trigger(availableNow=True).start())

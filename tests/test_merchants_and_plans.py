@@ -179,6 +179,13 @@ def test_late_files_count_in_their_hour(spark, scratch_dir):
     assert len(stream_landing_volume(spark, scratch_dir, f"{scratch_dir}/state").collect()) == len(want)
 
 
+def test_hours_are_counted_and_written_by_several_tasks(spark, scratch_dir):
+    listed = [(f"/l/{k}", "x", None, k, dt.datetime(2024, 5, 1) + dt.timedelta(hours=k)) for k in range(100)]
+    spark.createDataFrame(listed, LANDING_FILES).write.parquet(f"{scratch_dir}/landing_files.parquet")
+    hours = stream_landing_volume(spark, scratch_dir, f"{scratch_dir}/state")
+    assert hours.count() == 100 and len(hours.inputFiles()) > 1
+
+
 def test_sketches_of_empty_tables(spark):
     none = spark.createDataFrame([], STATEMENT_TXNS)
     assert merchants.merchant_reach(merchants.merchant_sketches(none)).count() == 0
