@@ -4,6 +4,10 @@ Statement lines print only day and month; the year has to be restored from the
 statement's billing cycle, its due date or its file name. All functions return
 Columns built from Spark built-ins and never raise under ANSI mode: an
 impossible date (such as 29 February of a non-leap year) is NULL.
+
+They name each input as few times as they can: Spark repeats an expression
+wherever it is named, and the JVM only interprets generated methods beyond 8000
+bytes. Parse texts in one `select` and place the parsed days in a later one.
 """
 
 from __future__ import annotations
@@ -11,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import first_digit_run
-
 DAY_MONTH = r"^([0-9]{1,2})-([0-9]{1,2})\z"
 SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?![0-9])"
+# The first run of digits, if it has six.
+STATEMENT_MONTH = r"^[^0-9]*([0-9]{4})([0-9]{2})(?![0-9])"
 ISO_DATE_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 # Two-digit years below this pivot are read as 20xx, the others as 19xx.
 TWO_DIGIT_YEAR_PIVOT = 70
+LEAP_YEAR = 2000
 
 
 def parse_due_date(c: Column) -> Column:
@@ -28,47 +33,33 @@ def parse_due_date(c: Column) -> Column:
     reads a leading yyyy-MM-dd and ignores the rest (' 00:00:00'). Anything
     else, or an impossible date, is NULL.
     """
-    slash = F.regexp_extract(c, SLASH_DATE, 0) != ""
-    s_year = F.regexp_extract(c, SLASH_DATE, 3)
-    s_year_full = (F.when(F.length(s_year) == 4, s_year.cast("int"))
-                   .when(s_year.cast("int") < TWO_DIGIT_YEAR_PIVOT, s_year.cast("int") + 2000)
-                   .otherwise(s_year.cast("int") + 1900))
-    from_slash = F.when(slash, date_from_parts(s_year_full, F.regexp_extract(c, SLASH_DATE, 2).cast("int"),
-                                               F.regexp_extract(c, SLASH_DATE, 1).cast("int")))
-    iso = F.regexp_extract(c, ISO_DATE_PREFIX, 0) != ""
-    from_iso = F.when(iso, date_from_parts(*[F.regexp_extract(c, ISO_DATE_PREFIX, i).cast("int") for i in (1, 2, 3)]))
-    return (F.when(c.like("%/%/%"), from_slash)
-            .when(c.like("%-%-%"), from_iso))
-
-
-def day_month_parts(c: Column) -> tuple[Column, Column]:
-    """(day, month) integers of 'd-M' text, NULL for any other form."""
-    ok = c.rlike(DAY_MONTH)
-    return (F.when(ok, F.regexp_extract(c, DAY_MONTH, 1).cast("int")),
-            F.when(ok, F.regexp_extract(c, DAY_MONTH, 2).cast("int")))
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (F.when(month == 2, F.when(leap, 29).otherwise(28))
-            .when(month.isin(4, 6, 9, 11), 30)
-            .otherwise(31))
-
-
-def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """DATE from integer parts, NULL when a part is NULL or the date does not exist.
-
-    Validity is checked arithmetically before `make_date` runs, so nothing is
-    parsed and nothing raises under ANSI mode.
-    """
-    ok = (month >= 1) & (month <= 12) & (day >= 1) & (day <= days_in_month(year, month))
-    return F.when(ok, F.make_date(year, month, day))
+    day, month, year = (F.regexp_extract(c, SLASH_DATE, i) for i in (1, 2, 3))
+    century = F.when(F.length(year) == 4, "").when(year < str(TWO_DIGIT_YEAR_PIVOT), "20").otherwise("19")
+    return (F.when(c.like("%/%/%"), F.concat(century, year, F.lit("-"), month, F.lit("-"), day))
+            .when(c.like("%-%-%"), F.regexp_extract(c, ISO_DATE_PREFIX, 0))).try_cast("date")
+
+
+def day_month(c: Column) -> Column:
+    """Day-month text ('d-M', one or two digits each) as that day of a leap year; NULL for any other form or no real day."""
+    month, day = F.substring_index(c, "-", -1), F.substring_index(c, "-", 1)
+    return F.when(c.rlike(DAY_MONTH), F.concat(F.lit(f"{LEAP_YEAR}-"), month, F.lit("-"), day)).try_cast("date")
+
+
+def _moved(day: Column, year: Column) -> tuple[Column, Column]:
+    """A day of the leap year moved to another year, and whether that year has it (29 February moves to the 28th)."""
+    moved = F.add_months(day, (year - LEAP_YEAR) * 12)
+    return moved, F.dayofmonth(moved) == F.dayofmonth(day)
+
+
+def day_in_year(day: Column, year: Column) -> Column:
+    """A `day_month` placed in a year; NULL if not a real date."""
+    moved, real = _moved(day, year)
+    return F.when(real, moved)
 
 
 def day_month_in_year(c: Column, year: Column) -> Column:
     """Day-month text ('d-M', one or two digits each) placed in a year; NULL if not a real date."""
-    day, month = day_month_parts(c)
-    return date_from_parts(year, month, day)
+    return day_in_year(day_month(c), year)
 
 
 def in_range(d: Column, lo: Column, hi: Column) -> Column:
@@ -82,18 +73,16 @@ def resolve_year_by_cycle(c: Column, start: Column, due: Column, prev_start: Col
     years of `prev_start` and then `prev_due` inside [prev_start, prev_due].
     The first candidate that is a real date within its range wins; NULL if none.
     """
-    day, month = day_month_parts(c)
-    return resolve_parts_by_cycle(day, month, start, due, prev_start, prev_due)
+    return resolve_day_by_cycle(day_month(c), start, due, prev_start, prev_due)
 
 
-def resolve_parts_by_cycle(day: Column, month: Column, start: Column, due: Column, prev_start: Column,
-                           prev_due: Column) -> Column:
-    """`resolve_year_by_cycle` for an already parsed (day, month)."""
+def resolve_day_by_cycle(day: Column, start: Column, due: Column, prev_start: Column, prev_due: Column) -> Column:
+    """`resolve_year_by_cycle` for an already parsed `day_month`."""
     tries = []
     for year_of, lo, hi in ((start, start, due), (due, start, due),
                             (prev_start, prev_start, prev_due), (prev_due, prev_start, prev_due)):
-        candidate = date_from_parts(F.year(year_of), month, day)
-        tries.append(F.when(in_range(candidate, lo, hi), candidate))
+        moved, real = _moved(day, F.year(year_of))
+        tries.append(F.when(in_range(moved, lo, hi) & real, moved))
     return F.coalesce(*tries)
 
 
@@ -127,8 +116,8 @@ def snap_to_cycle_day(p: Column, modal_day: Column, near_days: int = 5, wrap_day
 
 def statement_month(file_name: Column) -> Column:
     """First day of the month that a file name's first digit run names as yyyyMM; NULL otherwise."""
-    run = first_digit_run(file_name)
-    return F.when(F.length(run) == 6, F.try_to_date(F.concat(run, F.lit("01")), "yyyyMMdd"))
+    year, month = (F.regexp_extract(file_name, STATEMENT_MONTH, i) for i in (1, 2))
+    return F.concat(year, F.lit("-"), month).try_cast("date")
 
 
 def statement_month_end(file_name: Column) -> Column:
@@ -136,19 +125,25 @@ def statement_month_end(file_name: Column) -> Column:
     return F.last_day(statement_month(file_name))
 
 
-def resolve_year_by_due_date(checked_text: Column, due: Column, early_text: Column | None = None,
-                             days_before_due: int = 55) -> Column:
-    """Restore the year of day-month text from the due date alone.
+def resolve_day_by_due_date(checked: Column, due: Column, early: Column | None = None, days_before_due: int = 55) -> Column:
+    """Restore the year of a parsed `day_month` from the due date alone.
 
-    With d = due - days_before_due: when `checked_text` in the year of d lies
-    within [d, due], the result is `early_text` (default: the checked text) in
-    the year of d; otherwise it is `checked_text` in the year of `due`,
-    unchecked. A NULL due date gives NULL.
+    With d = due - days_before_due: when `checked` in the year of d lies
+    within [d, due], the result is `early` (default: the checked day) in
+    the year of d; otherwise it is `checked` in the year of `due`, not
+    compared with it. A NULL due date gives NULL.
     """
     d = F.date_sub(due, days_before_due)
-    early = day_month_in_year(checked_text, F.year(d))
-    early_value = early if early_text is None else day_month_in_year(early_text, F.year(d))
-    return F.when(in_range(early, d, due), early_value).otherwise(day_month_in_year(checked_text, F.year(due)))
+    moved, real = _moved(checked, F.year(d))
+    is_early = in_range(moved, d, due) & real
+    return F.when(is_early, day_in_year(checked if early is None else early, F.year(d))).otherwise(day_in_year(checked, F.year(due)))
+
+
+def resolve_year_by_due_date(checked_text: Column, due: Column, early_text: Column | None = None,
+                             days_before_due: int = 55) -> Column:
+    """`resolve_day_by_due_date` for day-month texts."""
+    early = None if early_text is None else day_month(early_text)
+    return resolve_day_by_due_date(day_month(checked_text), due, early, days_before_due)
 
 
 def resolve_year_by_file(c: Column, file_name: Column) -> Column:

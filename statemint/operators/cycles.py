@@ -33,13 +33,11 @@ CYCLE_COLUMNS = ("account_id", "file_name", "card_type", "cycle_start", "payment
 
 def candidate_starts(summaries: DataFrame, days_before_due: int = 55) -> DataFrame:
     """Per summary row: card key, parsed due date and candidate start p."""
-    due = parse_due_date(F.col("payment_due_date"))
     return summaries.select(
         "account_id", "file_name", "card_type",
         F.lower("card_type").alias("card_key"),
-        due.alias("due"),
-        candidate_cycle_start(due, days_before_due).alias("p"),
-    )
+        parse_due_date(F.col("payment_due_date")).alias("due"),
+    ).withColumn("p", candidate_cycle_start(F.col("due"), days_before_due))
 
 
 def modal_days(candidates: DataFrame, ties: str = "all") -> DataFrame:

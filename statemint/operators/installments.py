@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import normalize_separator, resolve_year_by_cycle, statement_month
+from ..functions import normalize_separator, statement_month
+from ..functions.dates import day_month, resolve_day_by_cycle
 from .cycles import billing_cycles, cycles_with_previous
 
 STATEMENT_KEY = ["account_id", "file_name"]
@@ -28,11 +29,12 @@ def installment_anchors_from_cycles(lines: DataFrame, cycles_prev: DataFrame) ->
               F.col("prev_payment_due_date")]
     cyc = cycles_prev.select(*STATEMENT_KEY, "cycle_start", "payment_due_date", "prev_cycle_start",
                              "prev_payment_due_date")
-    return (lines.where(F.col("installment_no") == 1)
+    first = lines.where(F.col("installment_no") == 1).withColumn("enrollment_key", key)
+    return (first.withColumn("_day", day_month(F.col("enrollment_key")))
             .join(cyc, STATEMENT_KEY)
             .select("account_id", "merchant_name",
-                    resolve_year_by_cycle(key, *bounds).alias("enrollment_date"),
-                    "total_installments", key.alias("enrollment_key")))
+                    resolve_day_by_cycle(F.col("_day"), *bounds).alias("enrollment_date"),
+                    "total_installments", "enrollment_key"))
 
 
 def installment_anchors(lines: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -23,11 +23,10 @@ from ..functions import (
     month_name_to_number,
     normalize_separator,
     parse_due_date,
-    resolve_year_by_due_date,
     resolve_year_by_file,
     statement_month,
 )
-from ..functions.dates import day_month_parts, resolve_parts_by_cycle
+from ..functions.dates import day_month, resolve_day_by_cycle, resolve_day_by_due_date
 from .cycles import billing_cycles, cycles_with_previous
 
 STATEMENT_KEY = ["account_id", "file_name"]
@@ -43,24 +42,22 @@ def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool =
     """Join lines to their statement's cycle rows and resolve both dates.
 
     Day and month are parsed once per line, before the join; each of the four
-    candidate years is then plain integer arithmetic. Spark picks the join from
+    candidate years is then plain date arithmetic. Spark picks the join from
     measured sizes.
     """
     t_text, v_text = F.col("transaction_date"), F.col("value_date")
     if normalize_dates:
         t_text, v_text = normalize_day_month(t_text), normalize_day_month(v_text)
-    (t_day, t_month), (v_day, v_month) = day_month_parts(t_text), day_month_parts(v_text)
     parsed = txns.select("account_id", "file_name", "description", "signed_amount",
-                         t_day.alias("_t_day"), t_month.alias("_t_month"),
-                         v_day.alias("_v_day"), v_month.alias("_v_month"))
+                         day_month(t_text).alias("_t"), day_month(v_text).alias("_v"))
     bounds = [F.col("cycle_start"), F.col("payment_due_date"), F.col("prev_cycle_start"),
               F.col("prev_payment_due_date")]
     cyc = cycles_prev.select(*STATEMENT_KEY, "cycle_start", "payment_due_date", "prev_cycle_start",
                              "prev_payment_due_date")
     return parsed.join(cyc, STATEMENT_KEY).select(
         "account_id", "file_name",
-        resolve_parts_by_cycle(F.col("_t_day"), F.col("_t_month"), *bounds).alias("transaction_date"),
-        resolve_parts_by_cycle(F.col("_v_day"), F.col("_v_month"), *bounds).alias("value_date"),
+        resolve_day_by_cycle(F.col("_t"), *bounds).alias("transaction_date"),
+        resolve_day_by_cycle(F.col("_v"), *bounds).alias("value_date"),
         "description", "signed_amount",
     )
 
@@ -86,12 +83,12 @@ def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transact
     returns the transaction's own date there.
     """
     s = summaries.select(*STATEMENT_KEY, "card_type", parse_due_date(F.col("payment_due_date")).alias("_due"))
-    t, v, due = F.col("transaction_date"), F.col("value_date"), F.col("_due")
-    updated_tx = (resolve_year_by_due_date(t, due) if fix_transaction_date
-                  else resolve_year_by_due_date(t, due, early_text=v))
-    return txns.join(s, STATEMENT_KEY, "left").select(
+    lines = txns.withColumns({"_t": day_month(F.col("transaction_date")), "_v": day_month(F.col("value_date"))})
+    t, v, due = F.col("_t"), F.col("_v"), F.col("_due")
+    updated_tx = resolve_day_by_due_date(t, due, early=None if fix_transaction_date else v)
+    return lines.join(s, STATEMENT_KEY, "left").select(
         "account_id", "file_name",
-        resolve_year_by_due_date(v, due).alias("updated_value_date"),
+        resolve_day_by_due_date(v, due).alias("updated_value_date"),
         updated_tx.alias("updated_transaction_date"),
         "description", "signed_amount", "card_type",
     )
