@@ -23,10 +23,9 @@ from ..functions import (
     month_name_to_number,
     normalize_separator,
     parse_due_date,
-    resolve_year_by_file,
     statement_month,
 )
-from ..functions.dates import day_month, resolve_day_by_cycle, resolve_day_by_due_date
+from ..functions.dates import day_in_year, day_month, resolve_day_by_cycle, resolve_day_by_due_date
 from .cycles import billing_cycles, cycles_with_previous
 
 STATEMENT_KEY = ["account_id", "file_name"]
@@ -97,14 +96,15 @@ def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transact
 def transactions_by_file_year(txns: DataFrame) -> DataFrame:
     """Lines enriched from the file name alone: statement month, card type and dates in that year.
 
-    A narrow projection: no join and no shuffle.
+    Narrow projections: no join and no shuffle. Texts are parsed in the first one.
     """
-    fn = F.col("file_name")
-    return txns.select(
+    parsed = txns.withColumns({"_t": day_month(F.col("transaction_date")), "_v": day_month(F.col("value_date")),
+                               "statement_date": statement_month(F.col("file_name"))})
+    year = F.year("statement_date")
+    return parsed.select(
         "account_id", "file_name",
-        resolve_year_by_file(F.col("transaction_date"), fn).alias("updated_transaction_date"),
-        resolve_year_by_file(F.col("value_date"), fn).alias("updated_value_date"),
-        "description", "signed_amount",
-        statement_month(fn).alias("statement_date"),
-        card_type_from_name(fn).alias("card_type"),
+        day_in_year(F.col("_t"), year).alias("updated_transaction_date"),
+        day_in_year(F.col("_v"), year).alias("updated_value_date"),
+        "description", "signed_amount", "statement_date",
+        card_type_from_name(F.col("file_name")).alias("card_type"),
     )

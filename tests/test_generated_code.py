@@ -30,7 +30,7 @@ def test_ledgers_are_compiled(spark, staged):
     txns, summaries = staged
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans generate code only as they run
     try:
-        for df in (ledger.transactions_by_due_date(txns, summaries), ledger.all_transactions(txns, summaries)):
+        for df in (ledger.transactions_by_file_year(txns), ledger.transactions_by_due_date(txns, summaries), ledger.all_transactions(txns, summaries)):
             assert longest_method(df) <= LONGEST_COMPILED
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
