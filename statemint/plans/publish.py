@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import installments, ledger, reports
+from ..operators import cycles, installments, ledger, reports
 from ..schemas import STAGED_SCHEMAS
+from ..session import materialize
 from ..sinks.versioned import read_latest, version_path, write_versions
 from ..sources.staged import table_path
 from . import view_sql
@@ -76,10 +77,14 @@ def publish_dashboard_catalog(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def report_tables(txns: DataFrame, summaries: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard tables: dated ledger, dated installments and monthly credit report."""
+    """The dashboard tables: dated ledger, dated installments and monthly credit report.
+
+    The billing cycles are worked out and written once for both dated tables.
+    """
+    dated = materialize(cycles.cycles_with_previous(cycles.billing_cycles(summaries), materialize=True))
     return {
-        "all_transactions": ledger.all_transactions(txns, summaries),
-        "all_installments": installments.all_installments(lines, summaries),
+        "all_transactions": ledger.date_lines(txns, dated),
+        "all_installments": installments.dated_installments(lines, installments.installment_anchors_from_cycles(lines, dated)),
         "monthly_credit_summary": reports.monthly_credit_summary(summaries),
     }
 
