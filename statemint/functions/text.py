@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # with the Unicode White_Space property (tabs, no-break spaces, ...), which the
 # plain `trim` function leaves in place.
 _LEADING_OR_TRAILING_SPACE = r"(?U)^\s+|\s+\z"
-_INNER_SPACE_RUN = r"(?U)\s+"
+# The same white space spelled out, which is matched several times faster.
+_SPACE_RUN = r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 # English month abbreviations in calendar order; position + 1 is the month.
 MONTH_ABBREVIATIONS = (
@@ -58,8 +59,7 @@ def merchant_key(c: Column) -> Column:
 
     Empty results become NULL so they never form a merchant of their own.
     """
-    collapsed = F.lower(F.regexp_replace(strip_text(c), _INNER_SPACE_RUN, " "))
-    return F.when(collapsed != "", collapsed)
+    return F.nullif(F.lower(F.trim(F.regexp_replace(c, _SPACE_RUN, " "))), F.lit(""))
 
 
 def first_digit_run(c: Column) -> Column:

@@ -152,14 +152,16 @@ def top_merchants_by_month(ledger: DataFrame, k: int = 10) -> DataFrame:
 
     The rank filter lets Spark insert a partial per-month top-k before the
     shuffle (WindowGroupLimit), so only a few rows per month and map task move.
+    Lines without a merchant are left out after the sums, by a count: a filter on
+    the key itself would clean up every description once more.
     """
     spend = (ledger.where(F.col("transaction_date").isNotNull() & (F.col("signed_amount") < 0))
              .select(F.trunc("transaction_date", "month").alias("month"),
                      merchant_key(F.col("description")).alias("merchant_key"),
                      (-F.col("signed_amount")).alias("_charge"))
-             .where(F.col("merchant_key").isNotNull())
              .groupBy("month", "merchant_key")
-             .agg(F.sum("_charge").cast(TOTAL).alias("spend")))
+             .agg(F.sum("_charge").cast(TOTAL).alias("spend"), F.count("merchant_key").alias("_named"))
+             .where("_named > 0").drop("_named"))
     w = Window.partitionBy("month").orderBy(F.col("spend").desc())
     return spend.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from statemint.operators import ledger
+from statemint.operators import ledger, reports
 from statemint.schemas import STATEMENT_SUMMARIES, STATEMENT_TXNS
 
 # The JVM only interprets longer methods, which is many times slower.
 LONGEST_COMPILED = 8000
 
+LEDGER = "account_id long, file_name string, transaction_date date, value_date date, description string, signed_amount decimal(18,2)"
+
 
 def longest_method(df) -> int:
     parts = df._jdf.queryExecution().debug().codegenToSeq()
@@ -34,3 +36,10 @@ def test_ledgers_are_compiled(spark, staged):
             assert longest_method(df) <= LONGEST_COMPILED
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("report", [reports.top_merchants_by_month])
+def test_merchant_names_are_cleaned_up_once(spark, scratch_dir, report):
+    spark.createDataFrame([], LEDGER).write.parquet(f"{scratch_dir}/ledger")
+    plan = report(spark.read.schema(LEDGER).parquet(f"{scratch_dir}/ledger"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
