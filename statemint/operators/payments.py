@@ -16,13 +16,16 @@ def recurring_charges(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     """Merchants that charged an account in at least `min_months` calendar months in a row, one row per unbroken run.
 
     Charges are summed by month before the run is looked for, so the ordered
-    window sees one row for each month of an account and merchant.
+    window sees one row for each month of an account and merchant. Lines without
+    a merchant are left out by a count, since a filter on the key itself would
+    clean up every description once more.
     """
     monthly = (ledger.where(F.col("transaction_date").isNotNull() & (F.col("signed_amount") < 0))
                .select("account_id", merchant_key(F.col("description")).alias("merchant_key"),
                        F.trunc("transaction_date", "month").alias("month"), "signed_amount")
-               .where(F.col("merchant_key").isNotNull())
-               .groupBy("account_id", "merchant_key", "month").agg(F.sum(-F.col("signed_amount")).alias("charged")))
+               .groupBy("account_id", "merchant_key", "month")
+               .agg(F.sum(-F.col("signed_amount")).alias("charged"), F.count("merchant_key").alias("named"))
+               .where("named > 0"))
     in_order = Window.partitionBy("account_id", "merchant_key").orderBy("month")
     number = F.year("month") * 12 + F.month("month")
     runs = monthly.withColumn("run", number - F.row_number().over(in_order))
