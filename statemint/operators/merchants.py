@@ -24,14 +24,17 @@ def refund_matches(ledger: DataFrame) -> DataFrame:
     open charges gives each line a level, and a credit closes the charge before it on
     its own level. Lines are counted by day first, so the running sum sees at most
     one row for each day; levels then spread even the busiest merchant over all tasks.
+    Lines without a merchant are left out by a count, since a filter on the key itself
+    would clean up every description once more.
     """
     group = ["account_id", "merchant_key", "amount"]
     signed = F.col("signed_amount")
     days = (ledger.where(F.col("transaction_date").isNotNull() & (signed != 0))
             .select("account_id", merchant_key(F.col("description")).alias("merchant_key"), F.abs(signed).cast("decimal(18,2)").alias("amount"),
                     "transaction_date", signed)
-            .where(F.col("merchant_key").isNotNull())
-            .groupBy(*group, "transaction_date").agg(F.count_if(signed < 0).alias("charges"), F.count_if(signed > 0).alias("credits")))
+            .groupBy(*group, "transaction_date")
+            .agg(F.count_if(signed < 0).alias("charges"), F.count_if(signed > 0).alias("credits"), F.count("merchant_key").alias("named"))
+            .where("named > 0").drop("named"))
     whole = Window.partitionBy(*group)
     so_far = whole.orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = (days.withColumns({"after": F.sum(F.col("charges") - F.col("credits")).over(so_far), "refunded": F.sum("credits").over(whole)})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statemint.operators import ledger, payments, reports
+from statemint.operators import ledger, merchants, payments, reports
 from statemint.schemas import STATEMENT_SUMMARIES, STATEMENT_TXNS
 
 # The JVM only interprets longer methods, which is many times slower.
@@ -38,7 +38,7 @@ def test_ledgers_are_compiled(spark, staged):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-@pytest.mark.parametrize("report", [reports.top_merchants_by_month, payments.recurring_charges])
+@pytest.mark.parametrize("report", [reports.top_merchants_by_month, payments.recurring_charges, merchants.refund_matches])
 def test_merchant_names_are_cleaned_up_once(spark, scratch_dir, report):
     spark.createDataFrame([], LEDGER).write.parquet(f"{scratch_dir}/ledger")
     plan = report(spark.read.schema(LEDGER).parquet(f"{scratch_dir}/ledger"))._jdf.queryExecution().optimizedPlan().toString()
