@@ -24,9 +24,12 @@ from statemint.session import discard, materialize
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 PAIR_BITS = np.uint64(2 * SLOT_BITS)
+PAIR = np.uint64((1 << 2 * SLOT_BITS) - 1)
 #: Words counted or scored at a time, and words of the corpus for each bucket of pairs.
 CHUNK_WORDS = 1 << 21
 BUCKET_WORDS = 1 << 22
+#: Pairs worked on at a time where each needs many figures.
+BLOCK = 1 << 17
 #: A pair is frequent if it makes up at least this share of all words.
 FREQUENT = 1 << 18
 #: Log probabilities are added up as whole numbers of this fraction, so sums don't depend on their order.
@@ -65,17 +68,35 @@ def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return (slots[:-1] << np.uint64(SLOT_BITS) | slots[1:])[inside], text[1:][inside]
 
 
+def _blocks(length: int) -> Iterator[slice]:
+    return (slice(at, at + BLOCK) for at in range(0, length, BLOCK))
+
+
+def _tallied(waiting: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers of all arrays in order, and how often each occurs. Empties the list, so that only one copy is in memory."""
+    numbers = np.concatenate(waiting)
+    waiting.clear()
+    numbers.sort()
+    new = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    return numbers[first], np.diff(first, append=len(numbers))
+
+
 def _by_bucket(pairs: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """The places of each bucket's pairs, in their order."""
-    bucket = (mix(pairs) % np.uint64(buckets)).astype(np.int64)
+    bucket = np.empty(len(pairs), np.min_scalar_type(buckets))
+    for block in _blocks(len(pairs)):
+        bucket[block] = mix(pairs[block]) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    numbers, first = np.unique(bucket[order], return_index=True)
-    yield from zip(numbers.tolist(), np.split(order, first[1:]), strict=True) if len(order) else ()
+    bucket = bucket[order]
+    first = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
+    yield from zip(bucket[np.append(0, first)].tolist(), np.split(order, first), strict=True) if len(order) else ()
 
 
 def _count_pairs(buckets: int):
     def dealt(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+        pairs, n = _tallied(waiting)
         rows = [(b, _steps(pairs[at]), _packed(n[at])) for b, at in _by_bucket(pairs, buckets)]
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
@@ -89,7 +110,7 @@ def _count_pairs(buckets: int):
                 size += len(waiting[-1])
                 if size >= CHUNK_WORDS:
                     yield dealt(waiting)
-                    waiting, size = [], 0
+                    size = 0
         if waiting:
             yield dealt(waiting)
     return count
@@ -189,17 +210,22 @@ def _ask(shared, buckets: int):
     def asked(chunk: int, ids: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
         model, known, counts = shared.value
         texts = sum(map(len, ids))
-        found, own = np.unique(np.concatenate(keys), return_counts=True)
-        text, pairs = (found >> PAIR_BITS).astype(np.int64), found & np.uint64((1 << 2 * SLOT_BITS) - 1)
-        elsewhere, often = _elsewhere(pairs, own, known, counts)
-        sums = np.bincount(text[often], own[often] * model.logs(pairs[often], elsewhere[often]), texts)
+        found, own = _tallied(keys)
+        sums, alone, n = np.zeros((3, texts), np.int64)
+        rare = np.empty(len(found), bool)
+        for block in _blocks(len(found)):
+            text, pairs, times = (found[block] >> PAIR_BITS).astype(np.int64), found[block] & PAIR, own[block]
+            elsewhere, often = _elsewhere(pairs, times, known, counts)
+            np.add.at(sums, text[often], times[often] * model.logs(pairs[often], elsewhere[often]))
+            np.add.at(alone, text, times * model.logs_alone(pairs))
+            np.add.at(n, text, times)
+            rare[block] = ~often
         rows = [{"chunk": chunk, "bucket": chunk % buckets, "ids": np.concatenate(ids).tobytes(), "sums": _packed(sums),
-                 "alone": _packed(np.bincount(text, own * model.logs_alone(pairs), texts)), "n": _packed(np.bincount(text, own, texts))}]
-        order = np.flatnonzero(~often)
-        order = order[np.argsort(pairs[order], kind="stable")]
-        for bucket, at in _by_bucket(pairs[order], buckets):
-            at = order[at]
-            rows.append({"chunk": chunk, "bucket": bucket, "pairs": _steps(pairs[at]), "texts": _packed(text[at]), "own": _packed(own[at])})
+                 "alone": _packed(alone), "n": _packed(n)}]
+        found, own = found[rare], own[rare]
+        for bucket, at in _by_bucket(found & PAIR, buckets):
+            at = at[np.argsort(found[at] & PAIR, kind="stable")]
+            rows.append({"chunk": chunk, "bucket": bucket, "pairs": _steps(found[at] & PAIR), "texts": _packed(found[at] >> PAIR_BITS), "own": _packed(own[at])})
         return pa.RecordBatch.from_pylist(rows, _ASKED_TYPES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

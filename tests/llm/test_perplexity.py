@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from statemint.llm.perplexity import SLOTS, discounts, log_perplexities, word_model, word_pairs
+from statemint.llm.perplexity import CHUNK_WORDS, SLOTS, _count_pairs, discounts, log_perplexities, word_model, word_pairs
 
 
 def _prose(seed: int, texts: int, order: int = 3) -> list[str]:
@@ -84,3 +86,15 @@ def test_probabilities_after_a_word_add_up_to_one():
     known[second[first == 7]] = counts[first == 7]
     logs = model.logs(np.uint64(7 * SLOTS) + np.arange(SLOTS, dtype=np.uint64), known)
     assert np.exp(-logs / 1024).sum() == pytest.approx(1, abs=2e-3)
+
+
+def test_counting_needs_few_times_the_memory_of_the_counted_pairs():
+    numbers = np.random.default_rng(5).integers(0, 1 << 40, CHUNK_WORDS + 1000)
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(map(str, part)) for part in np.array_split(numbers, 500)]})
+    list(_count_pairs(16)(iter([texts.slice(0, 100)])))
+    tracemalloc.start()
+    for _ in _count_pairs(16)(iter([texts])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7 * 8 * CHUNK_WORDS, peak / 8 / CHUNK_WORDS
