@@ -161,12 +161,10 @@ def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str, n_bucke
         return df.select(F.lit(table).alias("_table"), *cols)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        raw = {"statement_txns": rows.where(F.col("_table") == "statement_txns").select(*txn_cols),
-               "statement_summaries": rows.where(F.col("_table") == "statement_summaries").select(*sum_cols)}
+        raw = {"statement_txns": batch.where(F.col("_table") == "statement_txns").select(*txn_cols),
+               "statement_summaries": batch.where(F.col("_table") == "statement_summaries").select(*sum_cols)}
         state.process_batch(batch_id, raw,
                             lambda t: all_transactions(t["statement_txns"], t["statement_summaries"]), schemas)
-        rows.unpersist()
 
     both = envelope(read_stream(spark, tables_dir, "statement_txns", max_files_per_trigger), "statement_txns").unionByName(
         envelope(read_stream(spark, tables_dir, "statement_summaries", max_files_per_trigger), "statement_summaries"))

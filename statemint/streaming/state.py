@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,8 +67,11 @@ class BucketedState:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", path).parquet(path).where(F.col("load").isin(loads))
 
-    def read_raw(self, table: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
-        df = self._read(f"{self.root}/raw/{table}", schema, [c.load for c in self.commits()])
+    def read_raw(self, table: str, schema: T.StructType, buckets: list[int] | None = None,
+                 uncommitted: str | None = None) -> DataFrame:
+        """A table's committed raw rows, and those of one load that is yet to be committed."""
+        loads = [c.load for c in self.commits()] + ([uncommitted] if uncommitted else [])
+        df = self._read(f"{self.root}/raw/{table}", schema, loads)
         if buckets is not None:
             df = df.where(F.col("bucket").isin(buckets))
         return df.select(*schema.fieldNames())
@@ -98,30 +100,24 @@ class BucketedState:
 
         `recompute` receives every table's committed raw rows of the touched
         buckets plus this batch's rows and returns result rows with
-        `account_id`.
+        `account_id`. The batch's rows are read back as written, column by
+        column, so a large batch isn't held in memory.
         """
         if batch_id in {c.batch_id for c in self.commits()}:
             return
         load = f"{batch_id:012d}-{new_load_id()}"
         n = self.n_buckets
-        staged = {t: df.withColumn("bucket", account_bucket(n)).persist(StorageLevel.MEMORY_AND_DISK)
-                  for t, df in raw.items()}
-        touched = None
-        for df in staged.values():
-            b = df.select("bucket").distinct()
-            touched = b if touched is None else touched.unionByName(b).distinct()
-        buckets = sorted(r.bucket for r in touched.collect())
-        inputs = {}
-        for t, schema in schemas.items():
-            before = self.read_raw(t, schema, buckets)
-            now = staged[t].select(*schema.fieldNames()) if t in staged else None
-            inputs[t] = before if now is None else before.unionByName(now)
+        for t, df in raw.items():
+            (df.withColumn("bucket", account_bucket(n)).write.mode("errorifexists").partitionBy("bucket")
+             .parquet(f"{self.root}/raw/{t}/load={load}"))
+        touched = set()
+        for t in raw:
+            written = self._read(f"{self.root}/raw/{t}", schemas[t], [load])
+            touched.update(r.bucket for r in written.select("bucket").distinct().collect())
+        buckets = sorted(touched)
+        inputs = {t: self.read_raw(t, schema, buckets, load) for t, schema in schemas.items()}
         result = recompute(inputs).withColumn("bucket", account_bucket(n))
         result.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/result/load={load}")
-        for t, df in staged.items():
-            df.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/raw/{t}/load={load}")
         commit = self.spark.createDataFrame(
             [(load, batch_id, buckets, datetime.datetime.now(datetime.timezone.utc), n)], COMMITS).coalesce(1)
         commit.write.mode("errorifexists").parquet(f"{self.root}/_commits/load={load}")
-        for df in staged.values():
-            df.unpersist()

@@ -240,6 +240,22 @@ def test_streams_over_many_batches_end_as_the_batch_results(spark, sf_tiny, scra
     assert len(BucketedState(spark, os.path.join(scratch_dir, "l", "state"), 4).commits()) >= 4
 
 
+def test_a_batch_is_recomputed_from_its_written_rows(spark, scratch_dir):
+    from statemint.streaming.state import BucketedState
+    state = BucketedState(spark, os.path.join(scratch_dir, "state"), 4)
+    row, totals = (spark.createDataFrame([], f"account_id string, n {kind}").schema for kind in ("int", "long"))
+    plans = []
+
+    def total(tables):
+        plans.append(tables["t"]._jdf.queryExecution().optimizedPlan().toString())
+        return tables["t"].groupBy("account_id").agg(F.sum("n").alias("n"))
+
+    for batch_id, n in ((0, 1), (1, 10), (1, 100), (2, 1000)):
+        state.process_batch(batch_id, {"t": spark.createDataFrame([("a", n), ("b", n)], row)}, total, {"t": row})
+    assert sorted(map(tuple, state.read_result(totals).collect())) == [("a", 1011), ("b", 1011)]
+    assert len(plans) == 3 and all("parquet" in plan and "InMemoryRelation" not in plan for plan in plans)
+
+
 @pytest.mark.parametrize("files_per_batch,batches", [(1, 4), (None, 1)])
 def test_ingest_over_many_batches_loads_each_file_once(spark, sf_tiny, scratch_dir, files_per_batch, batches):
     tables = os.path.join(scratch_dir, "tables")
