@@ -130,12 +130,19 @@ def rolling_spend_peak(ledger: DataFrame, days: int = 90) -> DataFrame:
     """Each account's highest spend within `days` days in a row, and the earliest last day of such a stretch.
 
     Charges are summed by day first, so the moving sum sees at most one row for each day.
+    It is the difference of two running sums, which take each day once; a moving frame
+    would be added up anew for every day. Lines without a date are left out after
+    the daily sums, by a count: a filter on the date itself would work it out twice.
     """
-    daily = (ledger.where(F.col("transaction_date").isNotNull() & (F.col("signed_amount") < 0))
-             .groupBy("account_id", F.unix_date("transaction_date").alias("day")).agg(F.sum(-F.col("signed_amount")).alias("spend")))
-    moving = Window.partitionBy("account_id").orderBy("day").rangeBetween(1 - days, Window.currentRow)
+    daily = (ledger.where(F.col("signed_amount") < 0)
+             .select("account_id", F.unix_date("transaction_date").alias("day"), (-F.col("signed_amount")).alias("_charge"))
+             .groupBy("account_id", "day").agg(F.sum("_charge").alias("spend"), F.count("day").alias("_dated"))
+             .where("_dated > 0").drop("_dated"))
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    until_now = F.sum("spend").over(by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    before_span = F.sum("spend").over(by_day.rangeBetween(Window.unboundedPreceding, -days))
     peak = F.max(F.struct("spend", -F.col("day")))
-    return (daily.withColumn("spend", F.sum("spend").over(moving).cast(TOTAL)).groupBy("account_id").agg(peak.alias("peak"))
+    return (daily.withColumn("spend", (until_now - F.coalesce(before_span, F.lit(0))).cast(TOTAL)).groupBy("account_id").agg(peak.alias("peak"))
             .select("account_id", F.col("peak.spend").alias("peak_spend"), F.date_from_unix_date(-F.col("peak.col2")).alias("last_day")))
 
 

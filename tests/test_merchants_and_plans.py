@@ -114,6 +114,20 @@ def test_open_plans_and_spend_peaks(spark):
     assert {tuple(r) for r in spend.collect()} == {(1, 10, day("2024-03-30")), (2, 1, day("2024-01-08"))}
 
 
+def test_rolling_spend_takes_each_day_once(spark):
+    pick = random.Random(8)
+    charges = [(a, pick.randrange(700), "a", -pick.randint(1, 99)) for a in range(3) for _ in range(400)]
+    spend = reports.rolling_spend_peak(_ledger(spark, charges))
+    for row in spend.collect():
+        by_day = Counter()
+        for a, d, _, x in charges:
+            by_day[d] -= x * (a == row.account_id)
+        peak, day = max((sum(by_day[k] for k in range(d - 89, d + 1)), -d) for d in range(700))
+        assert (row.peak_spend, row.last_day) == (peak, dt.date(2024, 1, 1) - dt.timedelta(day))
+    frames = spend._jdf.queryExecution().optimizedPlan().toString().split("specifiedwindowframe(")[1:]
+    assert frames and all("unboundedpreceding" in frame.split(")")[0] for frame in frames)
+
+
 def test_rollup_levels_add_up(spark, odd_dir):
     rows = jobs.spend_rollup(spark, odd_dir).collect()
     totals = defaultdict(lambda: [0, 0, 0])
