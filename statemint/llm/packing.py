@@ -22,51 +22,67 @@ SEPARATOR = np.zeros(1, "<u4").tobytes()
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SPELLING = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
-_MOST_KNOWN = 1_000_000
+# Words, and pieces of words, that one process remembers in each of two generations. Long ones hardly recur.
+_KNOWN_WORDS = 1 << 18
+_KNOWN_PIECES = 1 << 17
+_LONGEST_KNOWN = 64
 # About as many pieces of open sequences as one task packs again.
 REPACKED_AT_ONCE = 1 << 20
 
 
-class _Pieces(dict):
-    """Token ids, as little-endian bytes, of the pieces that the model encodes one by one."""
+class _Known(dict):
+    """Token ids, as little-endian bytes, of the parts of text met lately. Those that recur stay; memory is bounded."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.older: dict[str | bytes, bytes] = {}
+
+    def __missing__(self, part: str | bytes) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self.ids(part)
+        if len(part) <= _LONGEST_KNOWN:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[part] = ids
+        return ids
+
+
+class _Pieces(_Known):
+    """The pieces that the model encodes one by one."""
 
     def __init__(self, model):
+        super().__init__(_KNOWN_PIECES)
         self.model = model
 
-    def __missing__(self, piece: str) -> bytes:
+    def ids(self, piece: str) -> bytes:
         spelled = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_SPELLING)
-        ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
-        if len(self) < _MOST_KNOWN:
-            self[piece] = ids
-        return ids
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
 
 
-class WordEncoder(dict):
-    """Token ids, as little-endian bytes, of the words between ASCII white space.
+class WordEncoder(_Known):
+    """The words between ASCII white space.
 
     The tokenizer drops white space and never joins across it, so a text's ids are
-    its words' ids in a row. Words are encoded once and remembered, up to a bound.
+    its words' ids in a row.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__(_KNOWN_WORDS)
         self.tokenizer = Tokenizer.from_str(definition)
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.pieces = _Pieces(self.tokenizer.model)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def ids(self, word: bytes) -> bytes:
         text = word.decode()
         if "<|" in text:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            # Python's own functions are quicker, and agree on Latin letters.
-            text = unicodedata.normalize("NFC", text).lower() if max(text) < "\u0250" else self.normalize(text)
-            ids = self.pieces[text] if text.isalpha() else b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
-        if len(self) >= _MOST_KNOWN:
-            self.clear()
-        self[word] = ids
-        return ids
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # Python's own functions are quicker, and agree on Latin letters.
+        text = unicodedata.normalize("NFC", text).lower() if max(text) < "\u0250" else self.normalize(text)
+        return self.pieces[text] if text.isalpha() else b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.encode().split()))
