@@ -15,6 +15,7 @@ Scale notes
   cards) into one task. `previous_in_order` instead works on the distinct
   ordering values of a key, which are dates and so bounded by the calendar, and
   joins the result back on a key that includes the value itself.
+  `_written_cycles_with_previous` does the same with the pairs of dates.
 """
 
 from __future__ import annotations
@@ -111,7 +112,7 @@ def modal_cycle_days(summaries: DataFrame, days_before_due: int = 55) -> DataFra
 
 
 def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str],
-                      out: str, copy_rank: str | None = None, unique_order: bool = False) -> DataFrame:
+                      out: str, copy_rank: str | None = None) -> DataFrame:
     """Add `out`: the `value` of the preceding row within `keys`.
 
     Rows are ordered by `value` (NULL first) and then by `tiebreak` (NULL
@@ -124,11 +125,9 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
     * the first row of a group takes the previous distinct value of the key.
 
     Distinct values per key are few (dates), so the ordered window runs over a
-    small table. When `unique_order` says the tiebreak columns identify a row
-    (they end in a stored row id), the grouped minimum already names exactly
-    one first row and no per-row window is needed. Otherwise a window over
-    exact copies of the ordering columns picks one copy; pass `copy_rank` (1
-    for the chosen copy) to share that choice between several orders.
+    small table. A window over exact copies of the ordering columns picks one
+    copy; pass `copy_rank` (1 for the chosen copy) to share that choice between
+    several orders.
     """
     keys = list(keys)
     order = F.struct(*[F.col(c) for c in tiebreak])
@@ -139,9 +138,7 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
         F.when(F.row_number().over(by_value) == 1, F.col(value))
         .otherwise(F.lag(value).over(by_value)).alias("_group_prev"))
     joined = _null_safe_join(df, groups, keys + [value])
-    if unique_order:
-        chosen = F.lit(True)
-    elif copy_rank is None:
+    if copy_rank is None:
         copies = Window.partitionBy(*keys, value, *tiebreak).orderBy(*[F.col(c) for c in tiebreak])
         chosen = F.row_number().over(copies) == 1
     else:
@@ -159,11 +156,11 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
     type), both ascending with NULL first. The first row of a card takes its own
     values; a NULL predecessor stays NULL.
 
-    Each order joins its input with an aggregate of itself. With
-    `materialize=True` the input of each order is written to the shared
-    checkpoint folder (see `_written_cycles_with_previous`), so the cycle
-    inference runs once instead of once per join side. Without it (lazy SQL
-    views) a window over exact copies picks the first copy.
+    The cycles are joined with an aggregate of themselves. With
+    `materialize=True` they are written to the shared checkpoint folder (see
+    `_written_cycles_with_previous`), so the cycle inference runs once instead
+    of once per join side, and both orders share one aggregate. Without it
+    (lazy SQL views) a window over exact copies picks the first copy.
     """
     # Exact copies of a cycle row (a statement loaded twice) are interchangeable;
     # the same copy is taken as first in both orders, as one row order would.
@@ -180,18 +177,30 @@ def cycles_with_previous(cycles: DataFrame, materialize: bool = False) -> DataFr
 
 
 def _written_cycles_with_previous(cycles: DataFrame) -> DataFrame:
-    """`cycles_with_previous` on two intermediate tables, which are written when this is called.
-
-    Row ids written once with the first intermediate are stable, so they break
-    ties between copies inside the grouped minimum: no window runs over a
-    group of copies, however many copies a statement has.
+    """`cycles_with_previous` on a table of the cycles that is written when this is called.
+
+    Of a card's cycles that agree in both dates, all but the first follow a
+    cycle with their own dates in either order, so their previous dates are
+    their own. Only the first ones go into the ordered windows, which thus stay
+    small however many statements or copies a card has; both orders use the same
+    shuffle. The previous dates go back to their cycles by row id, which spreads
+    evenly. Row ids are written with the cycles, so they are stable and also
+    tell exact copies apart.
     """
     keyed = checkpointed(cycles.withColumn("card_key", F.lower("card_type"))
                          .withColumn("_rid", F.monotonically_increasing_id()))
-    by_start = ["file_name", "payment_due_date", "card_type", "_rid"]
-    by_due = ["file_name", "cycle_start", "card_type", "_rid"]
-    middle = checkpointed(previous_in_order(keyed, CARD_KEY, "cycle_start", by_start, "prev_cycle_start",
-                                            unique_order=True))
-    result = previous_in_order(middle, CARD_KEY, "payment_due_date", by_due, "prev_payment_due_date",
-                               unique_order=True)
-    return result.select(*CYCLE_COLUMNS, "prev_cycle_start", "prev_payment_due_date")
+    firsts = (keyed.groupBy(*CARD_KEY, "cycle_start", "payment_due_date")
+              .agg(F.min(F.struct("file_name", "card_type", "_rid")).alias("_first"))
+              .select(*CARD_KEY, "cycle_start", "payment_due_date", "_first.file_name", "_first._rid"))
+    card = Window.partitionBy(*CARD_KEY)
+    by_start = card.orderBy("cycle_start", "file_name", "payment_due_date")
+    by_due = card.orderBy("payment_due_date", "file_name", "cycle_start")
+    previous = firsts.select(
+        "_rid", F.lit(True).alias("_is_first"),
+        F.expr("lag(cycle_start, 1, cycle_start)").over(by_start).alias("_start_before"),
+        F.expr("lag(payment_due_date, 1, payment_due_date)").over(by_due).alias("_due_before"))
+    return keyed.join(previous, "_rid", "left").select(
+        *CYCLE_COLUMNS,
+        F.when(F.col("_is_first"), F.col("_start_before")).otherwise(F.col("cycle_start")).alias("prev_cycle_start"),
+        F.when(F.col("_is_first"), F.col("_due_before")).otherwise(F.col("payment_due_date"))
+        .alias("prev_payment_due_date"))

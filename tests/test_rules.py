@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statemint.functions import (
@@ -126,6 +128,41 @@ def test_billing_cycles_of_one_card(spark):
     }
 
 
+CYCLES = "account_id long, file_name string, card_type string, cycle_start date, payment_due_date date"
+
+
+def test_previous_cycles_are_those_of_the_whole_cards_order(spark):
+    """Copies, other spellings of a card, shared dates and missing values, beside a plain window over each card."""
+    starts, dues = [None, D(2024, 1, 1), D(2024, 1, 1), D(2024, 2, 1)], [D(2024, 3, 25), None, D(2024, 2, 25)]
+    rows = [(account, name, card, start, due) for account in (1, None) for name in ("b.xls", None, "a.xls")
+            for card in ("Gold", "GOLD", None) for start in starts for due in dues]
+    given = spark.createDataFrame(rows, CYCLES).withColumn("key", F.lower("card_type"))
+    # One copy must come first in both orders.
+    given = given.withColumn("copy", F.row_number().over(Window.partitionBy(*given.columns).orderBy("file_name")))
+    card = Window.partitionBy("account_id", "key")
+    by_start = card.orderBy("cycle_start", "file_name", "payment_due_date", "card_type", "copy")
+    by_due = card.orderBy("payment_due_date", "file_name", "cycle_start", "card_type", "copy")
+    expected = given.select(
+        *cycles.CYCLE_COLUMNS,
+        F.expr("lag(cycle_start, 1, cycle_start)").over(by_start),
+        F.expr("lag(payment_due_date, 1, payment_due_date)").over(by_due))
+    got = cycles.cycles_with_previous(given.select(*cycles.CYCLE_COLUMNS), materialize=True)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_both_orders_of_a_card_share_their_shuffles(spark, monkeypatch):
+    plans = []
+    written = cycles.checkpointed
+    monkeypatch.setattr(cycles, "checkpointed", lambda df: plans.append(df) or written(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans.append(cycles.cycles_with_previous(spark.createDataFrame([], CYCLES), materialize=True))
+        shuffles = sum(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in plans)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles <= 4  # pairs of dates, cards, and both sides of the join by row id
+
+
 def test_tied_modal_days_multiply_ledger_lines(spark):
     s = summaries(spark, [("Gold_202401.xls", "Gold", "25/02/24"), ("Gold_202403.xls", "Gold", "28/04/24")])
     assert cycles.billing_cycles(s).count() == 4
