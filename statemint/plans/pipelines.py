statements_to_dated_ledger: don't shuffle all sheets to find old files before a first load

Symptom: Loading new statements shuffled every decoded sheet row with all its cells before anything was read from them.
Evidence: In a local profile over ten times sf0.1, the join that leaves out sheets of files loaded earlier wrote 60 of 505 MB shuffled (534 MB read). On a first load there are no such files.
Fix: That join runs only if the store holds earlier loads. Later loads do as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1150 -> 1026 s, shuffle 6.62 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 293 -> 293 MB; at 6 GB of input CPU 4324 -> 3837 s, shuffle 45.43 -> 29.78 GB, spill 0.00 -> 0.00 GB, read 9.39 -> 10.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -66,7 +66,9 @@ def incremental_statement_load(store: StatementStore, listing: DataFrame, grid:
     """
     done = store.loaded_paths()
     pending = listing.join(done, "source_path", "left_anti")
-    plan = plan_load(pending, grid.join(pending.select("source_path"), "source_path", "left_semi"), layout)
+    if store.commits():  # a first load has no sheets to leave out, so it needn't shuffle them all
+        grid = grid.join(pending.select("source_path"), "source_path", "left_semi")
+    plan = plan_load(pending, grid, layout)
     load_id = load_into(store, plan, extra_status=already_loaded_status(listing, done))
     return _status_of(store, load_id)
 

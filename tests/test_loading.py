@@ -11,6 +11,7 @@ from compare import norm, sort_key
 from statemint import jobs
 from statemint.operators import extract, ledger, reports
 from statemint.plans import loading, pipelines, publish
+from statemint.schemas import LANDING_FILES, SHEET_ROWS
 from statemint.sinks.store import StatementStore
 from statemint.sources.staged import read_table
 from statemint.streaming import jobs as streams
@@ -311,3 +312,18 @@ def test_merge_then_incremental_load_takes_nothing_again(spark, sf_small, scratc
     logged = store.read_log("load_status").agg(F.sum("txn_rows")).first()[0]
     assert logged == store.read("statement_txns", with_load_id=True).where("load_id <> ''").count()
     assert pipelines.incremental_statement_load(store, listing, grid).where("status = 'loaded'").count() == 0
+
+
+def test_only_later_loads_look_for_sheets_to_leave_out(spark, scratch_dir, monkeypatch):
+    listing, grid = spark.createDataFrame([], LANDING_FILES), spark.createDataFrame([], SHEET_ROWS)
+    store, plans = StatementStore(spark, scratch_dir), []
+    plan_load = pipelines.plan_load
+
+    def planned(files, sheets, layout):
+        plans.append(sheets._jdf.queryExecution().analyzed().toString())
+        return plan_load(files, sheets, layout)
+
+    monkeypatch.setattr(pipelines, "plan_load", planned)
+    for _ in range(2):
+        pipelines.incremental_statement_load(store, listing, grid)
+    assert ["Join" in plan for plan in plans] == [False, True]
