@@ -15,7 +15,7 @@ handling rather than by hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -37,13 +37,19 @@ def normalize_day_month(c):
     return month_name_to_number(normalize_separator(c))
 
 
-def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False) -> DataFrame:
+def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool = False,
+               bucket: Column | None = None) -> DataFrame:
     """Join lines to their statement's cycle rows and resolve both dates.
 
     Day and month are parsed once per line, before the join; each of the four
     candidate years is then plain date arithmetic. Spark picks the join from
     measured sizes.
+
+    `bucket`, worked out from account_id, adds a column of that name. As the first
+    join key it matches no other rows, but a sorting join then gives rows in the
+    order in which they are written by bucket, without a second sort.
     """
+    buckets = {} if bucket is None else {"bucket": bucket}
     t_text, v_text = F.col("transaction_date"), F.col("value_date")
     if normalize_dates:
         t_text, v_text = normalize_day_month(t_text), normalize_day_month(v_text)
@@ -53,24 +59,25 @@ def date_lines(txns: DataFrame, cycles_prev: DataFrame, normalize_dates: bool =
               F.col("prev_payment_due_date")]
     cyc = cycles_prev.select(*STATEMENT_KEY, "cycle_start", "payment_due_date", "prev_cycle_start",
                              "prev_payment_due_date")
-    return parsed.join(cyc, STATEMENT_KEY).select(
+    return parsed.withColumns(buckets).join(cyc.withColumns(buckets), [*buckets, *STATEMENT_KEY]).select(
         "account_id", "file_name",
         resolve_day_by_cycle(F.col("_t"), *bounds).alias("transaction_date"),
         resolve_day_by_cycle(F.col("_v"), *bounds).alias("value_date"),
-        "description", "signed_amount",
+        "description", "signed_amount", *buckets,
     )
 
 
-def all_transactions(txns: DataFrame, summaries: DataFrame, normalize_dates: bool = False, **cycle_options) -> DataFrame:
+def all_transactions(txns: DataFrame, summaries: DataFrame, normalize_dates: bool = False,
+                     bucket: Column | None = None, **cycle_options) -> DataFrame:
     """Every staged line with transaction and value dates placed by billing cycle.
 
     Lines of statements with no cycle row are dropped; lines of statements with
     several cycle rows (tied modal days, repeated summaries) repeat. A date that
     fits neither cycle is NULL and its line stays. `normalize_dates=True`
-    also reads 'dd/MM' and 'dd-Mon' texts.
+    also reads 'dd/MM' and 'dd-Mon' texts; for `bucket` see `date_lines`.
     """
     cycles_prev = cycles_with_previous(billing_cycles(summaries, **cycle_options), materialize=True)
-    return date_lines(txns, cycles_prev, normalize_dates)
+    return date_lines(txns, cycles_prev, normalize_dates, bucket)
 
 
 def transactions_by_due_date(txns: DataFrame, summaries: DataFrame, fix_transaction_date: bool = False) -> DataFrame:

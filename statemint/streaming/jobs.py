@@ -22,7 +22,7 @@ from ..sinks.store import StatementStore
 from ..sources.decoders import decode_csv_sheet, read_sheet_rows
 from ..sources.landing import account_from_path, list_statement_files
 from ..sources.staged import table_path
-from .state import BucketedState
+from .state import BucketedState, account_bucket
 
 # Files that a micro-batch of small rows is written to.
 FILES_PER_BATCH = 8
@@ -164,7 +164,8 @@ def stream_dated_ledger(spark: SparkSession, tables_dir: str, root: str, n_bucke
         raw = {"statement_txns": batch.where(F.col("_table") == "statement_txns").select(*txn_cols),
                "statement_summaries": batch.where(F.col("_table") == "statement_summaries").select(*sum_cols)}
         state.process_batch(batch_id, raw,
-                            lambda t: all_transactions(t["statement_txns"], t["statement_summaries"]), schemas)
+                            lambda t: all_transactions(t["statement_txns"], t["statement_summaries"],
+                                                       bucket=account_bucket(state.n_buckets)), schemas)
 
     both = envelope(read_stream(spark, tables_dir, "statement_txns", max_files_per_trigger), "statement_txns").unionByName(
         envelope(read_stream(spark, tables_dir, "statement_summaries", max_files_per_trigger), "statement_summaries"))

@@ -100,7 +100,7 @@ class BucketedState:
 
         `recompute` receives every table's committed raw rows of the touched
         buckets plus this batch's rows and returns result rows with
-        `account_id`. The batch's rows are read back as written, column by
+        `account_id`, and with their `bucket` if it has it already. The batch's rows are read back as written, column by
         column, so a large batch isn't held in memory.
         """
         if batch_id in {c.batch_id for c in self.commits()}:
@@ -116,7 +116,9 @@ class BucketedState:
             touched.update(r.bucket for r in written.select("bucket").distinct().collect())
         buckets = sorted(touched)
         inputs = {t: self.read_raw(t, schema, buckets, load) for t, schema in schemas.items()}
-        result = recompute(inputs).withColumn("bucket", account_bucket(n))
+        result = recompute(inputs)
+        if "bucket" not in result.columns:
+            result = result.withColumn("bucket", account_bucket(n))
         result.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/result/load={load}")
         commit = self.spark.createDataFrame(
             [(load, batch_id, buckets, datetime.datetime.now(datetime.timezone.utc), n)], COMMITS).coalesce(1)

@@ -23,6 +23,7 @@ from statemint.functions import (
 )
 from statemint.operators import cycles, extract, ledger, reports
 from statemint.schemas import SHEET_ROWS, STATEMENT_SUMMARIES, STATEMENT_TXNS
+from statemint.streaming.state import account_bucket
 
 D = dt.date
 
@@ -163,6 +164,22 @@ def test_both_orders_of_a_card_share_their_shuffles(spark, monkeypatch):
     assert shuffles <= 4  # pairs of dates, cards, and both sides of the join by row id
 
 
+def test_ledger_comes_in_the_order_of_its_buckets(spark):
+    """So that writing it by bucket needs no sort beyond those of the join."""
+    t = spark.createDataFrame([(a, f"{a}.xls", "05-01", "06-01", "X", None) for a in (1, 2, 3)], STATEMENT_TXNS)
+    before = "account_id long, file_name string, cycle_start date, payment_due_date date, prev_cycle_start date, prev_payment_due_date date"
+    c = spark.createDataFrame([(a, f"{a}.xls", *[D(2024, 1, 1), D(2024, 2, 25)] * 2) for a in (1, 2, 2)], before)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dated = ledger.date_lines(t, c, bucket=account_bucket(4))
+        plan = dated.sortWithinPartitions("bucket")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(" Sort [") == 2
+        assert Counter(map(tuple, dated.drop("bucket").collect())) == Counter(map(tuple, ledger.date_lines(t, c).collect()))
+        assert dated.where(F.col("bucket") != account_bucket(4)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_tied_modal_days_multiply_ledger_lines(spark):
     s = summaries(spark, [("Gold_202401.xls", "Gold", "25/02/24"), ("Gold_202403.xls", "Gold", "28/04/24")])
     assert cycles.billing_cycles(s).count() == 4
